@@ -9,15 +9,22 @@ from lexicart.functions.dates import publication_date
 from lexicart.operators.matching import find_mentions
 
 
-def mentions(drugs: DataFrame, publications: DataFrame, *, keep_date_text: bool = False) -> DataFrame:
+def mentions(
+    drugs: DataFrame,
+    publications: DataFrame,
+    *,
+    keep_date_text: bool = False,
+    extra: tuple[str, ...] = (),
+) -> DataFrame:
     """Mentions of ``drugs`` in ``publications`` titles.
 
     Columns: atccode, drug, kind, line_no, title, date (parsed day first, null
-    when unreadable), journal, and ``date_text`` when asked for.  Dates are
-    parsed after the join, so only mentioned rows are parsed.
+    when unreadable), journal, ``date_text`` when asked for, then the
+    publication columns named in ``extra``.  Dates are parsed after the join,
+    so only mentioned rows are parsed.
     """
     pubs = publications.select(
-        "kind", "line_no", "title", F.col("date").alias("date_text"), "journal"
+        "kind", "line_no", "title", F.col("date").alias("date_text"), "journal", *extra
     )
     found = find_mentions(pubs, drugs.select("atccode", "drug"), text_col="title", term_col="drug")
     cols = [
@@ -31,4 +38,4 @@ def mentions(drugs: DataFrame, publications: DataFrame, *, keep_date_text: bool
     ]
     if keep_date_text:
         cols.append("date_text")
-    return found.select(*cols)
+    return found.select(*cols, *extra)

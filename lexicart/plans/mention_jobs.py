@@ -31,17 +31,24 @@ from lexicart.sources.tables import ARTICLE, TRIAL, Catalogue, load_catalogue
 # ---------------------------------------------------------------- strict graph
 
 
-def strict_mentions(spark: SparkSession, cat: Catalogue, folder: str) -> DataFrame:
+def strict_mentions(
+    spark: SparkSession,
+    cat: Catalogue,
+    folder: str,
+    pubs: DataFrame | None = None,
+    extra: tuple[str, ...] = (),
+) -> DataFrame:
     """Validated mentions, written once to ``folder`` and read back.
 
-    Raises ``DataQualityError`` for an invalid dictionary, a null title, or a
+    ``pubs`` defaults to the catalogue's articles and trials.  Raises
+    ``DataQualityError`` for an invalid dictionary, a null title, or a
     mentioned row whose date is unreadable.
     """
     validate_dictionary(cat.drugs)
-    pubs = cat.publications()
+    pubs = cat.publications() if pubs is None else pubs
     validate_titles(pubs)
     path = f"{folder}/mentions"
-    mentions(cat.drugs, pubs, keep_date_text=True).write.parquet(path)
+    mentions(cat.drugs, pubs, keep_date_text=True, extra=extra).write.parquet(path)
     saved = spark.read.parquet(path)
     require_empty(
         saved.where(F.col("date").isNull()).select("kind", "line_no", "date_text"),
@@ -225,3 +232,161 @@ def whole_word_filter(spark: SparkSession, data_dir: str, term: str = "KORVEXALI
     """Publications whose title mentions ``term`` as a whole word, in any case."""
     pubs = load_catalogue(spark, data_dir).publications()
     return pubs.where(mentions_term("title", term)).select("kind", "line_no", "title")
+
+
+# ---------------------------------------------------------------- graph variants
+
+
+def feed_articles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(articles, rejected files) of the article feed table of ``data_dir``."""
+    from lexicart.sources.json_feed import parse_feed
+    from lexicart.sources.tables import read_table
+
+    return parse_feed(read_table(spark, data_dir, "article_files"))
+
+
+def _ordered(pubs: DataFrame, src: int) -> DataFrame:
+    """Add the list order and bucket of table publications (source ``src``)."""
+    ord_type = "struct<src:int,line_no:bigint,path:string,pos:int>"
+    bucket_type = "struct<src:int,block:bigint,path:string>"
+    return pubs.withColumn(
+        "ord", F.struct(F.lit(src).alias("src"), "line_no", F.lit(None).cast("string").alias("path"),
+                        F.lit(None).cast("int").alias("pos")).cast(ord_type)
+    ).withColumn(
+        "bucket", F.struct(F.lit(src).alias("src"), F.floor(F.col("line_no") / F.lit(G.BUCKET_LINES)).alias("block"),
+                           F.lit(None).cast("string").alias("path")).cast(bucket_type)
+    )
+
+
+def mention_graph_with_json_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strict mention graph over articles, trials and the JSON article feed.
+
+    Feed articles follow all table articles in the reference lists, ordered
+    by file path and position in the file.
+    """
+    cat = load_catalogue(spark, data_dir)
+    folder = session.run_folder(spark, "mention_graph_with_json_articles")
+    feed, rejected = feed_articles(spark, data_dir)
+    rejected.write.parquet(f"{folder}/rejected_files")
+    table_pubs = _ordered(cat.publications(), 0)
+    feed_pubs = feed.select(
+        F.lit(ARTICLE).alias("kind"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        "title",
+        "date",
+        "journal",
+        F.struct(F.lit(1).alias("src"), F.lit(None).cast("bigint").alias("line_no"), "path", "pos").alias("ord"),
+        F.struct(F.lit(1).alias("src"), F.lit(None).cast("bigint").alias("block"), "path").alias("bucket"),
+    )
+    pubs = table_pubs.select(*feed_pubs.columns).unionByName(feed_pubs)
+    found = strict_mentions(spark, cat, folder, pubs=pubs, extra=("ord", "bucket"))
+    graph = build_graph(graph_nodes(cat.drugs), found)
+    return write_and_read_graph(spark, graph, f"{folder}/graph")
+
+
+def lenient_dictionary(drugs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(kept rows, set-aside rows with a reason) of a dictionary."""
+    from lexicart.functions.text import is_valid_term
+
+    names = drugs.where(F.col("drug").isNotNull()).groupBy("atccode").agg(
+        F.count_distinct("drug").alias("n_names")
+    )
+    flagged = drugs.join(names, "atccode", "left").withColumn(
+        "reason",
+        F.when(~is_valid_term("drug"), F.lit("invalid_name")).when(
+            F.col("n_names") > 1, F.lit("code_with_two_names")
+        ),
+    )
+    kept = flagged.where(F.col("reason").isNull()).select("atccode", "drug")
+    aside = flagged.where(F.col("reason").isNotNull()).select("atccode", "drug", "reason")
+    return kept, aside
+
+
+def mention_graph_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mention graph without failing: dirty rows are set aside with a reason.
+
+    Invalid or ambiguous dictionary rows are left out; null titles mention
+    nothing; a mentioned row with an unreadable date keeps its list place with
+    a null date and adds no journal entry.
+    """
+    cat = load_catalogue(spark, data_dir)
+    folder = session.run_folder(spark, "mention_graph_lenient")
+    kept, aside = lenient_dictionary(cat.drugs)
+    aside.write.parquet(f"{folder}/set_aside_dictionary")
+    pubs = cat.publications()
+    found_path = f"{folder}/mentions"
+    mentions(kept, pubs, keep_date_text=True).write.parquet(found_path)
+    found = spark.read.parquet(found_path)
+    null_titles = pubs.where(F.col("title").isNull()).select(
+        "kind", "line_no", F.lit("title_missing").alias("reason")
+    )
+    bad_dates = found.where(F.col("date").isNull()).select(
+        "kind", "line_no", F.lit("date_unreadable").alias("reason")
+    ).distinct()
+    null_titles.unionByName(bad_dates).write.parquet(f"{folder}/set_aside_publications")
+    graph = build_graph(graph_nodes(kept), found)
+    return write_and_read_graph(spark, graph, f"{folder}/graph")
+
+
+def graph_journal_diversity(graph: DataFrame) -> DataFrame:
+    return G.journal_diversity(G.graph_drug_journals(graph))
+
+
+def most_diverse_journal_in_graph(spark: SparkSession, graph_path: str) -> DataFrame:
+    """Most diverse journal read from a saved graph (JSON lines, declared schema)."""
+    return G.top_journal(graph_journal_diversity(graph_files.read_graph(spark, graph_path)))
+
+
+# ---------------------------------------------------------------- co-mentions
+
+
+def comention_pairs(found: DataFrame) -> DataFrame:
+    """(atccode_a, atccode_b, n_publications) over distinct codes per publication row.
+
+    Pairs are formed per publication from its (few) distinct codes; a title
+    is bounded text, so this never pairs up an unbounded group.
+    """
+    sets = found.groupBy("kind", "line_no").agg(F.array_sort(F.collect_set("atccode")).alias("c"))
+    pairs = sets.select(
+        F.explode(
+            F.flatten(
+                F.transform(
+                    "c",
+                    lambda a, i: F.transform(
+                        F.slice("c", i + 2, F.greatest(F.size("c") - i - 1, F.lit(0))),
+                        lambda b: F.struct(a.alias("atccode_a"), b.alias("atccode_b")),
+                    ),
+                )
+            )
+        ).alias("p")
+    )
+    return pairs.groupBy(
+        F.col("p.atccode_a").alias("atccode_a"), F.col("p.atccode_b").alias("atccode_b")
+    ).agg(F.count(F.lit(1)).alias("n_publications"))
+
+
+def drug_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comention_pairs(report_mentions(load_catalogue(spark, data_dir)))
+
+
+def drug_comention_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank (damping 0.85) of drugs in the weighted co-mention network."""
+    from lexicart.operators.network import pagerank
+
+    pairs = drug_cooccurrence(spark, data_dir)
+    edges = pairs.select(
+        F.col("atccode_a").alias("src"), F.col("atccode_b").alias("dst"), F.col("n_publications").alias("w")
+    )
+    ranks = pagerank(spark, edges)
+    return ranks.select(F.col("node").alias("atccode"), "score")
+
+
+def drug_journal_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected clusters of drugs and journals linked by mentions.
+
+    Each node is labelled with the smallest drug code of its component.
+    """
+    from lexicart.operators.network import bipartite_components
+
+    pairs = drug_journals(report_mentions(load_catalogue(spark, data_dir)))
+    return bipartite_components(spark, pairs, left="atccode", right="journal_name")
