@@ -1,8 +1,9 @@
 """Date text parsing for publications (day first) and sales (month first).
 
-Parsing is done with anchored regular expressions and explicit calendar
-checks instead of datetime patterns, so the result does not depend on the
-session's ANSI or legacy-parser settings and never raises.
+Each form is recognised by one anchored regular expression, and only texts
+of that shape reach Spark's ``try_to_date`` with the form's pattern, which
+returns null (never raises, whatever the ANSI setting) for impossible days.
+Two-digit years ``yy`` read as 2000-2099.
 """
 
 from __future__ import annotations
@@ -12,66 +13,38 @@ import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# English month names, January first; matched in any letter case.
-MONTH_NAMES = [
-    "january", "february", "march", "april", "may", "june",
-    "july", "august", "september", "october", "november", "december",
-]
-
-# Publication date forms, in the order they are tried.
-DMY = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"           # d/m/yyyy
-YMD = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"           # yyyy-m-d
-DMONTHY = r"^(\d{1,2}) +([A-Za-z]+) +(\d{4})$"   # d Month yyyy
+# Publication date forms, in the order they are tried: an anchored shape
+# (day and month of one or two digits, a four-digit year other than 0000)
+# and the datetime pattern that reads it.
+DMY = r"^\d{1,2}/\d{1,2}/(?!0000)\d{4}$"                 # d/m/yyyy
+YMD = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}$"                 # yyyy-m-d
+DMONTHY = r"^\d{1,2} +[A-Za-z]+ +(?!0000)\d{4}$"          # d Month yyyy (English name)
 PUBLICATION_FORMS = ("dmy", "ymd", "dmonthy")
 
 # Sales date text: M/d/yy, read as year 20yy.
-MDY2 = r"^(\d{1,2})/(\d{1,2})/(\d{2})$"
-
-
-def _int(col: Column) -> Column:
-    return col.cast("int")
-
-
-def _days_in_month(y: Column, m: Column) -> Column:
-    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
-    month_days = F.array(*[F.lit(n) for n in (31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)])
-    return F.element_at(month_days, m) + F.when((m == 2) & leap, 1).otherwise(0)
-
-
-def checked_date(y: Column, m: Column, d: Column) -> Column:
-    """make_date for a real calendar day in years 1-9999, else null (never raises)."""
-    ok = (
-        y.between(1, 9999)
-        & m.between(1, 12)
-        & (d >= 1)
-    )
-    return F.when(ok & (d <= _days_in_month(y, F.when(ok, m).otherwise(1))), F.make_date(y, m, d))
-
+MDY2 = r"^\d{1,2}/\d{1,2}/\d{2}$"
 
-def _month_number(name: Column) -> Column:
-    lookup = F.create_map(*[x for i, n in enumerate(MONTH_NAMES) for x in (F.lit(n), F.lit(i + 1))])
-    return F.element_at(lookup, F.lower(name))
 
+def _read(text: Column, shape: str, pattern: str) -> Column:
+    """``try_to_date`` on texts of the given shape only.
 
-def _groups(text: Column, pattern: str, *idx: int) -> list[Column]:
-    return [_int(F.regexp_extract(text, pattern, i)) for i in idx]
+    The shape check keeps out what the datetime parser would over-accept
+    (signed or five-digit years, year 0000); ``try_to_date`` then checks the
+    calendar (31/02 is null) and reads month names in any case.
+    """
+    return F.when(text.rlike(shape), F.try_to_date(text, pattern))
 
 
 def _dmy(text: Column) -> Column:
-    d, m, y = _groups(text, DMY, 1, 2, 3)
-    return F.when(text.rlike(DMY), checked_date(y, m, d))
+    return _read(text, DMY, "d/M/yyyy")
 
 
 def _ymd(text: Column) -> Column:
-    y, m, d = _groups(text, YMD, 1, 2, 3)
-    return F.when(text.rlike(YMD), checked_date(y, m, d))
+    return _read(text, YMD, "yyyy-M-d")
 
 
 def _dmonthy(text: Column) -> Column:
-    month = _month_number(F.regexp_extract(text, DMONTHY, 2))
-    d = _int(F.regexp_extract(text, DMONTHY, 1))
-    y = _int(F.regexp_extract(text, DMONTHY, 3))
-    return F.when(text.rlike(DMONTHY) & month.isNotNull(), checked_date(y, month, d))
+    return F.when(text.rlike(DMONTHY), F.try_to_date(F.regexp_replace(text, " +", " "), "d MMMM yyyy"))
 
 
 def publication_date_parts(col: Column | str) -> tuple[Column, Column]:
@@ -107,8 +80,7 @@ def day_label(col: Column | str) -> Column:
 def sale_date(col: Column | str) -> Column:
     """Calendar date of a month-first M/d/yy sales date text (year 20yy), else null."""
     text = F.col(col) if isinstance(col, str) else col
-    m, d, yy = _groups(text, MDY2, 1, 2, 3)
-    return F.when(text.rlike(MDY2), checked_date(F.lit(2000) + yy, m, d))
+    return _read(text, MDY2, "M/d/yy")
 
 
 def year_range(col: Column | str, year: int) -> Column:

@@ -252,6 +252,12 @@ UNION ALL SELECT 'clinical_trials', COUNT(*), 5 FROM clinical_trials"""
 
 PARQUET_PUBLICATIONS_SCAN = f"""WITH {_PUBS} SELECT kind, line_no, id, title, date, journal FROM pubs"""
 
+# A CSV round trip reads fields that were empty strings back as null.
+PUBLICATIONS_CSV_INGEST = f"""WITH {_PUBS}
+SELECT kind, line_no, NULLIF(id, '') AS id, NULLIF(title, '') AS title, NULLIF(date, '') AS date,
+       NULLIF(journal, '') AS journal
+FROM pubs"""
+
 PUBLICATION_DATES = f"""WITH {_PUBS}, d AS (
   SELECT kind, line_no, date AS date_text, {_PUB_DATE} AS date FROM pubs
 )
@@ -384,7 +390,7 @@ QUERIES = {
     "dictionary_upsert": DICTIONARY_UPSERT,
     "catalogue_load": CATALOGUE_LOAD,
     "parquet_publications_scan": PARQUET_PUBLICATIONS_SCAN,
-    "publications_csv_ingest": PARQUET_PUBLICATIONS_SCAN,
+    "publications_csv_ingest": PUBLICATIONS_CSV_INGEST,
     "publication_dates": PUBLICATION_DATES,
     "trial_fragments": TRIAL_FRAGMENTS,
     "duplicate_publications": DUPLICATE_PUBLICATIONS,
