@@ -47,12 +47,13 @@ _PUBS = """pubs AS (
 # Mentions: titles folded (long s and dotted capital I as simple case folding
 # treats them), split into word tokens, joined on each term's first word and
 # checked with explicit word-character classes.
-_MENTIONS = f"""{_PUBS},
+def _mentions_cte(pubs: str = _PUBS, carry: str = "") -> str:
+    return f"""{pubs},
 folded AS (
   SELECT *, lower(translate(title, 'İſ', 'ıs')) AS ft FROM pubs WHERE title IS NOT NULL
 ),
 toks AS (
-  SELECT DISTINCT kind, line_no, unnest(regexp_split_to_array(ft, '[^\\p{{L}}\\p{{N}}_]+')) AS tok FROM folded
+  SELECT DISTINCT kind, line_no, ord, unnest(regexp_split_to_array(ft, '[^\\p{{L}}\\p{{N}}_]+')) AS tok FROM folded
 ),
 terms AS (
   SELECT atccode, drug, lower(drug) AS fd, regexp_extract(lower(drug), '[\\p{{L}}\\p{{N}}_]+') AS k
@@ -60,14 +61,42 @@ terms AS (
 ),
 m AS (
   SELECT d.atccode, d.drug, f.kind, f.line_no, f.title, {_PUB_DATE.replace('date', 'f.date').replace('f.f.date', 'f.date')} AS date,
-         f.journal
+         f.journal{carry}
   FROM toks t
   JOIN terms d ON t.tok = d.k AND d.k <> ''
-  JOIN folded f ON f.kind = t.kind AND f.line_no = t.line_no
+  JOIN folded f ON f.kind = t.kind AND f.ord = t.ord
   WHERE d.fd = d.k
      OR regexp_matches(f.ft, '(^|[^\\p{{L}}\\p{{N}}_])' || d.fd || '($|[^\\p{{L}}\\p{{N}}_])')
 )"""
 
+
+# Table publications with their list order (source 0, then line number).
+_ORDERED_PUBS = """pubs AS (
+  SELECT 'article' AS kind, line_no, id, title, date, journal, {'src': 0, 'line_no': line_no, 'path': NULL, 'pos': NULL} AS ord
+  FROM articles
+  UNION ALL
+  SELECT 'clinical_trial' AS kind, line_no, id, scientific_title AS title, date, journal,
+         {'src': 0, 'line_no': line_no, 'path': NULL, 'pos': NULL} AS ord
+  FROM clinical_trials
+)"""
+
+_MENTIONS = _mentions_cte(_ORDERED_PUBS)
+
+# Article feed files: a comma before a closing bracket or brace is dropped
+# outside strings, then each file parses as one array of article objects.
+_FEED = """feed AS (
+  SELECT path, regexp_replace(body, '("(?:[^"\\\\]|\\\\.)*")|,(\\s*[\\]}])', '\\1\\2', 'g') AS clean FROM article_files
+),
+parsed AS (
+  SELECT path, from_json(clean, '[{"id":"VARCHAR","title":"VARCHAR","date":"VARCHAR","journal":"VARCHAR"}]') AS items
+  FROM feed WHERE json_valid(clean) AND json_type(clean) = 'ARRAY'
+),
+feed_rows AS (
+  SELECT path, CAST(i - 1 AS INTEGER) AS pos, items[i].id AS id, items[i].title AS title, items[i].date AS date,
+         items[i].journal AS journal
+  FROM parsed, range(1, len(items) + 1) r(i)
+)"""
+
 DAILY_SALES = f"""WITH {_LINES}
 SELECT strftime(day, '%d-%m-%Y') AS date, CAST(SUM(amount) AS DOUBLE) AS ventes
 FROM lines WHERE day >= DATE '2019-01-01' AND day < DATE '2020-01-01'
@@ -356,7 +385,86 @@ p AS (
 SELECT p.kind, p.line_no, p.problem, (x.line_no IS NOT NULL) AS mentioned
 FROM p LEFT JOIN mentioned x ON x.kind = p.kind AND x.line_no = p.line_no"""
 
+# The nested graph: one row per distinct (atccode, drug) of the dictionary.
+def _graph_parts(mentions: str) -> str:
+    return f"""{mentions},
+nodes AS (SELECT DISTINCT atccode, drug FROM drugs),
+a AS (
+  SELECT atccode, list({{'date': strftime(date, '%Y-%m-%d'), 'article_name': title}} ORDER BY ord) AS refs
+  FROM m WHERE kind = 'article' GROUP BY atccode
+),
+t AS (
+  SELECT atccode, list({{'date': strftime(date, '%Y-%m-%d'), 'clinical_trial_name': title}} ORDER BY ord) AS refs
+  FROM m WHERE kind = 'clinical_trial' GROUP BY atccode
+),
+jc AS (
+  SELECT atccode, journal, strftime(date, '%Y-%m-%d') AS d, COUNT(*) AS n FROM m WHERE journal IS NOT NULL GROUP BY 1, 2, 3
+),
+j AS (
+  SELECT atccode, list({{'date': d, 'journal_name': journal, 'ref_count': n}} ORDER BY journal, d) AS refs
+  FROM jc GROUP BY atccode
+)"""
+
+
+_GRAPH_PARTS = _graph_parts(_mentions_cte(_ORDERED_PUBS, ", f.ord"))
+
+MENTION_GRAPH = f"""WITH {_GRAPH_PARTS}
+SELECT n.atccode AS id, n.drug AS name,
+       coalesce(t.refs, []) AS clinical_trial_references,
+       coalesce(a.refs, []) AS article_references,
+       coalesce(j.refs, []) AS journal_references
+FROM nodes n LEFT JOIN t ON t.atccode = n.atccode LEFT JOIN a ON a.atccode = n.atccode
+LEFT JOIN j ON j.atccode = n.atccode"""
+
+MENTION_GRAPH_FLAT = f"""WITH {_GRAPH_PARTS},
+items AS (
+  SELECT atccode, 'article' AS list, CAST(row_number() OVER (PARTITION BY atccode ORDER BY ord) - 1 AS INTEGER) AS pos,
+         strftime(date, '%Y-%m-%d') AS date, title AS label, CAST(NULL AS BIGINT) AS ref_count
+  FROM m WHERE kind = 'article'
+  UNION ALL
+  SELECT atccode, 'clinical_trial', CAST(row_number() OVER (PARTITION BY atccode ORDER BY ord) - 1 AS INTEGER),
+         strftime(date, '%Y-%m-%d'), title, CAST(NULL AS BIGINT)
+  FROM m WHERE kind = 'clinical_trial'
+  UNION ALL
+  SELECT atccode, 'journal', CAST(row_number() OVER (PARTITION BY atccode ORDER BY journal, d) - 1 AS INTEGER),
+         d, journal, n
+  FROM jc
+)
+SELECT n.atccode AS id, n.drug AS name, i.list, i.pos, i.date, i.label, i.ref_count
+FROM nodes n LEFT JOIN items i ON i.atccode = n.atccode"""
+
+ARTICLES_JSON_INGEST = f"""WITH {_FEED}
+SELECT path, pos, id, title, date, journal FROM feed_rows"""
+
+# Feed articles follow all table articles, by path and position in the file.
+_PUBS_WITH_FEED = f"""{_FEED},
+pubs AS (
+  SELECT 'article' AS kind, line_no, id, title, date, journal, {{'src': 0, 'line_no': line_no, 'path': NULL, 'pos': NULL}} AS ord
+  FROM articles
+  UNION ALL
+  SELECT 'clinical_trial' AS kind, line_no, id, scientific_title AS title, date, journal,
+         {{'src': 0, 'line_no': line_no, 'path': NULL, 'pos': NULL}} AS ord
+  FROM clinical_trials
+  UNION ALL
+  SELECT 'article' AS kind, NULL AS line_no, id, title, date, journal, {{'src': 1, 'line_no': NULL, 'path': path, 'pos': pos}} AS ord
+  FROM feed_rows
+)"""
+
+MENTION_GRAPH_WITH_JSON_ARTICLES = f"""WITH {_graph_parts(_mentions_cte(_PUBS_WITH_FEED, ", f.ord"))}
+SELECT n.atccode AS id, n.drug AS name,
+       coalesce(t.refs, []) AS clinical_trial_references,
+       coalesce(a.refs, []) AS article_references,
+       coalesce(j.refs, []) AS journal_references
+FROM nodes n LEFT JOIN t ON t.atccode = n.atccode LEFT JOIN a ON a.atccode = n.atccode
+LEFT JOIN j ON j.atccode = n.atccode"""
+
 QUERIES = {
+    "articles_json_ingest": ARTICLES_JSON_INGEST,
+    "mention_graph_with_json_articles": MENTION_GRAPH_WITH_JSON_ARTICLES,
+    "mention_graph": MENTION_GRAPH,
+    "merge_graphs": MENTION_GRAPH,
+    "mention_graph_incremental": MENTION_GRAPH,
+    "mention_graph_flat": MENTION_GRAPH_FLAT,
     "daily_sales": DAILY_SALES,
     "client_category_sales": CLIENT_CATEGORY_SALES,
     "client_category_sales_sql": CLIENT_CATEGORY_SALES,
