@@ -168,15 +168,10 @@ def top_journals(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 
 def unmentioned_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dictionary (atccode, drug) pairs whose code no title mentions."""
+    """Dictionary (atccode, drug) pairs whose code no title mentions (a null name included)."""
     cat = load_catalogue(spark, data_dir)
     mentioned = report_mentions(cat).select("atccode").distinct()
-    return (
-        cat.drugs.where(F.col("drug").isNotNull())
-        .select("atccode", "drug")
-        .distinct()
-        .join(mentioned, "atccode", "left_anti")
-    )
+    return cat.drugs.select("atccode", "drug").distinct().join(mentioned, "atccode", "left_anti")
 
 
 def drug_mention_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ _PUBS = """pubs AS (
 # Mentions: titles folded (long s and dotted capital I as simple case folding
 # treats them), split into word tokens, joined on each term's first word and
 # checked with explicit word-character classes.
-def _mentions_cte(pubs: str = _PUBS, carry: str = "") -> str:
+def _mentions_cte(pubs: str = _PUBS, carry: str = "", drugs: str = "drugs") -> str:
     return f"""{pubs},
 folded AS (
   SELECT *, lower(translate(title, 'İſ', 'ıs')) AS ft FROM pubs WHERE title IS NOT NULL
@@ -57,7 +57,7 @@ toks AS (
 ),
 terms AS (
   SELECT atccode, drug, lower(drug) AS fd, regexp_extract(lower(drug), '[\\p{{L}}\\p{{N}}_]+') AS k
-  FROM drugs WHERE drug IS NOT NULL
+  FROM {drugs} WHERE drug IS NOT NULL
 ),
 m AS (
   SELECT d.atccode, d.drug, f.kind, f.line_no, f.title, {_PUB_DATE.replace('date', 'f.date').replace('f.f.date', 'f.date')} AS date,
@@ -323,7 +323,7 @@ WHERE journal IS NOT NULL GROUP BY 1, 2, 3"""
 
 UNMENTIONED_DRUGS = f"""WITH {_MENTIONS}
 SELECT DISTINCT atccode, drug FROM drugs
-WHERE drug IS NOT NULL AND atccode NOT IN (SELECT atccode FROM m)"""
+WHERE atccode NOT IN (SELECT atccode FROM m)"""
 
 JOURNAL_DIVERSITY = f"""WITH {_MENTIONS}
 SELECT journal AS journal_name, COUNT(DISTINCT atccode) AS n_drugs FROM m WHERE journal IS NOT NULL GROUP BY 1"""
@@ -386,9 +386,9 @@ SELECT p.kind, p.line_no, p.problem, (x.line_no IS NOT NULL) AS mentioned
 FROM p LEFT JOIN mentioned x ON x.kind = p.kind AND x.line_no = p.line_no"""
 
 # The nested graph: one row per distinct (atccode, drug) of the dictionary.
-def _graph_parts(mentions: str) -> str:
+def _graph_parts(mentions: str, drugs: str = "drugs") -> str:
     return f"""{mentions},
-nodes AS (SELECT DISTINCT atccode, drug FROM drugs),
+nodes AS (SELECT DISTINCT atccode, drug FROM {drugs}),
 a AS (
   SELECT atccode, list({{'date': strftime(date, '%Y-%m-%d'), 'article_name': title}} ORDER BY ord) AS refs
   FROM m WHERE kind = 'article' GROUP BY atccode
@@ -398,7 +398,8 @@ t AS (
   FROM m WHERE kind = 'clinical_trial' GROUP BY atccode
 ),
 jc AS (
-  SELECT atccode, journal, strftime(date, '%Y-%m-%d') AS d, COUNT(*) AS n FROM m WHERE journal IS NOT NULL GROUP BY 1, 2, 3
+  SELECT atccode, journal, strftime(date, '%Y-%m-%d') AS d, COUNT(*) AS n FROM m
+  WHERE journal IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2, 3
 ),
 j AS (
   SELECT atccode, list({{'date': d, 'journal_name': journal, 'ref_count': n}} ORDER BY journal, d) AS refs
@@ -433,6 +434,25 @@ items AS (
 SELECT n.atccode AS id, n.drug AS name, i.list, i.pos, i.date, i.label, i.ref_count
 FROM nodes n LEFT JOIN items i ON i.atccode = n.atccode"""
 
+# Lenient graph: invalid names and codes with two names are left out; an
+# unreadable date stays in the lists as null and adds no journal entry.
+_CLEAN_DRUGS = """clean_drugs AS (
+  SELECT * FROM drugs
+  WHERE drug IS NOT NULL AND regexp_full_match(drug, '[A-Z0-9-]+')
+    AND atccode NOT IN (
+      SELECT atccode FROM drugs WHERE drug IS NOT NULL GROUP BY atccode HAVING COUNT(DISTINCT drug) > 1
+    )
+),
+"""
+
+MENTION_GRAPH_LENIENT = f"""WITH {_CLEAN_DRUGS}{_graph_parts(_mentions_cte(_ORDERED_PUBS, ", f.ord", "clean_drugs"), "clean_drugs")}
+SELECT n.atccode AS id, n.drug AS name,
+       coalesce(t.refs, []) AS clinical_trial_references,
+       coalesce(a.refs, []) AS article_references,
+       coalesce(j.refs, []) AS journal_references
+FROM nodes n LEFT JOIN t ON t.atccode = n.atccode LEFT JOIN a ON a.atccode = n.atccode
+LEFT JOIN j ON j.atccode = n.atccode"""
+
 ARTICLES_JSON_INGEST = f"""WITH {_FEED}
 SELECT path, pos, id, title, date, journal FROM feed_rows"""
 
@@ -460,6 +480,7 @@ LEFT JOIN j ON j.atccode = n.atccode"""
 
 QUERIES = {
     "articles_json_ingest": ARTICLES_JSON_INGEST,
+    "mention_graph_lenient": MENTION_GRAPH_LENIENT,
     "mention_graph_with_json_articles": MENTION_GRAPH_WITH_JSON_ARTICLES,
     "mention_graph": MENTION_GRAPH,
     "merge_graphs": MENTION_GRAPH,
