@@ -5,9 +5,10 @@ Instead each text is split into its distinct folded word tokens and joined
 on equality with the first word of each folded term.  A term that is a
 single word matches exactly when a token equals it; a term with hyphens (or
 other non-word characters) is verified with an anchored whole-word regex on
-the candidate pairs only.  Terms with no word character at all cannot be
-keyed and go through a regex join against the (size-checked) broadcast list
-of such terms.
+the candidate pairs only.
+
+Terms with no word character are keyed by their first character instead
+(see ``find_mentions``).
 
 Each term row has one key and each text's tokens are distinct, so one
 (term row, text row) pair yields at most one output row however often the
@@ -20,7 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexicart.functions import text as T
-from lexicart.operators.sizing import broadcast_if_small
+from lexicart.operators.sizing import (
+    DEFAULT_BROADCAST_BYTES,
+    DEFAULT_BROADCAST_ROWS,
+    fits_broadcast,
+    side_size,
+)
 
 _KEY = "_mkey"
 _FOLD = "_mfold"
@@ -47,22 +53,24 @@ def find_mentions(
     *,
     text_col: str = "title",
     term_col: str = "drug",
-    broadcast_rows: int | None = None,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Rows of ``texts`` x ``terms`` where the term occurs in the text as a whole word.
 
     Output columns are all columns of ``texts`` followed by all columns of
-    ``terms``.  Null texts and null terms match nothing.
+    ``terms``.  Null texts and null terms match nothing.  The term side is
+    broadcast when it is within ``broadcast_rows`` and ``broadcast_bytes``
+    (checked in one small job that also counts terms without a word).
     """
     text_cols = texts.columns
     term_cols = [c for c in terms.columns if c not in text_cols]
     prepared = prepare_terms(terms, term_col)
     keyed = prepared.where(F.col(_KEY) != "")
     keyless = prepared.where(F.col(_KEY) == "")
-    if broadcast_rows is None:
-        keyed_side = broadcast_if_small(keyed)
-    else:
-        keyed_side = broadcast_if_small(keyed, broadcast_rows)
+    size = side_size(prepared, broadcast_rows, {"keyless": F.count(F.when(F.col(_KEY) == "", 1))})
+    small = fits_broadcast(size, broadcast_rows, broadcast_bytes)
+    keyed_side = F.broadcast(keyed) if small else keyed
 
     folded_texts = texts.where(F.col(text_col).isNotNull()).withColumn(
         _TEXT, T.fold_case(text_col)
@@ -72,10 +80,20 @@ def find_mentions(
     verified = candidates.where(F.col(_SINGLE) | F.regexp_like(F.col(_TEXT), F.col(_PATTERN)))
     out = verified.select(*text_cols, *term_cols)
 
-    # Terms made only of non-word characters have no token to join on.
-    if keyless.limit(1).count() > 0:
-        rare = broadcast_if_small(keyless)
-        extra = folded_texts.join(rare, F.regexp_like(F.col(_TEXT), F.col(_PATTERN)))
+    # Terms made only of non-word characters have no word to join on.  Such a
+    # term can only occur in a text holding its first character, so the join
+    # key is that character against each text's distinct non-word
+    # characters, and candidates are verified by regex.
+    if size["keyless"] > 0:
+        first_char = F.regexp_extract(F.col(_FOLD), r"(?s)^.", 0)
+        rare = keyless.withColumn(_KEY, first_char)
+        chars = F.array_distinct(
+            F.regexp_extract_all(F.regexp_replace(F.col(_TEXT), T.WORD_RUN, ""), F.lit("(?s)."), 0)
+        )
+        text_chars = folded_texts.withColumn(_KEY, F.explode(chars))
+        extra = text_chars.join(F.broadcast(rare) if small else rare, _KEY).where(
+            F.regexp_like(F.col(_TEXT), F.col(_PATTERN))
+        )
         out = out.unionByName(extra.select(*text_cols, *term_cols))
     return out
 

@@ -2,19 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Dictionary-sized tables up to this many rows are shipped to every executor.
+# Reference-table-sized sides up to these bounds are shipped to every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows.
+def _row_bytes(df: DataFrame) -> Column:
+    """Approximate in-memory bytes of a row: string lengths plus 8 per other field."""
+    parts = [
+        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if isinstance(f.dataType, T.StringType) else F.lit(8)
+        for f in df.schema.fields
+    ]
+    total = F.lit(0)
+    for p in parts:
+        total = total + p
+    return total
 
-    The row count is one small job over ``df``; above the bound the frame is
-    returned unchanged and Spark picks a shuffled join (with adaptive
-    execution splitting skewed partitions).
+
+def side_size(df: DataFrame, max_rows: int, extra: dict[str, Column] | None = None):
+    """One small job: (rows, bytes, extras) of at most ``max_rows + 1`` rows of ``df``."""
+    capped = df.limit(max_rows + 1)
+    aggs = [F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(_row_bytes(df)), F.lit(0)).alias("bytes")]
+    aggs += [c.alias(k) for k, c in (extra or {}).items()]
+    return capped.agg(*aggs).first()
+
+
+def fits_broadcast(size, max_rows: int, max_bytes: int) -> bool:
+    return size["rows"] <= max_rows and size["bytes"] <= max_bytes
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """Hint a broadcast when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes.
+
+    The check reads at most ``max_rows + 1`` rows in one small job; above
+    either bound the frame is returned unchanged and Spark picks a shuffled
+    join (with adaptive execution splitting skewed partitions).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if fits_broadcast(side_size(df, max_rows), max_rows, max_bytes) else df

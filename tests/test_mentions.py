@@ -134,7 +134,7 @@ def test_flat_graph_positions(spark):
 ALPHABET = st.sampled_from(
     ["korv", "KORV", "k", "K", "ſ", "s", "S", "İ", "i", "-", "_", " ", "é", "²", "3", "x", "™", "(", "́"]
 )
-TERMS = ["KORV", "S", "KS", "K-S", "3-X", "I", "X"]
+TERMS = ["KORV", "S", "KS", "K-S", "3-X", "I", "X", "-", "--", "-S"]
 
 
 @settings(max_examples=60, deadline=None)
