@@ -42,7 +42,7 @@ def fold_case(col: Column | str) -> Column:
 def word_tokens(folded: Column | str) -> Column:
     """Distinct maximal runs of word characters of an already folded text."""
     c = F.col(folded) if isinstance(folded, str) else folded
-    return F.array_distinct(F.filter(F.split(c, NON_WORD_RUN), lambda t: t != F.lit("")))
+    return F.array_distinct(F.array_remove(F.split(c, NON_WORD_RUN), ""))
 
 
 def first_word(folded: Column | str) -> Column:

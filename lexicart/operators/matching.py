@@ -26,6 +26,7 @@ from lexicart.operators.sizing import (
     DEFAULT_BROADCAST_ROWS,
     fits_broadcast,
     side_size,
+    spread,
 )
 
 _KEY = "_mkey"
@@ -72,7 +73,7 @@ def find_mentions(
     small = fits_broadcast(size, broadcast_rows, broadcast_bytes)
     keyed_side = F.broadcast(keyed) if small else keyed
 
-    folded_texts = texts.where(F.col(text_col).isNotNull()).withColumn(
+    folded_texts = spread(texts.where(F.col(text_col).isNotNull())).withColumn(
         _TEXT, T.fold_case(text_col)
     )
     tokens = folded_texts.withColumn(_KEY, F.explode(T.word_tokens(F.col(_TEXT))))

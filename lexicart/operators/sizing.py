@@ -45,3 +45,18 @@ def broadcast_if_small(
     join (with adaptive execution splitting skewed partitions).
     """
     return F.broadcast(df) if fits_broadcast(side_size(df, max_rows), max_rows, max_bytes) else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster when it arrives in too few partitions.
+
+    Inputs stored as a few large unsplittable files are read by a few tasks;
+    when the work per row (tokenising and matching text) outweighs moving the
+    row, spreading the rows first keeps every core busy.  Inputs that already
+    have ``min_partitions`` (default: the cluster's default parallelism), and
+    streams, are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
