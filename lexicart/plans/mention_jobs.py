@@ -385,3 +385,16 @@ def drug_journal_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
     pairs = drug_journals(report_mentions(load_catalogue(spark, data_dir)))
     return bipartite_components(spark, pairs, left="atccode", right="journal_name")
+
+
+def journal_drug_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mentions per journal, drug and publication month ('yyyy-MM', null when unreadable).
+
+    Follows how coverage of each drug moves between journals over time;
+    counts combine map-side, so a very common drug or journal never lands in
+    one task.
+    """
+    found = report_mentions(load_catalogue(spark, data_dir)).where(F.col("journal").isNotNull())
+    return found.groupBy(
+        F.col("journal").alias("journal_name"), "atccode", F.date_format("date", "yyyy-MM").alias("month")
+    ).agg(F.count(F.lit(1)).alias("n_mentions"))

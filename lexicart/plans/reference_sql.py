@@ -478,7 +478,22 @@ SELECT n.atccode AS id, n.drug AS name,
 FROM nodes n LEFT JOIN t ON t.atccode = n.atccode LEFT JOIN a ON a.atccode = n.atccode
 LEFT JOIN j ON j.atccode = n.atccode"""
 
+JOURNAL_DRUG_TRENDS = f"""WITH {_MENTIONS}
+SELECT journal AS journal_name, atccode, strftime(date, '%Y-%m') AS month, COUNT(*) AS n_mentions
+FROM m WHERE journal IS NOT NULL GROUP BY 1, 2, 3"""
+
+CLIENT_PURCHASE_GAPS = f"""WITH {_LINES}, d AS (
+  SELECT DISTINCT client_id, day FROM lines WHERE day IS NOT NULL
+), g AS (
+  SELECT client_id, day, day - lag(day) OVER (PARTITION BY client_id ORDER BY day) AS gap FROM d
+)
+SELECT client_id, COUNT(*) AS n_days, min(day) AS first_day, max(day) AS last_day,
+       avg(gap) AS mean_gap_days, max(gap) AS max_gap_days
+FROM g GROUP BY client_id"""
+
 QUERIES = {
+    "journal_drug_trends": JOURNAL_DRUG_TRENDS,
+    "client_purchase_gaps": CLIENT_PURCHASE_GAPS,
     "articles_json_ingest": ARTICLES_JSON_INGEST,
     "mention_graph_lenient": MENTION_GRAPH_LENIENT,
     "mention_graph_with_json_articles": MENTION_GRAPH_WITH_JSON_ARTICLES,

@@ -381,3 +381,24 @@ def transactions_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     transactions(spark, data_dir).distinct().write.parquet(path)
     return spark.read.parquet(path)
 
+
+
+def client_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client: distinct purchase days, first and last day, mean and longest gap in days.
+
+    Gaps are taken between consecutive distinct purchase days, so the window
+    sees at most one row per client and day however many lines a client
+    has; gaps are null for a client with a single purchase day.
+    """
+    days = typed(transactions(spark, data_dir)).where(F.col("date").isNotNull()).select(
+        "client_id", F.col("date").alias("day")
+    ).distinct()
+    w = Window.partitionBy("client_id").orderBy("day")
+    gaps = days.withColumn("gap", F.datediff("day", F.lag("day").over(w)))
+    return gaps.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.avg("gap").alias("mean_gap_days"),
+        F.max("gap").alias("max_gap_days"),
+    )
