@@ -87,11 +87,16 @@ def daily_totals(tx: DataFrame) -> DataFrame:
     )
 
 
+def daily_sales_report(tx: DataFrame, year: int = 2019) -> DataFrame:
+    """Revenue per day of ``year`` from raw sales lines, labelled dd-MM-yyyy, ordered by day."""
+    lines = with_amount(typed(tx)).where(year_range("date", year))
+    per_day = lines.groupBy("date").agg(revenue(F.col("amount")).alias("ventes"))
+    return per_day.orderBy("date").select(day_label("date").alias("date"), "ventes")
+
+
 def daily_sales(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
     """Revenue per day of ``year``, labelled dd-MM-yyyy and ordered by day."""
-    tx = with_amount(typed(transactions(spark, data_dir))).where(year_range("date", year))
-    per_day = tx.groupBy("date").agg(revenue(F.col("amount")).alias("ventes"))
-    return per_day.orderBy("date").select(day_label("date").alias("date"), "ventes")
+    return daily_sales_report(transactions(spark, data_dir), year)
 
 
 def daily_sales_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,14 +193,21 @@ def category_sums(lines: DataFrame, keys: list[str], categories: dict[str, str])
     )
 
 
+def client_category_report(
+    tx: DataFrame, dim: DataFrame, year: int = 2020, meuble: str = MEUBLE, deco: str = DECO
+) -> DataFrame:
+    """Furniture and decoration revenue per client for ``year`` from raw lines, ordered by client."""
+    lines = with_amount(typed(tx)).where(year_range("date", year))
+    joined = join_products(lines, dim)
+    out = category_sums(joined, ["client_id"], {"ventes_meuble": meuble, "ventes_deco": deco})
+    return out.orderBy("client_id")
+
+
 def client_category_sales(
     spark: SparkSession, data_dir: str, year: int = 2020, meuble: str = MEUBLE, deco: str = DECO
 ) -> DataFrame:
     """Furniture and decoration revenue per client for ``year``, ordered by client."""
-    tx = with_amount(typed(transactions(spark, data_dir))).where(year_range("date", year))
-    joined = join_products(tx, products(spark, data_dir))
-    out = category_sums(joined, ["client_id"], {"ventes_meuble": meuble, "ventes_deco": deco})
-    return out.orderBy("client_id")
+    return client_category_report(transactions(spark, data_dir), products(spark, data_dir), year, meuble, deco)
 
 
 CLIENT_CATEGORY_SQL = (Path(__file__).with_name("client_category_sales.sql")).read_text()

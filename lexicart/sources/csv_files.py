@@ -8,7 +8,8 @@ backslash).  Empty fields read as null; white-space-only fields are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ARTICLE_CSV = T.StructType([
@@ -47,3 +48,60 @@ def read_publication_csv(
         .option("enforceSchema", True)
         .csv(path)
     )
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False) -> DataFrame:
+    """Read any CSV table with a header under ``path`` with a declared schema (same dialect)."""
+    return read_publication_csv(spark, path, schema, multiline)
+
+
+def with_line_numbers(spark: SparkSession, scanned: DataFrame, folder: str) -> DataFrame:
+    """Number the rows of a file scan 1, 2, ... in file order, as ``line_no``.
+
+    The file position (path, split start, row id within the split) is taken
+    right after the scan, the rows are range-sorted on it and written once
+    under ``folder`` with their post-sort row id, which encodes the sorted
+    partition and the position inside it.  Each partition's offset comes
+    from per-partition counts (one row per partition), so no step gathers the
+    rows in one task.
+    """
+    positioned = scanned.select(
+        "*",
+        F.struct(
+            F.col("_metadata.file_path").alias("f"),
+            F.col("_metadata.file_block_start").alias("b"),
+            F.monotonically_increasing_id().alias("i"),
+        ).alias("_pos"),
+    )
+    path = f"{folder}/numbered"
+    positioned.orderBy("_pos").withColumn("_rid", F.monotonically_increasing_id()).drop("_pos").write.parquet(path)
+    saved = spark.read.parquet(path)
+    part = F.shiftright("_rid", 33)
+    counts = saved.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_p",
+        (F.sum("_n").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
+    )
+    # One offset row per sorted partition: a bounded side, broadcast.
+    numbered = saved.withColumn("_p", part).join(F.broadcast(offsets), "_p")
+    line_no = F.coalesce("_off", F.lit(0)) + F.col("_rid").bitwiseAND((1 << 33) - 1) + 1
+    return numbered.select(*[c for c in scanned.columns], line_no.cast("bigint").alias("line_no"))
+
+
+# Column layouts of the publication CSV files as delivered (no line numbers).
+DRUGS_FILE = T.StructType([T.StructField("atccode", T.StringType()), T.StructField("drug", T.StringType())])
+ARTICLES_FILE = T.StructType([T.StructField(c, T.StringType()) for c in ("id", "title", "date", "journal")])
+TRIALS_FILE = T.StructType([T.StructField(c, T.StringType()) for c in ("id", "scientific_title", "date", "journal")])
+TRANSACTIONS_FILE = T.StructType([
+    T.StructField("date", T.StringType()),
+    T.StructField("order_id", T.LongType()),
+    T.StructField("client_id", T.LongType()),
+    T.StructField("prod_id", T.LongType()),
+    T.StructField("prod_price", T.DecimalType(18, 2)),
+    T.StructField("prod_qty", T.IntegerType()),
+])
+PRODUCTS_FILE = T.StructType([
+    T.StructField("product_id", T.LongType()),
+    T.StructField("product_type", T.StringType()),
+    T.StructField("product_name", T.StringType()),
+])

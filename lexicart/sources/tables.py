@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicart import schemas
+from lexicart.sources import csv_files
 
 ARTICLE = "article"
 TRIAL = "clinical_trial"
@@ -80,3 +81,24 @@ def load_catalogue(spark: SparkSession, data_dir: str) -> Catalogue:
         articles=read_table(spark, data_dir, "articles"),
         clinical_trials=read_table(spark, data_dir, "clinical_trials"),
     )
+
+
+def load_catalogue_csv(
+    spark: SparkSession, drugs_path: str, articles_path: str, trials_path: str, folder: str
+) -> Catalogue:
+    """The catalogue from CSV files as delivered, publications numbered in file order.
+
+    ``folder`` receives the numbered publication rows (written once).
+    """
+    drugs = csv_files.read_csv_table(spark, drugs_path, csv_files.DRUGS_FILE)
+    articles = csv_files.with_line_numbers(
+        spark, csv_files.read_csv_table(spark, articles_path, csv_files.ARTICLES_FILE), f"{folder}/articles"
+    )
+    trials = csv_files.with_line_numbers(
+        spark, csv_files.read_csv_table(spark, trials_path, csv_files.TRIALS_FILE), f"{folder}/trials"
+    )
+    return Catalogue(
+        drugs=drugs,
+        articles=articles.select(*schemas.ARTICLES.fieldNames()),
+        clinical_trials=trials.select(*schemas.CLINICAL_TRIALS.fieldNames()),
+    )

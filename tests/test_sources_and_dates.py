@@ -136,3 +136,41 @@ def test_split_months_by_day_not_label(spark):
     df = spark.createDataFrame([("12/31/19",), ("1/1/20",)], "t string")
     days = [r["d"] for r in df.select(sale_date("t").alias("d")).orderBy("d").collect()]
     assert days == [D(2019, 12, 31), D(2020, 1, 1)]
+
+
+def test_csv_rows_numbered_in_file_order_across_splits(spark, tmp_path):
+    from lexicart.sources import csv_files
+
+    # Made-up publication rows, enough to split one file into several partitions.
+    lines = ['"id","title","date","journal"'] + [f'"{i}","title {i:05d}","1/1/2020","J{i % 7}"' for i in range(20000)]
+    (tmp_path / "src").mkdir()
+    (tmp_path / "src" / "articles.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        scanned = csv_files.read_csv_table(spark, str(tmp_path / "src"), csv_files.ARTICLES_FILE)
+        assert scanned.rdd.getNumPartitions() > 3
+        numbered = csv_files.with_line_numbers(spark, scanned, str(tmp_path / "work"))
+        rows = numbered.select("id", "line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert sorted((r["line_no"], r["id"]) for r in rows) == [(i + 1, str(i)) for i in range(20000)]
+
+
+def test_csv_catalogue_builds_the_graph(spark, tmp_path):
+    from lexicart.plans.mention_jobs import mention_graph_from
+    from lexicart.sources.tables import load_catalogue_csv
+
+    # Made-up dictionary and publications, with a trailing tab-only line.
+    (tmp_path / "drugs.csv").write_text("atccode,drug\nX01,ZORAMINE\n007,5-KX\n", encoding="utf-8")
+    (tmp_path / "a.csv").write_text(
+        'id,title,date,journal\n1,"Zoramine, then ""zoramine""",03/02/2021,Acta\n2,"5-kx and zoramine",2021-02-04,Acta\n\t\n',
+        encoding="utf-8",
+    )
+    (tmp_path / "t.csv").write_text('id,scientific_title,date,journal\nT1,"Zoramine study","3 February 2021",Acta\n', encoding="utf-8")
+    cat = load_catalogue_csv(spark, str(tmp_path / "drugs.csv"), str(tmp_path / "a.csv"), str(tmp_path / "t.csv"), str(tmp_path / "w"))
+    assert cat.articles.count() == 2
+    graph = {r["id"]: r for r in mention_graph_from(spark, cat, str(tmp_path / "g")).collect()}
+    assert [a["date"] for a in graph["X01"]["article_references"]] == ["2021-02-03", "2021-02-04"]
+    assert [tuple(j) for j in graph["X01"]["journal_references"]] == [("2021-02-03", "Acta", 2), ("2021-02-04", "Acta", 1)]
+    assert graph["007"]["article_references"][0]["article_name"] == "5-kx and zoramine"
