@@ -90,5 +90,6 @@ def year_range(col: Column | str, year: int) -> Column:
 
 
 def month_label(col: Column | str) -> Column:
+    """Format a date as yyyy-MM text."""
     c = F.col(col) if isinstance(col, str) else col
     return F.date_format(c, "yyyy-MM")

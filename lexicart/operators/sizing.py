@@ -32,6 +32,7 @@ def side_size(df: DataFrame, max_rows: int, extra: dict[str, Column] | None = No
 
 
 def fits_broadcast(size, max_rows: int, max_bytes: int) -> bool:
+    """True when a measured side is within both broadcast bounds."""
     return size["rows"] <= max_rows and size["bytes"] <= max_bytes
 
 

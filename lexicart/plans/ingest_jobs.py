@@ -12,8 +12,6 @@ from lexicart.operators.mentions import mentions
 from lexicart.sources import csv_files
 from lexicart.sources.json_feed import parse_feed
 from lexicart.sources.tables import (
-    ARTICLE,
-    TRIAL,
     articles_as_publications,
     load_catalogue,
     read_table,

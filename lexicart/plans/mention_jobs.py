@@ -16,16 +16,19 @@ from pyspark.sql import functions as F
 
 from lexicart import session
 from lexicart.functions.dates import iso_date
+from lexicart.functions.text import is_valid_term
 from lexicart.operators import graph as G
 from lexicart.operators.matching import mentions_term
 from lexicart.operators.mentions import mentions
+from lexicart.operators.network import bipartite_components, pagerank
 from lexicart.operators.validation import (
     require_empty,
     validate_dictionary,
     validate_titles,
 )
 from lexicart.sources import graph_files
-from lexicart.sources.tables import ARTICLE, TRIAL, Catalogue, load_catalogue
+from lexicart.sources.json_feed import parse_feed
+from lexicart.sources.tables import ARTICLE, TRIAL, Catalogue, load_catalogue, read_table
 
 
 # ---------------------------------------------------------------- strict graph
@@ -58,6 +61,7 @@ def strict_mentions(
 
 
 def graph_nodes(drugs: DataFrame) -> DataFrame:
+    """One graph node per distinct (atccode, drug) of the dictionary."""
     return drugs.select("atccode", "drug").distinct()
 
 
@@ -67,6 +71,7 @@ def build_graph(nodes: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def write_and_read_graph(spark: SparkSession, graph: DataFrame, path: str) -> DataFrame:
+    """Write ``graph`` as JSON lines at ``path`` and read it back with the declared schema."""
     graph_files.write_graph(graph, path)
     return graph_files.read_graph(spark, path)
 
@@ -113,12 +118,14 @@ def drug_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def article_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per drug mention in an article title."""
     cat = load_catalogue(spark, data_dir)
     pubs = cat.publications().where(F.col("kind") == ARTICLE)
     return mentions(cat.drugs, pubs).drop("kind")
 
 
 def trial_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per drug mention in a clinical trial title."""
     cat = load_catalogue(spark, data_dir)
     pubs = cat.publications().where(F.col("kind") == TRIAL)
     return mentions(cat.drugs, pubs).drop("kind")
@@ -140,6 +147,7 @@ def drug_journals(found: DataFrame) -> DataFrame:
 
 
 def distinct_drug_journals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (drug code, journal) pairs linked by at least one mention."""
     return drug_journals(report_mentions(load_catalogue(spark, data_dir)))
 
 
@@ -149,12 +157,12 @@ def journal_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_journal_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-journal distinct drug estimate with a HyperLogLog++ sketch (1% standard error)."""
+    """Per-journal distinct drug estimate with a HyperLogLog++ sketch (2% standard error, a few KB per journal)."""
     found = report_mentions(load_catalogue(spark, data_dir))
     return (
         found.where(F.col("journal").isNotNull())
         .groupBy(F.col("journal").alias("journal_name"))
-        .agg(F.approx_count_distinct("atccode", 0.01).cast("bigint").alias("n_drugs"))
+        .agg(F.approx_count_distinct("atccode", 0.02).cast("bigint").alias("n_drugs"))
     )
 
 
@@ -207,6 +215,7 @@ def drug_top_journal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drug_first_mention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per mentioned code: earliest and latest readable mention date and the mention count."""
     found = report_mentions(load_catalogue(spark, data_dir))
     return found.groupBy("atccode").agg(
         F.min("date").alias("first_date"),
@@ -216,6 +225,7 @@ def drug_first_mention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drug_mentions_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article and trial mentions per code and publication year (null year when unreadable)."""
     found = report_mentions(load_catalogue(spark, data_dir))
     return found.groupBy("atccode", F.year("date").alias("year")).agg(
         F.count(F.when(F.col("kind") == ARTICLE, 1)).alias("n_articles"),
@@ -234,9 +244,6 @@ def whole_word_filter(spark: SparkSession, data_dir: str, term: str = "KORVEXALI
 
 def feed_articles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(articles, rejected files) of the article feed table of ``data_dir``."""
-    from lexicart.sources.json_feed import parse_feed
-    from lexicart.sources.tables import read_table
-
     return parse_feed(read_table(spark, data_dir, "article_files"))
 
 
@@ -281,8 +288,6 @@ def mention_graph_with_json_articles(spark: SparkSession, data_dir: str) -> Data
 
 def lenient_dictionary(drugs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(kept rows, set-aside rows with a reason) of a dictionary."""
-    from lexicart.functions.text import is_valid_term
-
     names = drugs.where(F.col("drug").isNotNull()).groupBy("atccode").agg(
         F.count_distinct("drug").alias("n_names")
     )
@@ -324,6 +329,7 @@ def mention_graph_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_journal_diversity(graph: DataFrame) -> DataFrame:
+    """Distinct drugs per journal read from a graph's journal references."""
     return G.journal_diversity(G.graph_drug_journals(graph))
 
 
@@ -361,13 +367,12 @@ def comention_pairs(found: DataFrame) -> DataFrame:
 
 
 def drug_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of drug codes mentioned in the same publication row, with the row count."""
     return comention_pairs(report_mentions(load_catalogue(spark, data_dir)))
 
 
 def drug_comention_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank (damping 0.85) of drugs in the weighted co-mention network."""
-    from lexicart.operators.network import pagerank
-
     pairs = drug_cooccurrence(spark, data_dir)
     edges = pairs.select(
         F.col("atccode_a").alias("src"), F.col("atccode_b").alias("dst"), F.col("n_publications").alias("w")
@@ -381,8 +386,6 @@ def drug_journal_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each node is labelled with the smallest drug code of its component.
     """
-    from lexicart.operators.network import bipartite_components
-
     pairs = drug_journals(report_mentions(load_catalogue(spark, data_dir)))
     return bipartite_components(spark, pairs, left="atccode", right="journal_name")
 

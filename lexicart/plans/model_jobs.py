@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from lexicart.plans.sales_jobs import (
     MAIN_TYPES,
     daily_totals,
-    join_products,
     products,
     transactions,
     typed,

@@ -32,10 +32,12 @@ TX_COLUMNS = ["date", "order_id", "client_id", "prod_id", "prod_price", "prod_qt
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sales lines of ``data_dir`` (date as text)."""
     return read_table(spark, data_dir, "shop_transactions")
 
 
 def products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension of ``data_dir``."""
     return read_table(spark, data_dir, "product_nomenclature")
 
 
@@ -45,6 +47,7 @@ def typed(tx: DataFrame) -> DataFrame:
 
 
 def with_amount(tx: DataFrame) -> DataFrame:
+    """Add ``amount`` = price x quantity (exact decimal, null if either is null)."""
     return tx.withColumn("amount", line_amount())
 
 
@@ -58,14 +61,17 @@ def join_products(tx: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def typed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales lines with the month-first date text read as a calendar day; repeats kept."""
     return typed(transactions(spark, data_dir))
 
 
 def transactions_in_year(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
+    """Typed sales lines whose sale day falls in ``year`` (unreadable days excluded)."""
     return typed_transactions(spark, data_dir).where(year_range("date", year))
 
 
 def transactions_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sales line joined to each product dimension row of its product, with its amount."""
     tx = with_amount(typed_transactions(spark, data_dir))
     joined = join_products(tx, products(spark, data_dir))
     return joined.select(
@@ -100,6 +106,7 @@ def daily_sales(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFra
 
 
 def daily_sales_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue for every readable sale day of any year."""
     days = daily_totals(transactions(spark, data_dir))
     return days.select("day", F.col("ventes").cast("double").alias("ventes"))
 
@@ -140,6 +147,7 @@ def late_transactions(spark: SparkSession, data_dir: str, max_hours: float = 48.
 
 
 def monthly(tx: DataFrame) -> DataFrame:
+    """(month, ventes DECIMAL, n_orders, n_lines) over lines with a readable day."""
     lines = with_amount(typed(tx)).where(F.col("date").isNotNull())
     return lines.groupBy(month_label("date").alias("month")).agg(
         F.sum("amount").alias("ventes"),
@@ -149,6 +157,7 @@ def monthly(tx: DataFrame) -> DataFrame:
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, distinct orders and lines per calendar month."""
     m = monthly(transactions(spark, data_dir))
     return m.select("month", F.col("ventes").cast("double").alias("ventes"), "n_orders", "n_lines")
 
@@ -221,12 +230,14 @@ def client_category_sales_sql(spark: SparkSession, data_dir: str, year: int = 20
 
 
 def client_category_sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Furniture and decoration revenue per year and client, every year at once."""
     tx = with_amount(typed(transactions(spark, data_dir))).where(F.col("date").isNotNull())
     joined = join_products(tx, products(spark, data_dir)).withColumn("year", F.year("date"))
     return category_sums(joined, ["year", "client_id"], {"ventes_meuble": MEUBLE, "ventes_deco": DECO})
 
 
 def client_sales_all_types(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
+    """Revenue per client in ``year`` for each main product type, one column per type."""
     tx = with_amount(typed(transactions(spark, data_dir))).where(year_range("date", year))
     joined = join_products(tx, products(spark, data_dir))
     return category_sums(joined, ["client_id"], {t.lower(): t for t in MAIN_TYPES})
@@ -277,6 +288,7 @@ def yearly_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_totals_of(tx: DataFrame) -> DataFrame:
+    """Per order: smallest client, earliest readable day, line count and total."""
     lines = with_amount(typed(tx))
     return lines.groupBy("order_id").agg(
         F.min("client_id").alias("client_id"),
@@ -287,6 +299,7 @@ def order_totals_of(tx: DataFrame) -> DataFrame:
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order: buyer, day, number of lines and total value."""
     return order_totals_of(transactions(spark, data_dir))
 
 
@@ -305,6 +318,7 @@ def order_value_quantiles(
 
 
 def revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and line count per product id over all lines, known products or not."""
     lines = with_amount(transactions(spark, data_dir))
     return lines.groupBy("prod_id").agg(
         revenue(F.col("amount")).alias("revenue"), F.count(F.lit(1)).alias("n_lines")
@@ -312,6 +326,7 @@ def revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_revenue_rank_by_type(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` best-selling products of each product type by revenue."""
     tx = with_amount(transactions(spark, data_dir))
     joined = join_products(tx, products(spark, data_dir))
     per_product = (
@@ -335,6 +350,7 @@ def unknown_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product ids listed more than once in the dimension, with their distinct types."""
     dim = products(spark, data_dir)
     return (
         dim.groupBy("product_id")
@@ -379,6 +395,7 @@ def product_pairs_in_orders(spark: SparkSession, data_dir: str, min_orders: int
 
 
 def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of sales lines identical in all seven columns, with the copy count."""
     tx = transactions(spark, data_dir)
     return (
         tx.groupBy(*TX_COLUMNS)

@@ -20,6 +20,7 @@ TRIAL = "clinical_trial"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The Parquet folder or file of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -29,12 +30,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def articles_as_publications(articles: DataFrame) -> DataFrame:
+    """Articles in the publication layout, kind 'article'."""
     return articles.select(
         F.lit(ARTICLE).alias("kind"), "line_no", "id", "title", "date", "journal"
     )
 
 
 def trials_as_publications(trials: DataFrame) -> DataFrame:
+    """Trials in the publication layout, kind 'clinical_trial', scientific_title as title."""
     return trials.select(
         F.lit(TRIAL).alias("kind"),
         "line_no",
@@ -76,6 +79,7 @@ class Catalogue:
 
 
 def load_catalogue(spark: SparkSession, data_dir: str) -> Catalogue:
+    """The dictionary, articles and trials of ``data_dir`` with declared schemas."""
     return Catalogue(
         drugs=read_table(spark, data_dir, "drugs"),
         articles=read_table(spark, data_dir, "articles"),

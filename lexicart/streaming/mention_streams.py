@@ -17,6 +17,7 @@ from lexicart.sources.tables import publications
 def publication_stream(
     spark: SparkSession, articles_dir: str, trials_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
+    """Articles and trials read as streams of Parquet files, as one publication stream."""
     def read(path: str, schema) -> DataFrame:
         reader = spark.readStream.schema(schema)
         if max_files_per_trigger:

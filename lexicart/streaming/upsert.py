@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function writing each micro-batch to its own batch folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
 
