@@ -83,6 +83,19 @@ def sale_date(col: Column | str) -> Column:
     return _read(text, MDY2, "M/d/yy")
 
 
+def sale_year_text(col: Column | str, year: int) -> Column:
+    """Cheap necessary condition on sales date text for a sale day in ``year``.
+
+    A day of year 20yy is written with a final ``/yy``, so this string test
+    drops most other lines before any date is parsed; combine it with a
+    ``year_range`` test on the parsed day for the exact filter.
+    """
+    text = F.col(col) if isinstance(col, str) else col
+    if not 2000 <= year <= 2099:
+        return F.lit(False)
+    return text.endswith(f"/{year % 100:02d}")
+
+
 def year_range(col: Column | str, year: int) -> Column:
     """``col`` within calendar year ``year``, written as a range so it can push down."""
     c = F.col(col) if isinstance(col, str) else col

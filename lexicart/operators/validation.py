@@ -56,9 +56,15 @@ def require_empty(violations: DataFrame, message: str) -> None:
 
 
 def validate_dictionary(drugs: DataFrame) -> None:
-    """Strict dictionary rules: every name valid, one name per code."""
-    require_empty(invalid_terms(drugs), "dictionary names must match ^[A-Z0-9-]+$")
-    require_empty(conflicting_codes(drugs), "a dictionary code carries two names")
+    """Strict dictionary rules: every name valid, one name per code (one small job)."""
+    per_code = drugs.groupBy("atccode").agg(
+        F.count_distinct("drug").alias("n_names"),
+        F.count(F.when(~T.is_valid_term("drug"), 1)).alias("n_invalid"),
+    )
+    require_empty(
+        per_code.where((F.col("n_names") > 1) | (F.col("n_invalid") > 0)),
+        "dictionary names must match ^[A-Z0-9-]+$ and each code must carry one name",
+    )
 
 
 def validate_titles(publications: DataFrame) -> None:

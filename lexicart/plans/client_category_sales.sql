@@ -8,7 +8,9 @@ WITH parsed AS (
     CAST(regexp_extract(t.date, '^(\\d{1,2})/(\\d{1,2})/(\\d{2})$', 2) AS INT) AS d,
     2000 + CAST(regexp_extract(t.date, '^(\\d{1,2})/(\\d{1,2})/(\\d{2})$', 3) AS INT) AS y
   FROM shop_transactions t
-  WHERE t.date RLIKE '^(\\d{1,2})/(\\d{1,2})/(\\d{2})$'
+  -- A day of year 20yy is written with a final /yy: a cheap test before parsing.
+  WHERE endswith(t.date, concat('/', lpad(CAST(:year % 100 AS STRING), 2, '0')))
+    AND t.date RLIKE '^(\\d{1,2})/(\\d{1,2})/(\\d{2})$'
 ),
 in_year AS (
   SELECT client_id, prod_id, prod_price * prod_qty AS amount

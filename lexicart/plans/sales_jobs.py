@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexicart import session
-from lexicart.functions.dates import day_label, month_label, sale_date, year_range
+from lexicart.functions.dates import day_label, month_label, sale_date, sale_year_text, year_range
 from lexicart.functions.money import line_amount, revenue, revenue_if
 from lexicart.operators.sizing import broadcast_if_small
 from lexicart.sources.tables import read_table
@@ -41,6 +41,15 @@ def products(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "product_nomenclature")
 
 
+def in_year(tx: DataFrame, year: int) -> DataFrame:
+    """Typed lines of raw ``tx`` whose sale day is in ``year``.
+
+    The text test runs first and is exact as a necessary condition, so only
+    lines written with that year's suffix are parsed.
+    """
+    return typed(tx.where(sale_year_text("date", year))).where(year_range("date", year))
+
+
 def typed(tx: DataFrame) -> DataFrame:
     """Transactions with ``date`` read as a calendar day (null when unreadable)."""
     return tx.withColumn("date", sale_date("date"))
@@ -67,7 +76,7 @@ def typed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_in_year(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
     """Typed sales lines whose sale day falls in ``year`` (unreadable days excluded)."""
-    return typed_transactions(spark, data_dir).where(year_range("date", year))
+    return in_year(transactions(spark, data_dir), year)
 
 
 def transactions_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +104,7 @@ def daily_totals(tx: DataFrame) -> DataFrame:
 
 def daily_sales_report(tx: DataFrame, year: int = 2019) -> DataFrame:
     """Revenue per day of ``year`` from raw sales lines, labelled dd-MM-yyyy, ordered by day."""
-    lines = with_amount(typed(tx)).where(year_range("date", year))
+    lines = with_amount(in_year(tx, year))
     per_day = lines.groupBy("date").agg(revenue(F.col("amount")).alias("ventes"))
     return per_day.orderBy("date").select(day_label("date").alias("date"), "ventes")
 
@@ -206,7 +215,7 @@ def client_category_report(
     tx: DataFrame, dim: DataFrame, year: int = 2020, meuble: str = MEUBLE, deco: str = DECO
 ) -> DataFrame:
     """Furniture and decoration revenue per client for ``year`` from raw lines, ordered by client."""
-    lines = with_amount(typed(tx)).where(year_range("date", year))
+    lines = with_amount(in_year(tx, year))
     joined = join_products(lines, dim)
     out = category_sums(joined, ["client_id"], {"ventes_meuble": meuble, "ventes_deco": deco})
     return out.orderBy("client_id")
@@ -238,7 +247,7 @@ def client_category_sales_by_year(spark: SparkSession, data_dir: str) -> DataFra
 
 def client_sales_all_types(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
     """Revenue per client in ``year`` for each main product type, one column per type."""
-    tx = with_amount(typed(transactions(spark, data_dir))).where(year_range("date", year))
+    tx = with_amount(in_year(transactions(spark, data_dir), year))
     joined = join_products(tx, products(spark, data_dir))
     return category_sums(joined, ["client_id"], {t.lower(): t for t in MAIN_TYPES})
 
