@@ -37,7 +37,7 @@ def pagerank(
     edges: DataFrame,
     *,
     damping: float = 0.85,
-    tol: float = 1e-7,
+    tol: float = 1e-6,
     max_iter: int = 200,
     check_every: int = 3,
     broadcast_nodes: int = 2_000_000,
