@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lexicart import schemas
 from lexicart.operators.mentions import mentions
@@ -27,33 +28,35 @@ def publication_stream(
     return publications(read(articles_dir, schemas.ARTICLES), read(trials_dir, schemas.CLINICAL_TRIALS))
 
 
-def run_drug_mentions_stream(
+AVAILABLE_NOW = {"availableNow": True}
+
+
+def start_drug_mentions_stream(
     spark: SparkSession,
     drugs: DataFrame,
     articles_dir: str,
     trials_dir: str,
     out_dir: str,
     checkpoint_dir: str,
+    trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Process all publication files present now into the mentions table; return the table.
+) -> StreamingQuery:
+    """Start maintaining the mentions table at ``out_dir``; ``trigger`` as for ``DataStreamWriter.trigger``.
 
     The Parquet file sink commits each micro-batch's files in its log, so a
     restart from ``checkpoint_dir`` continues after the last committed batch.
     """
     found = mentions(drugs, publication_stream(spark, articles_dir, trials_dir, max_files_per_trigger))
-    query = (
+    return (
         found.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start(out_dir)
     )
-    query.awaitTermination()
-    return spark.read.schema(schemas.MENTIONS).parquet(out_dir)
 
 
-def run_journal_diversity_stream(
+def run_drug_mentions_stream(
     spark: SparkSession,
     drugs: DataFrame,
     articles_dir: str,
@@ -62,7 +65,24 @@ def run_journal_diversity_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Maintain distinct (journal, drug) links from streams; return drugs per journal.
+    """Process all publication files present now into the mentions table; return the table."""
+    start_drug_mentions_stream(
+        spark, drugs, articles_dir, trials_dir, out_dir, checkpoint_dir, AVAILABLE_NOW, max_files_per_trigger
+    ).awaitTermination()
+    return spark.read.schema(schemas.MENTIONS).parquet(out_dir)
+
+
+def start_journal_diversity_stream(
+    spark: SparkSession,
+    drugs: DataFrame,
+    articles_dir: str,
+    trials_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start maintaining the distinct (journal, drug) links at ``out_dir``.
 
     Deduplication state lives in the checkpoint, and each link reaches the
     file sink once, so counting links per journal never double counts.
@@ -73,13 +93,32 @@ def run_journal_diversity_stream(
         .select(F.col("journal").alias("journal_name"), "atccode")
         .dropDuplicates(["journal_name", "atccode"])
     )
-    query = (
+    return (
         links.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start(out_dir)
     )
-    query.awaitTermination()
+
+
+def journal_diversity_of_links(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Distinct drugs per journal from the links table of a journal diversity stream."""
     saved = spark.read.schema("journal_name string, atccode string").parquet(out_dir)
     return saved.groupBy("journal_name").agg(F.count_distinct("atccode").alias("n_drugs"))
+
+
+def run_journal_diversity_stream(
+    spark: SparkSession,
+    drugs: DataFrame,
+    articles_dir: str,
+    trials_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Process all publication files present now; return drugs per journal."""
+    start_journal_diversity_stream(
+        spark, drugs, articles_dir, trials_dir, out_dir, checkpoint_dir, AVAILABLE_NOW, max_files_per_trigger
+    ).awaitTermination()
+    return journal_diversity_of_links(spark, out_dir)
