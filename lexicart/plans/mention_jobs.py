@@ -328,6 +328,14 @@ def mention_graph_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read_graph(spark, graph, f"{folder}/graph")
 
 
+def most_diverse_journal_name(graph: DataFrame) -> str:
+    """Name of the journal with most distinct drugs in ``graph``; raises when it has none."""
+    row = G.top_journal(graph_journal_diversity(graph)).first()
+    if row is None:
+        raise ValueError("the graph has no journal reference")
+    return row["journal_name"]
+
+
 def graph_journal_diversity(graph: DataFrame) -> DataFrame:
     """Distinct drugs per journal read from a graph's journal references."""
     return G.journal_diversity(G.graph_drug_journals(graph))

@@ -184,3 +184,25 @@ def test_graph_sum_of_ref_counts_equals_mentions_with_journal(spark, sf0001):
     total = graph.select(F.inline("journal_references")).agg(F.sum("ref_count")).first()[0]
     mentions = M.drug_mentions(spark, sf0001).where(F.col("journal").isNotNull()).count()
     assert total == mentions
+
+
+def test_saved_single_document_graph_is_read_and_queried(spark, tmp_path):
+    import json
+
+    from lexicart.sources.graph_files import read_graph_document
+
+    # A made-up pretty-printed graph document with keys in sorted order.
+    doc = {"drugs": [
+        {"article_references": [{"article_name": "a", "date": "2020-01-01"}], "clinical_trial_references": [],
+         "id": "X1", "journal_references": [{"date": "2020-01-01", "journal_name": "J1", "ref_count": 1}], "name": "A"},
+        {"article_references": [], "clinical_trial_references": [{"clinical_trial_name": "t", "date": "2020-01-02"}],
+         "id": "X2", "journal_references": [{"date": "2020-01-02", "journal_name": "J1", "ref_count": 1},
+                                            {"date": "2020-01-02", "journal_name": "J0", "ref_count": 1}], "name": "B"},
+    ]}
+    (tmp_path / "graph.json").write_text(json.dumps(doc, indent=4, sort_keys=True), encoding="utf-8")
+    graph = read_graph_document(spark, str(tmp_path / "graph.json"))
+    assert sorted(r["id"] for r in graph.collect()) == ["X1", "X2"]
+    assert M.most_diverse_journal_name(graph) == "J1"
+    empty = graph.limit(0)
+    with pytest.raises(ValueError):
+        M.most_diverse_journal_name(empty)
