@@ -53,14 +53,15 @@ def pagerank(
     spectrum in [-d, d].  Chebyshev semi-iteration on that interval converges
     at rate (1 - sqrt(1 - d^2)) / d (about 0.56 for d = 0.85) instead of d,
     with the same one join-and-aggregate per step as plain power iteration.
-    Every step's scores are saved; every ``check_every`` steps the
-    largest relative change is compared with ``tol``.  Score tables of at
-    most ``broadcast_nodes`` rows are broadcast into the join.
+    The edge table is saved once; every step's (node, score, previous score)
+    table is saved, and every ``check_every`` steps the largest relative
+    change is compared with ``tol``.  Score tables of at most
+    ``broadcast_nodes`` rows are broadcast into the join.
     """
     tables = _Tables(spark, "pagerank")
     e = edges.select("src", "dst", F.col("w").cast("double").alias("w"))
     e = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))
-    e = e.groupBy("src", "dst").agg(F.sum("w").alias("w"))
+    e = tables.save(e.groupBy("src", "dst").agg(F.sum("w").alias("w")))
     out_w = tables.save(e.groupBy("src").agg(F.sum("w").alias("total_w")))
     trans = tables.save(e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")))
     stats = out_w.agg(F.count(F.lit(1)).alias("n"), F.sum("total_w").alias("t")).first()
@@ -68,43 +69,46 @@ def pagerank(
     if n == 0:
         return out_w.select(F.col("src").alias("node"), F.lit(0.0).alias("score"))
     small = n <= broadcast_nodes
-    nodes = out_w.select(F.col("src").alias("node"))
     teleport = (1.0 - damping) / n
 
-    def step(x: DataFrame) -> DataFrame:
-        """(node, t) with t = c + d P'x."""
-        side = F.broadcast(x) if small else x
-        contrib = (
-            trans.join(side, trans["src"] == side["node"])
-            .groupBy("dst")
-            .agg(F.sum(F.col("p") * F.col("score")).alias("c"))
+    def step(state: DataFrame, omega: float) -> DataFrame:
+        """Next (node, score, prev): score = w (T x - x_prev) + x_prev with T x = c + d P'x.
+
+        Each node's own score and previous score travel through the same
+        aggregation as the contributions it receives, so one join and one
+        shuffle make a step.
+        """
+        side = state.select(F.col("node").alias("src"), "score")
+        side = F.broadcast(side) if small else side
+        received = trans.join(side, "src").select(
+            F.col("dst").alias("node"), (F.col("p") * F.col("score")).alias("c"),
+            F.lit(None).cast("double").alias("s"), F.lit(None).cast("double").alias("pv"),
         )
-        return nodes.join(contrib, nodes["node"] == contrib["dst"], "left").select(
-            "node", (F.lit(teleport) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("t")
+        own = state.select("node", F.lit(0.0).alias("c"), F.col("score").alias("s"), F.col("prev").alias("pv"))
+        summed = received.unionByName(own).groupBy("node").agg(
+            F.sum("c").alias("c"), F.max("s").alias("s"), F.max("pv").alias("pv")
+        )
+        t = F.lit(teleport) + F.lit(damping) * F.col("c")
+        return summed.select(
+            "node",
+            (F.lit(omega) * (t - F.col("pv")) + F.col("pv")).alias("score"),
+            F.col("s").alias("prev"),
         )
 
-    older = tables.save(out_w.select(F.col("src").alias("node"), (F.col("total_w") / F.lit(total)).alias("score")))
-    current = tables.save(step(older).select("node", F.col("t").alias("score")))
+    start = out_w.select(F.col("src").alias("node"), (F.col("total_w") / F.lit(total)).alias("score"))
+    current = tables.save(step(start.withColumn("prev", F.col("score")), 1.0))
     rho2 = damping * damping
     omega = 1.0
     for i in range(2, max_iter + 1):
         omega = 1.0 / (1.0 - rho2 / 2.0) if i == 2 else 1.0 / (1.0 - rho2 * omega / 4.0)
-        prev = older.withColumnRenamed("score", "prev")
-        prev = F.broadcast(prev) if small else prev
-        new = tables.save(
-            step(current)
-            .join(prev, "node")
-            .select("node", (F.lit(omega) * (F.col("t") - F.col("prev")) + F.col("prev")).alias("score"))
-        )
-        older, current = current, new
+        current = tables.save(step(current, omega))
         if i % check_every == 0:
-            change = (
-                current.join(older.withColumnRenamed("score", "old"), "node")
-                .agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("old")).alias("d"))
-                .first()["d"]
-            )
+            change = current.agg(
+                F.max(F.abs(F.col("score") - F.col("prev")) / F.col("prev")).alias("d")
+            ).first()["d"]
             if change is None or change < tol:
                 break
+    current = current.select("node", "score")
     return current
 
 
