@@ -206,3 +206,25 @@ def test_saved_single_document_graph_is_read_and_queried(spark, tmp_path):
     empty = graph.limit(0)
     with pytest.raises(ValueError):
         M.most_diverse_journal_name(empty)
+
+
+def test_hot_drug_lists_keep_line_order_across_ranges(spark):
+    import random
+
+    from lexicart.operators import graph as G
+
+    # Made-up mentions: one drug in every row, another in a few, shuffled.
+    rows = [("HOT", "article" if i % 3 else "clinical_trial", i, f"t{i}", f"2020-01-{1 + i % 28:02d}", f"J{i % 5}") for i in range(500)]
+    rows += [("RARE", "article", i, f"t{i}", "2020-02-01", None) for i in (7, 3, 400)]
+    random.Random(1).shuffle(rows)
+    found = spark.createDataFrame(rows, "atccode string, kind string, line_no long, title string, date string, journal string")
+    nodes = spark.createDataFrame([("HOT", "HOTDRUG"), ("RARE", "RAREDRUG"), ("NONE", "NONEDRUG")], "atccode string, drug string")
+    graph = {r["id"]: r for r in G.nest(nodes, G.line_order(found, bucket_lines=8)).collect()}
+    hot = graph["HOT"]
+    assert [a["article_name"] for a in hot["article_references"]] == [f"t{i}" for i in range(500) if i % 3]
+    assert [t["clinical_trial_name"] for t in hot["clinical_trial_references"]] == [f"t{i}" for i in range(0, 500, 3)]
+    assert sum(j["ref_count"] for j in hot["journal_references"]) == 500
+    keys = [(j["journal_name"], j["date"]) for j in hot["journal_references"]]
+    assert keys == sorted(keys)
+    assert [a["article_name"] for a in graph["RARE"]["article_references"]] == ["t3", "t7", "t400"]
+    assert graph["RARE"]["journal_references"] == [] and graph["NONE"]["article_references"] == []
