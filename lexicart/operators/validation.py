@@ -55,21 +55,41 @@ def require_empty(violations: DataFrame, message: str) -> None:
         raise DataQualityError(f"{message}: {shown}")
 
 
-def validate_dictionary(drugs: DataFrame) -> None:
-    """Strict dictionary rules: every name valid, one name per code (one small job)."""
+def dictionary_violations(drugs: DataFrame) -> DataFrame:
+    """(problem, detail) per dictionary code with an invalid name or two names."""
     per_code = drugs.groupBy("atccode").agg(
         F.count_distinct("drug").alias("n_names"),
         F.count(F.when(~T.is_valid_term("drug"), 1)).alias("n_invalid"),
     )
+    return per_code.where((F.col("n_names") > 1) | (F.col("n_invalid") > 0)).select(
+        F.when(F.col("n_invalid") > 0, F.lit("dictionary name must match ^[A-Z0-9-]+$"))
+        .otherwise(F.lit("dictionary code carries two names"))
+        .alias("problem"),
+        F.col("atccode").alias("detail"),
+    )
+
+
+def title_violations(publications: DataFrame) -> DataFrame:
+    """(problem, detail) per publication row with a null title."""
+    return publications.where(F.col("title").isNull()).select(
+        F.lit("publication title is null").alias("problem"),
+        F.concat_ws(" line ", "kind", F.col("line_no").cast("string")).alias("detail"),
+    )
+
+
+def validate_dictionary(drugs: DataFrame) -> None:
+    """Strict dictionary rules: every name valid, one name per code (one small job)."""
+    require_empty(dictionary_violations(drugs), "the dictionary breaks a strict rule")
+
+
+def validate_catalogue(drugs: DataFrame, publications: DataFrame) -> None:
+    """Strict dictionary and title rules checked together in one small job."""
     require_empty(
-        per_code.where((F.col("n_names") > 1) | (F.col("n_invalid") > 0)),
-        "dictionary names must match ^[A-Z0-9-]+$ and each code must carry one name",
+        dictionary_violations(drugs).unionByName(title_violations(publications)),
+        "the input breaks a strict rule",
     )
 
 
 def validate_titles(publications: DataFrame) -> None:
     """Strict publication rule: no null title."""
-    require_empty(
-        publications.where(F.col("title").isNull()).select("kind", "line_no"),
-        "a publication title is null",
-    )
+    require_empty(title_violations(publications), "a publication title is null")

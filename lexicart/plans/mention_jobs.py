@@ -21,11 +21,7 @@ from lexicart.operators import graph as G
 from lexicart.operators.matching import mentions_term
 from lexicart.operators.mentions import mentions
 from lexicart.operators.network import bipartite_components, pagerank
-from lexicart.operators.validation import (
-    require_empty,
-    validate_dictionary,
-    validate_titles,
-)
+from lexicart.operators.validation import require_empty, validate_catalogue
 from lexicart.sources import graph_files
 from lexicart.sources.json_feed import parse_feed
 from lexicart.sources.tables import ARTICLE, TRIAL, Catalogue, load_catalogue, read_table
@@ -47,9 +43,8 @@ def strict_mentions(
     ``DataQualityError`` for an invalid dictionary, a null title, or a
     mentioned row whose date is unreadable.
     """
-    validate_dictionary(cat.drugs)
     pubs = cat.publications() if pubs is None else pubs
-    validate_titles(pubs)
+    validate_catalogue(cat.drugs, pubs)
     path = f"{folder}/mentions"
     mentions(cat.drugs, pubs, keep_date_text=True, extra=extra).write.parquet(path)
     saved = spark.read.parquet(path)
