@@ -33,6 +33,11 @@ from lexicart.plans.sales_jobs import (
 )
 
 
+def is_empty(df: DataFrame) -> bool:
+    """True when ``df`` has no row (reads at most one)."""
+    return df.limit(1).count() == 0
+
+
 def client_features(tx: DataFrame, dim: DataFrame) -> DataFrame:
     """Per client: revenue per main product type, other revenue, orders and lines."""
     lines = with_amount(typed(tx))
@@ -77,6 +82,9 @@ def client_segments(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
         F.log1p(F.col("n_orders")).alias("log_orders"),
     )
     inputs = [f"share_{c[4:]}" for c in share_cols] + ["log_revenue", "log_orders"]
+    out_cols = ["client_id", "segment", "n_orders", "revenue", *[f"share_{t.lower()}" for t in MAIN_TYPES]]
+    if is_empty(prepared):
+        return prepared.withColumn("segment", F.lit(None).cast("int")).select(*out_cols)
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=inputs, outputCol="raw"),
@@ -122,6 +130,8 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str, horizon_days: int
             LinearRegression(featuresCol="features", labelCol="ventes", regParam=0.1),
         ]
     )
+    if is_empty(history):
+        return future.select("day", F.lit(None).cast("double").alias("ventes_forecast"))
     model = pipeline.fit(features(history))
     predicted = model.transform(features(future))
     return predicted.select("day", F.col("prediction").alias("ventes_forecast"))
@@ -148,8 +158,12 @@ def product_type_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dim = products(spark, data_dir)
     labelled = dim.where(F.col("product_name").isNotNull() & F.col("product_type").isin(*MAIN_TYPES))
-    model = product_type_model(labelled.where(F.col("product_id") % 5 != 0))
+    training = labelled.where(F.col("product_id") % 5 != 0)
+    named = dim.where(F.col("product_name").isNotNull())
+    if is_empty(training):
+        return named.select("product_id", "product_name", F.lit(None).cast("string").alias("predicted_type"))
+    model = product_type_model(training)
     labels = model.stages[0].labelsArray[0]
-    scored = model.transform(dim.where(F.col("product_name").isNotNull()))
+    scored = model.transform(named)
     to_type = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels)
     return to_type.transform(scored).select("product_id", "product_name", "predicted_type")
