@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from lexicart.plans.sales_jobs import (
     MAIN_TYPES,
-    daily_totals,
     products,
     transactions,
     typed,
@@ -106,12 +105,21 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str, horizon_days: int
     """Forecast revenue for the ``horizon_days`` after the last sale day.
 
     A linear model on trend (days since 1970), weekday and month, fitted to
-    the daily history.  Future days are generated from the history's last
-    day with ``sequence``.
+    the daily history of lines dated no later than their arrival.  Future
+    days are generated from the history's last day with ``sequence``.
     """
-    days = daily_totals(transactions(spark, data_dir)).select(
-        "day", F.col("ventes").cast("double").alias("ventes")
+    # A sale cannot be loaded before it happened: lines dated after their
+    # arrival are typing errors and would move the forecast into their future.
+    lines = with_amount(typed(transactions(spark, data_dir))).where(
+        F.col("date").isNotNull()
+        & (F.unix_date("date").cast("bigint") * 86400 <= F.unix_seconds("ingested_at"))
     )
+    days = lines.groupBy(F.col("date").alias("day")).agg(F.sum("amount").cast("double").alias("ventes"))
+    return forecast_days(days, horizon_days)
+
+
+def forecast_days(days: DataFrame, horizon_days: int) -> DataFrame:
+    """(day, ventes_forecast) for the ``horizon_days`` after the last day of ``days`` (day, ventes)."""
     history = days.where(F.col("ventes").isNotNull())
     last = days.agg(F.max("day").alias("last"))
     future = last.select(
