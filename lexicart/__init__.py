@@ -10,8 +10,8 @@ Sub-packages:
 
 * ``sources``   -- table scans with declared schemas, CSV/JSON feeds, graph files
 * ``functions`` -- column expressions: case folding, tokens, dates, money
-* ``operators`` -- table operators: mention join, graph nesting, validation,
-  graph algorithms, duplicates, sketches
+* ``operators`` -- table operators: mention join, graph nesting and merging,
+  validation, size-checked broadcasts, PageRank and connected components
 * ``plans``     -- end-to-end jobs taking ``(spark, data_dir)``
 * ``streaming`` -- Structured Streaming versions of the mention and sales jobs
 """
