@@ -16,9 +16,15 @@ from pyspark.sql import functions as F
 # Publication date forms, in the order they are tried: an anchored shape
 # (day and month of one or two digits, a four-digit year other than 0000)
 # and the datetime pattern that reads it.
+# English month names, January first; matched in any letter case.
+MONTH_NAMES = (
+    "january", "february", "march", "april", "may", "june",
+    "july", "august", "september", "october", "november", "december",
+)
+
 DMY = r"^\d{1,2}/\d{1,2}/(?!0000)\d{4}$"                 # d/m/yyyy
 YMD = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}$"                 # yyyy-m-d
-DMONTHY = r"^\d{1,2} +[A-Za-z]+ +(?!0000)\d{4}$"          # d Month yyyy (English name)
+DMONTHY = rf"^\d{{1,2}} +(?i:{'|'.join(MONTH_NAMES)}) +(?!0000)\d{{4}}$"  # d Month yyyy
 PUBLICATION_FORMS = ("dmy", "ymd", "dmonthy")
 
 # Sales date text: M/d/yy, read as year 20yy.
@@ -29,8 +35,9 @@ def _read(text: Column, shape: str, pattern: str) -> Column:
     """``try_to_date`` on texts of the given shape only.
 
     The shape check keeps out what the datetime parser would over-accept
-    (signed or five-digit years, year 0000); ``try_to_date`` then checks the
-    calendar (31/02 is null) and reads month names in any case.
+    (signed or five-digit years, year 0000, abbreviated month names, which
+    also makes the result independent of the session's parser policy);
+    ``try_to_date`` then checks the calendar (31/02 is null).
     """
     return F.when(text.rlike(shape), F.try_to_date(text, pattern))
 
