@@ -174,3 +174,19 @@ def test_csv_catalogue_builds_the_graph(spark, tmp_path):
     assert [a["date"] for a in graph["X01"]["article_references"]] == ["2021-02-03", "2021-02-04"]
     assert [tuple(j) for j in graph["X01"]["journal_references"]] == [("2021-02-03", "Acta", 2), ("2021-02-04", "Acta", 1)]
     assert graph["007"]["article_references"][0]["article_name"] == "5-kx and zoramine"
+
+
+def test_dates_do_not_depend_on_the_parser_policy(spark):
+    texts = ["3 Jun 2020", "31/04/2020", "1/1/12022", "29 February 2021", "9 January 2021", "2/30/20"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    d, _ = publication_date_parts("t")
+    previous = spark.conf.get("spark.sql.legacy.timeParserPolicy")
+    results = {}
+    try:
+        for policy in ("CORRECTED", "EXCEPTION"):
+            spark.conf.set("spark.sql.legacy.timeParserPolicy", policy)
+            results[policy] = df.select(d.alias("d"), sale_date("t").alias("s")).collect()
+    finally:
+        spark.conf.set("spark.sql.legacy.timeParserPolicy", previous)
+    assert results["CORRECTED"] == results["EXCEPTION"]
+    assert [r["d"] for r in results["EXCEPTION"]] == [None, None, None, None, D(2021, 1, 9), None]
