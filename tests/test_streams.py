@@ -73,3 +73,18 @@ def test_graph_store_applies_each_batch_once(spark):
         )
 
     assert rows(store.current()) == rows(M.mention_graph(spark, folder))
+
+
+def test_continuous_trigger_start_and_stop(spark):
+    root = tempfile.mkdtemp(prefix="lexicart-stream-")
+    src, table = os.path.join(root, "src"), os.path.join(root, "table")
+    ts = datetime.datetime(2020, 1, 1)
+    append(spark, [("03/01/20", 1, 1, 1, D("4.00"), 1, ts)], schemas.SHOP_TRANSACTIONS, src)
+    query = sales_streams.start_daily_sales_stream(
+        spark, src, table, os.path.join(root, "ck"), trigger={"processingTime": "1 second"}
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [tuple(r) for r in sales_streams.daily_totals_of(spark, table).collect()] == [(datetime.date(2020, 3, 1), 4.0)]
