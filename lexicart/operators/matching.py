@@ -56,6 +56,7 @@ def find_mentions(
     term_col: str = "drug",
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    spread_texts: bool = True,
 ) -> DataFrame:
     """Rows of ``texts`` x ``terms`` where the term occurs in the text as a whole word.
 
@@ -63,6 +64,9 @@ def find_mentions(
     ``terms``.  Null texts and null terms match nothing.  The term side is
     broadcast when it is within ``broadcast_rows`` and ``broadcast_bytes``
     (checked in one small job that also counts terms without a word).
+    Texts arriving in fewer partitions than the cluster's parallelism are
+    spread first unless ``spread_texts`` is false (for callers that
+    partition the texts themselves).
     """
     text_cols = texts.columns
     term_cols = [c for c in terms.columns if c not in text_cols]
@@ -73,9 +77,8 @@ def find_mentions(
     small = fits_broadcast(size, broadcast_rows, broadcast_bytes)
     keyed_side = F.broadcast(keyed) if small else keyed
 
-    folded_texts = spread(texts.where(F.col(text_col).isNotNull())).withColumn(
-        _TEXT, T.fold_case(text_col)
-    )
+    present = texts.where(F.col(text_col).isNotNull())
+    folded_texts = (spread(present) if spread_texts else present).withColumn(_TEXT, T.fold_case(text_col))
     tokens = folded_texts.withColumn(_KEY, F.explode(T.word_tokens(F.col(_TEXT))))
     candidates = tokens.join(keyed_side, _KEY)
     verified = candidates.where(F.col(_SINGLE) | F.regexp_like(F.col(_TEXT), F.col(_PATTERN)))

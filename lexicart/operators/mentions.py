@@ -15,6 +15,7 @@ def mentions(
     *,
     keep_date_text: bool = False,
     extra: tuple[str, ...] = (),
+    spread_texts: bool = True,
 ) -> DataFrame:
     """Mentions of ``drugs`` in ``publications`` titles.
 
@@ -26,7 +27,9 @@ def mentions(
     pubs = publications.select(
         "kind", "line_no", "title", F.col("date").alias("date_text"), "journal", *extra
     )
-    found = find_mentions(pubs, drugs.select("atccode", "drug"), text_col="title", term_col="drug")
+    found = find_mentions(
+        pubs, drugs.select("atccode", "drug"), text_col="title", term_col="drug", spread_texts=spread_texts
+    )
     cols = [
         "atccode",
         "drug",

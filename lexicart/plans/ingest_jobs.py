@@ -47,7 +47,7 @@ def repartition_input(spark: SparkSession, data_dir: str, partitions: int = 8) -
     """
     cat = load_catalogue(spark, data_dir)
     pubs = cat.publications().repartition(partitions, "kind", "line_no")
-    return mentions(cat.drugs, pubs)
+    return mentions(cat.drugs, pubs, spread_texts=False)
 
 
 def articles_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
