@@ -151,9 +151,9 @@ def product_type_model(labelled: DataFrame):
         stages=[
             StringIndexer(inputCol="product_type", outputCol="label"),
             RegexTokenizer(inputCol="product_name", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-            HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
+            HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 14),
             IDF(inputCol="tf", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
         ]
     ).fit(labelled)
 
