@@ -14,22 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicart import session
-
-
-class _Tables:
-    """Numbered Parquet tables of one iterative run."""
-
-    def __init__(self, spark: SparkSession, job: str) -> None:
-        self.spark = spark
-        self.folder = session.run_folder(spark, job)
-        self.n = 0
-
-    def save(self, df: DataFrame) -> DataFrame:
-        self.n += 1
-        path = f"{self.folder}/t{self.n:05d}"
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+from lexicart.session import RunTables
 
 
 def pagerank(
@@ -58,7 +43,7 @@ def pagerank(
     change is compared with ``tol``.  Score tables of at most
     ``broadcast_nodes`` rows are broadcast into the join.
     """
-    tables = _Tables(spark, "pagerank")
+    tables = RunTables(spark, "pagerank")
     e = edges.select("src", "dst", F.col("w").cast("double").alias("w"))
     e = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))
     e = tables.save(e.groupBy("src", "dst").agg(F.sum("w").alias("w")))
@@ -112,32 +97,69 @@ def pagerank(
     return current
 
 
+def _closest(edges: DataFrame, seed: int) -> DataFrame:
+    """(node, rep): each node's end of a two-step walk to the neighbour first in a random order.
+
+    Random orders make the number of nodes left after contracting shrink by
+    a constant factor per round, also on long chains.
+    """
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    rank = F.struct(F.xxhash64("b", F.lit(seed)).alias("h"), F.col("b"))
+    own = F.struct(F.xxhash64("a", F.lit(seed)).alias("h"), F.col("a").alias("b"))
+    return both.groupBy("a").agg(F.min(rank).alias("m")).select(
+        F.col("a").alias("node"), F.least(F.col("m"), own)["b"].alias("rep")
+    )
+
+
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of an undirected edge table (a, b).
+
+    The component is its smallest node.  Each round merges every node into a
+    neighbour and keeps only the edges between merged nodes, so the rounds
+    grow with the logarithm of the node count, not with the diameter.
+    """
+    tables = RunTables(spark, "components")
+    left = edges.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL")
+    everyone = left.select(F.col("a").alias("node")).union(left.select("b")).distinct()
+    left = current = tables.save(left.where("a <> b").distinct())
+    maps: list[DataFrame] = []
+    while not current.isEmpty():
+        step = tables.save(_closest(current, len(maps)))
+        jump = step.select(F.col("node").alias("rep"), F.col("rep").alias("next"))
+        step = tables.save(step.join(jump, "rep").select("node", F.col("next").alias("rep")))
+        maps.append(step)
+        for side in ("a", "b"):
+            other = "b" if side == "a" else "a"
+            current = current.join(step.withColumnRenamed("node", side), side).select(F.col("rep").alias(side), other)
+        current = tables.save(
+            current.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        )
+    if not maps:
+        return everyone.select("node", F.col("node").alias("component"))
+    groups = maps.pop()
+    while maps:
+        later = groups.select(F.col("node").alias("rep"), F.col("rep").alias("last"))
+        groups = maps.pop().join(later, "rep", "left").select("node", F.coalesce("last", "rep").alias("rep"))
+    groups = tables.save(groups)
+    smallest = groups.groupBy("rep").agg(F.min("node").alias("component"))
+    named = groups.join(smallest, "rep").select("node", "component")
+    lone = everyone.join(named, "node", "left_anti").select("node", F.col("node").alias("component"))
+    return tables.save(named.unionByName(lone))
+
+
 def bipartite_components(
     spark: SparkSession, pairs: DataFrame, *, left: str, right: str, left_type: str = "drug", right_type: str = "journal"
 ) -> DataFrame:
-    """Connected components of a bipartite graph given as (left, right) pairs.
+    """Connected components of a bipartite graph given as (left, right) text pairs.
 
     Output: node_type, node, component, where component is the smallest
-    left node of the component.  Labels spread by alternating min-label
-    steps (left -> right -> left) until no left label changes.
+    left node of the component.
     """
-    tables = _Tables(spark, "components")
-    edges = tables.save(pairs.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct())
-    labels = tables.save(edges.select("l").distinct().withColumn("lab", F.col("l")))
-    while True:
-        right_labels = edges.join(labels, "l").groupBy("r").agg(F.min("lab").alias("lab"))
-        new = tables.save(edges.join(right_labels, "r").groupBy("l").agg(F.min("lab").alias("lab")))
-        changed = (
-            new.join(labels.withColumnRenamed("lab", "old"), "l").where(F.col("lab") < F.col("old")).limit(1).count()
-        )
-        labels = new
-        if changed == 0:
-            break
-    right_labels = edges.join(labels, "l").groupBy("r").agg(F.min("lab").alias("lab"))
-    return labels.select(
-        F.lit(left_type).alias("node_type"), F.col("l").alias("node"), F.col("lab").alias("component")
-    ).unionByName(
-        right_labels.select(
-            F.lit(right_type).alias("node_type"), F.col("r").alias("node"), F.col("lab").alias("component")
-        )
+    edges = pairs.select(F.concat(F.lit("l"), left).alias("a"), F.concat(F.lit("r"), right).alias("b"))
+    side, name = F.substring("node", 1, 1), F.expr("substring(node, 2)")
+    # 'l' sorts before 'r', so a component's smallest node is its smallest left node.
+    return connected_components(spark, edges).select(
+        F.when(side == "l", left_type).otherwise(right_type).alias("node_type"),
+        name.alias("node"),
+        F.expr("substring(component, 2)").alias("component"),
     )

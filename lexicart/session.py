@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,3 +37,22 @@ def run_folder(spark: SparkSession, job: str) -> str:
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/lexicart/{job}/{uuid.uuid4().hex}"
 
+
+
+class RunTables:
+    """Parquet tables of one run, under a fresh folder of the shared checkpoint root.
+
+    Saving and rereading a table cuts its lineage, so a lost executor never
+    recomputes earlier steps, and gives the optimizer its true size.
+    """
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        self.spark = spark
+        self.folder = run_folder(spark, job)
+        self.n = 0
+
+    def save(self, df: DataFrame) -> DataFrame:
+        self.n += 1
+        path = f"{self.folder}/t{self.n:05d}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
