@@ -1,57 +1,123 @@
-"""Groups of like items from candidate buckets, without comparing all pairs of a bucket.
+"""Groups of like items from candidate buckets, without emitting all pairs of a bucket.
 
 Every member of a bucket is first compared with one hub, the member that
 meets most others over all buckets.  That joins a large family of copies
 with as many comparisons as it has members.  What stays outside a bucket's
-main group is then compared with every member of another group, so any two
-items that share a bucket end up in one group exactly when a chain of
-confirmed links joins them.
+main group is then compared with every member of another group, in blocks
+of bounded size, so any two items that share a bucket end up in one group
+exactly when a chain of confirmed links joins them.
+
+Items carry a short ``profile`` of bytes.  ``near`` compares profiles and
+may only reject pairs that cannot be alike; the pairs that pass are
+confirmed on the items themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicart.operators.network import connected_components
 from lexicart.session import RunTables
 
+BLOCK_ITEMS = 4096
+
+
+def _bytes(column: pa.Array) -> np.ndarray:
+    """A column of equally long binary values as a matrix of bytes."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+
 
-def _ordered(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """One table per run of equal ``keys`` in sorted batches."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        columns = np.stack([batch.column(k).to_numpy(zero_copy_only=False) for k in keys])
+        cuts = [0, *(np.flatnonzero((columns[:, 1:] != columns[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
+        for i, j in zip(cuts[:-1], cuts[1:]):
+            own = tuple(columns[:, i].tolist())
+            if held and own != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(i, j - i))
+            last = own
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def linked_groups(
-    spark: SparkSession, buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame], tables: RunTables
+    spark: SparkSession,
+    buckets: DataFrame,
+    near: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    confirm: Callable[[DataFrame], DataFrame],
+    tables: RunTables,
 ) -> tuple[DataFrame, DataFrame]:
-    """((node, component), links (a, b)) from ``buckets`` (key, node).
+    """((node, component), links (a, b)) from ``buckets`` (key, node, profile).
 
-    ``confirm`` takes candidate pairs (a, b) and returns those that are
-    alike.  Nodes without a link are in neither result.
+    ``key`` is a long and ``node`` binary.  ``near`` takes two matrices of
+    profile bytes, row against row.  ``confirm`` takes candidate pairs
+    (a, b) and returns those that are alike.  Nodes without a link are in
+    neither result.
     """
+    pair = "x binary, y binary"
+
+    def with_hub(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                passed = near(_bytes(batch.column("profile")), _bytes(batch.column("hub_profile")))
+                yield batch.select(["x", "y"]).filter(pa.array(passed))
+
+    def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in _runs(batches, ["key", "bx", "by"]):
+            ask = run.filter(run.column("asks")).combine_chunks()
+            met = run.filter(pa.compute.invert(run.column("asks"))).combine_chunks()
+            if not (ask.num_rows and met.num_rows):
+                continue
+            theirs, group, node = _bytes(met.column("profile")), met.column("grp").to_pylist(), met.column("node").to_pylist()
+            mine = _bytes(ask.column("profile"))
+            x, y = [], []
+            for i, (own, own_group) in enumerate(zip(ask.column("node").to_pylist(), ask.column("grp").to_pylist())):
+                for j in np.flatnonzero(near(mine[i : i + 1], theirs)).tolist():
+                    if group[j] != own_group:
+                        x.append(own)
+                        y.append(node[j])
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()), pa.array(y, pa.binary())], ["x", "y"])
+
+    def ordered(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
     crowded = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     rows = tables.save(buckets.join(crowded, "key"))
     meets = rows.groupBy("node").agg(F.sum("n").alias("meets"))
-    hubs = rows.join(meets, "node").groupBy("key").agg(F.max(F.struct("meets", "node"))["node"].alias("hub"))
-    star = rows.join(hubs, "key").where("node <> hub").select(F.col("node").alias("x"), F.col("hub").alias("y"))
-    star = tables.save(_ordered(star))
+    hubs = rows.join(meets, "node").groupBy("key").agg(F.max(F.struct("meets", "node", "profile")).alias("hub"))
+    star = rows.join(hubs, "key").select(
+        F.col("node").alias("x"), "profile", F.col("hub.node").alias("y"), F.col("hub.profile").alias("hub_profile")
+    )
+    star = tables.save(ordered(star.where("x <> y").mapInArrow(with_hub, pair)))
     links = tables.save(confirm(star))
     groups = connected_components(spark, links)
 
-    named = rows.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("grp"))
-    named = tables.save(named)
+    named = tables.save(rows.join(groups, "node", "left").withColumn("grp", F.coalesce("component", "node")))
     counts = named.groupBy("key", "grp").agg(F.count(F.lit(1)).alias("n"))
     split = counts.groupBy("key").agg(
         F.max(F.struct("n", "grp"))["grp"].alias("main"), F.count(F.lit(1)).alias("groups")
     ).where("groups > 1")
-    mixed = named.join(split, "key")
-    outside = mixed.where("grp <> main").select("key", F.col("node").alias("x"), F.col("grp").alias("gx"))
-    inside = mixed.select("key", F.col("node").alias("y"), F.col("grp").alias("gy"), "main")
-    # Two outsiders meet once; an outsider meets every member of the main group.
-    across = outside.join(inside, "key").where("gx <> gy AND (gy = main OR x < y)")
-    rest = _ordered(across).join(star, ["a", "b"], "left_anti")
+    blocks = F.ceil(F.col("n") / BLOCK_ITEMS).cast("int")
+    mixed = named.join(split, "key").withColumn("blocks", blocks).withColumn("own", F.expr("pmod(hash(node), blocks)"))
+    every = F.explode(F.expr("sequence(0, blocks - 1)"))
+    columns = ["key", "bx", "by", "asks", "node", "grp", "profile"]
+    asking = mixed.where("grp <> main").withColumn("by", every).withColumn("bx", F.col("own")).withColumn("asks", F.lit(True))
+    asked = mixed.withColumn("bx", every).withColumn("by", F.col("own")).withColumn("asks", F.lit(False))
+    meeting = asking.select(columns).unionByName(asked.select(columns))
+    meeting = meeting.repartition("key", "bx", "by").sortWithinPartitions("key", "bx", "by")
+    rest = ordered(meeting.mapInArrow(across, pair)).join(star, ["a", "b"], "left_anti")
     more = tables.save(confirm(rest))
     if more.isEmpty():
         return groups, links

@@ -74,6 +74,20 @@ def order_minhash(words: np.ndarray) -> list[int]:
     return np.concatenate(keys).view(np.int64).tolist()
 
 
+def shingle_profile(items: np.ndarray) -> bytes:
+    """The number of shingles, then how many fall into each of 128 bins (255 at most)."""
+    bins = np.bincount((items >> np.uint64(57)).astype(np.int64), minlength=128)
+    return np.uint32(len(items)).tobytes() + np.minimum(bins, 255).astype(np.uint8).tobytes()
+
+
+def profiles_near(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """False where the bins already differ by more shingles than an accepted alignment leaves unmatched."""
+    total = np.ascontiguousarray(x[:, :4]).view(np.uint32)[:, 0].astype(float) + np.ascontiguousarray(y[:, :4]).view(np.uint32)[:, 0]
+    x, y = x[:, 4:], y[:, 4:]
+    unmatched = (np.maximum(x, y) - np.minimum(x, y)).sum(axis=1, dtype=np.uint32)
+    return unmatched <= total * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Matched shingles over all shingles of the best banded alignment; 0 if surely below ``least``."""
     total = len(a) + len(b)
@@ -111,21 +125,22 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words, at = hash_words(batch.column("text"))
         keys = [order_minhash(words[i:j]) for i, j in zip(at[:-1], at[1:])]
+        profiles = [shingle_profile(shingles(words[i:j], SHINGLE_WORDS)) for i, j in zip(at[:-1], at[1:])]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("node"), pa.array(keys, pa.list_(pa.int64()))],
-            ["doc_id", "node", "keys"],
+            [batch.column("doc_id"), batch.column("node"), pa.array(keys, pa.list_(pa.int64())), pa.array(profiles, pa.binary())],
+            ["doc_id", "node", "keys", "profile"],
         )
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        (left, i), (right, j) = hash_words(batch.column("ta")), hash_words(batch.column("tb"))
-        alike = [
-            aligned_similarity(
-                shingles(left[i[n] : i[n + 1]], SHINGLE_WORDS), shingles(right[j[n] : j[n + 1]], SHINGLE_WORDS)
-            ) >= SIMILARITY
-            for n in range(batch.num_rows)
-        ]
+        left, right = batch.column("ta").dictionary_encode(), batch.column("tb").dictionary_encode()
+        texts = []
+        for side in (left, right):
+            words, at = hash_words(side.dictionary)
+            texts.append([shingles(words[i:j], SHINGLE_WORDS) for i, j in zip(at[:-1], at[1:])])
+        pairs = zip(left.indices.to_pylist(), right.indices.to_pylist())
+        alike = [aligned_similarity(texts[0][i], texts[1][j]) >= SIMILARITY for i, j in pairs]
         yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
 
@@ -137,14 +152,16 @@ def _classed_texts(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, Dat
     """(documents: doc_id, node), (texts: node, doc_id, copies, links, class_id, first)."""
     tables = RunTables(spark, "near-duplicates")
     own = _with_node(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("_node").alias("node"))
-    sketched = tables.save(own.mapInArrow(_sketch, "doc_id long, node binary, keys array<long>"))
+    sketched = tables.save(own.mapInArrow(_sketch, "doc_id long, node binary, keys array<long>, profile binary"))
     # Copies collapse in two steps: repeated rows first, then all rows of a text.
-    rows = sketched.groupBy("node", "doc_id").agg(F.count(F.lit(1)).alias("rows"), F.first("keys").alias("keys"))
+    rows = sketched.groupBy("node", "doc_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.first("keys").alias("keys"), F.first("profile").alias("profile")
+    )
+    first = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "rows", "keys", "profile")
     texts = tables.save(
-        rows.groupBy("node").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "rows", "keys")).alias("m"))
-        .select("node", "m.doc_id", "m.rows", "m.keys")
+        rows.groupBy("node").agg(F.min(first).alias("m")).select("node", "m.doc_id", "m.rows", "m.keys", "m.profile")
     )
-    buckets = texts.select(F.explode("keys").alias("key"), "node")
+    buckets = texts.select(F.explode("keys").alias("key"), "node", "profile")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         pairs = tables.save(pairs)
@@ -156,10 +173,10 @@ def _classed_texts(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, Dat
         b = known.select(F.col("node").alias("b"), F.col("text").alias("tb"))
         return pairs.join(a, "a").join(b, "b").select("a", "b", "ta", "tb").mapInArrow(_confirm, "a binary, b binary")
 
-    groups, links = linked_groups(spark, buckets, confirm, tables)
+    groups, links = linked_groups(spark, buckets, profiles_near, confirm, tables)
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
     named = (
-        texts.drop("keys").join(groups, "node", "left").join(degree, "node", "left")
+        texts.drop("keys", "profile").join(groups, "node", "left").join(degree, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
     named = tables.save(named)
