@@ -73,7 +73,7 @@ def find_mentions(
     prepared = prepare_terms(terms, term_col)
     keyed = prepared.where(F.col(_KEY) != "")
     keyless = prepared.where(F.col(_KEY) == "")
-    size = side_size(prepared, broadcast_rows, {"keyless": F.count(F.when(F.col(_KEY) == "", 1))})
+    size = side_size(prepared, {"keyless": F.count(F.when(F.col(_KEY) == "", 1))})
     small = fits_broadcast(size, broadcast_rows, broadcast_bytes)
     keyed_side = F.broadcast(keyed) if small else keyed
 

@@ -14,7 +14,7 @@ DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 def _row_bytes(df: DataFrame) -> Column:
     """Approximate in-memory bytes of a row: string lengths plus 8 per other field."""
     parts = [
-        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if isinstance(f.dataType, T.StringType) else F.lit(8)
+        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if isinstance(f.dataType, T.StringType | T.BinaryType) else F.lit(8)
         for f in df.schema.fields
     ]
     total = F.lit(0)
@@ -23,12 +23,11 @@ def _row_bytes(df: DataFrame) -> Column:
     return total
 
 
-def side_size(df: DataFrame, max_rows: int, extra: dict[str, Column] | None = None):
-    """One small job: (rows, bytes, extras) of at most ``max_rows + 1`` rows of ``df``."""
-    capped = df.limit(max_rows + 1)
+def side_size(df: DataFrame, extra: dict[str, Column] | None = None):
+    """(rows, bytes, extras) of the whole of ``df``, in one aggregate combined on the map side."""
     aggs = [F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(_row_bytes(df)), F.lit(0)).alias("bytes")]
     aggs += [c.alias(k) for k, c in (extra or {}).items()]
-    return capped.agg(*aggs).first()
+    return df.agg(*aggs).first()
 
 
 def fits_broadcast(size, max_rows: int, max_bytes: int) -> bool:
@@ -41,11 +40,10 @@ def broadcast_if_small(
 ) -> DataFrame:
     """Hint a broadcast when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    The check reads at most ``max_rows + 1`` rows in one small job; above
-    either bound the frame is returned unchanged and Spark picks a shuffled
-    join (with adaptive execution splitting skewed partitions).
+    Above either bound the frame is returned unchanged and Spark picks a
+    shuffled join (with adaptive execution splitting skewed partitions).
     """
-    return F.broadcast(df) if fits_broadcast(side_size(df, max_rows), max_rows, max_bytes) else df
+    return F.broadcast(df) if fits_broadcast(side_size(df), max_rows, max_bytes) else df
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
