@@ -124,6 +124,25 @@ class BitCounts:
             high >>= np.uint64(lane - 1)
             gather = sum(1 << ((lane - 1) * j) for j in range(per))
             # Multiplying moves the lowest bit of every lane next to each other at the top.
-            high = (high * np.uint64(gather)) >> np.uint64((lane - 1) * (per - 1))
+            high = (high * np.array(gather, np.uint64)) >> np.uint64((lane - 1) * (per - 1))
             out = out | ((high & np.uint64((1 << per) - 1)) << np.uint64(per * i))
         return out
+
+
+def simhash_runs(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """SimHash of every run hashes[start[i]:end[i]]; runs are in order and do not overlap."""
+    out = np.zeros(len(start), np.uint64)
+    at = 0
+    while at < len(start):
+        base = start[at]
+        upto = max(at + 1, int(np.searchsorted(end, base + 16384, "right")))
+        if end[upto - 1] - base < 1 << 16:
+            counts = BitCounts(hashes[base : end[upto - 1]], lane=16)
+            out[at:upto] = counts.majority(start[at:upto] - base, end[at:upto] - base, end[at:upto] - start[at:upto])
+        else:
+            size = int(end[at] - base)
+            for bit in range(64):
+                ones = int(((hashes[base : end[at]] >> np.uint64(bit)) & np.uint64(1)).sum())
+                out[at] |= np.uint64((ones > size // 2) << bit)
+        at = upto
+    return out
