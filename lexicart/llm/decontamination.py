@@ -1,11 +1,12 @@
 """Documents that contain benchmark items, found by SimHash over item-sized windows.
 
-Every window of a document as long as an item (lengths are rounded down in
-steps of a quarter) gets a 64-bit SimHash over its words.  The fingerprints
+Every window of a document as long as an item (lengths are rounded down to
+1, 2, 3, 4, 6, 9, ... words, each half as long again) gets a 64-bit SimHash over its words.  The fingerprints
 of the items are indexed by four blocks of 16 bits: a window within the
 radius of an item differs from it by at most radius / 4 bits in some block,
 so looking up each block among all values that near an item's block misses
-none.  Windows within the radius are verified: the weighted Jaccard
+none.  Windows within the radius are verified, unless they hold too few
+shingles of any item: the weighted Jaccard
 similarity between the five-word shingles of item and passage must reach
 the threshold.  A shingle weighs one over the number of items that have it.
 
@@ -40,11 +41,19 @@ _MATCH = "item_id long, similarity double, first_word long, n_words long"
 
 def _window(words: int) -> int:
     size = 1
-    while max(size + 1, size * 5 // 4) <= words:
-        size = max(size + 1, size * 5 // 4)
+    while max(size + 1, size * 3 // 2) <= words:
+        size = max(size + 1, size * 3 // 2)
     return size
 
 
+def _slots(words: np.ndarray) -> np.ndarray:
+    """A table slot for every shingle of full length, from a quick linear hash."""
+    out = np.zeros(max(0, len(words) - SHINGLE_WORDS + 1), np.uint64)
+    for i in range(SHINGLE_WORDS):
+        out += words[i : i + len(out)] * np.uint64(2 * i + 3)
+    return (out >> np.uint64(44)).astype(np.int64)
+
+
 class BenchmarkIndex:
     """Items by window length, with the block values that lie near each item's fingerprint."""
 
@@ -55,11 +64,17 @@ class BenchmarkIndex:
         self.shingles = [Counter(shingles(w, SHINGLE_WORDS).tolist()) for w in self.words]
         holders = Counter(s for counts in self.shingles for s in counts)
         self.weight = {s: 1 / n for s, n in holders.items()}
+        self.total = np.array([sum(n * self.weight[s] for s, n in c.items()) for c in self.shingles])
+        # The most a shingle of each slot can add to what a passage shares with an item.
+        self.held = np.zeros(1 << 20)
+        for w in self.words:
+            if len(w) >= SHINGLE_WORDS:
+                np.maximum.at(self.held, _slots(w), [self.weight[s] for s in shingles(w, SHINGLE_WORDS).tolist()])
+        self.lengths = np.array([len(w) for w in self.words], np.int64)
         by_size = defaultdict(list)
         for n, w in enumerate(self.words):
             if len(w):
                 by_size[_window(len(w))].append(n)
-        self.longest = max((len(w) for w in self.words), default=0)
         self.lane = 8 if max(by_size, default=0) <= 255 else 16
         flips = [sum(1 << b for b in bits) for n in range(RADIUS // 4 + 1) for bits in combinations(range(16), n)]
         self.sizes = []
@@ -82,24 +97,28 @@ class BenchmarkIndex:
     def matches(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[float, int, int]]:
         """{(document, item): (similarity, -first word, words)} for the documents words[bounds[i]:bounds[i + 1]]."""
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
-        longest = max((size for size, *_ in self.sizes), default=0)
+        longest = max(map(len, self.words), default=0)
         for base in range(0, len(words) if self.sizes else 0, _WORK_WORDS):
-            part = words[base : base + _WORK_WORDS + longest - 1]
+            part = words[base : base + _WORK_WORDS + longest]
             counts = BitCounts(part, self.lane)
+            held = np.concatenate([[0], np.cumsum(self.held[_slots(part)])])
             for size, members, prints, near in self.sizes:
                 starts = min(_WORK_WORDS, len(part) - size + 1)
                 if starts <= 0:
                     continue
                 found = counts.majority(slice(0, starts), slice(size, size + starts), size)
-                blocks = found.view(np.uint16).reshape(-1, 4)
-                some = np.flatnonzero(
-                    near[0][blocks[:, 0]] | near[1][blocks[:, 1]] | near[2][blocks[:, 2]] | near[3][blocks[:, 3]]
-                )
-                if len(some) == 0:
-                    continue
-                for own, item in zip(prints, members):
-                    for at in some[np.bitwise_count(found[some] ^ own) <= RADIUS].tolist():
-                        self._verify(words, bounds, base + at, int(item), best)
+                hit = near[0][found & np.uint64(0xFFFF)]
+                for block in range(1, 4):
+                    hit |= near[block][(found >> np.uint64(16 * block)) & np.uint64(0xFFFF)]
+                some = np.flatnonzero(hit)
+                close = np.bitwise_count(found[some][:, None] ^ prints[None, :]) <= RADIUS
+                at, own = np.divmod(np.flatnonzero(close), len(prints))
+                at, item = some[at], members[own]
+                length = self.lengths[item]
+                last = np.minimum(at + np.maximum(length - SHINGLE_WORDS + 1, 0), len(held) - 1)
+                shares = held[last] - held[np.minimum(at, len(held) - 1)] >= SIMILARITY * self.total[item] - 1e-6
+                for i in np.flatnonzero(shares | (length < SHINGLE_WORDS)).tolist():
+                    self._verify(words, bounds, base + int(at[i]), int(item[i]), best)
         return best
 
     def _verify(self, words: np.ndarray, bounds: np.ndarray, at: int, item: int, best: dict) -> None:

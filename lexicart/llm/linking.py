@@ -104,7 +104,8 @@ def linked_groups(
     links = tables.save(confirm(star))
     groups = connected_components(spark, links)
 
-    named = tables.save(rows.join(groups, "node", "left").withColumn("grp", F.coalesce("component", "node")))
+    # The only pair of a bucket of two has been compared.
+    named = tables.save(rows.where("n > 2").join(groups, "node", "left").withColumn("grp", F.coalesce("component", "node")))
     counts = named.groupBy("key", "grp").agg(F.count(F.lit(1)).alias("n"))
     split = counts.groupBy("key").agg(
         F.max(F.struct("n", "grp"))["grp"].alias("main"), F.count(F.lit(1)).alias("groups")
