@@ -24,7 +24,7 @@ NON_WORD_RUN = r"[^\p{L}\p{N}_]+"
 WORD_RUN = r"[\p{L}\p{N}_]+"
 
 # A valid dictionary term: upper-case ASCII letters, digits and hyphens only.
-VALID_TERM = r"^[A-Z0-9-]+$"
+VALID_TERM = r"^[A-Z0-9-]+\z"
 
 # Characters whose Java lower case disagrees with simple case folding, and
 # what simple case folding makes of them (dotless i keeps U+0130 a letter that

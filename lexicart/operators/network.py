@@ -92,9 +92,8 @@ def pagerank(
                 F.max(F.abs(F.col("score") - F.col("prev")) / F.col("prev")).alias("d")
             ).first()["d"]
             if change is None or change < tol:
-                break
-    current = current.select("node", "score")
-    return current
+                return current.select("node", "score")
+    raise RuntimeError(f"scores still change by more than {tol} after {max_iter} steps")
 
 
 def _closest(edges: DataFrame, seed: int) -> DataFrame:

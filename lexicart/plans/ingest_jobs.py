@@ -40,13 +40,16 @@ def parquet_publications_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_catalogue(spark, data_dir).publications()
 
 
-def repartition_input(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
+def repartition_input(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Flat mentions computed after hash-partitioning publications into ``partitions``.
 
-    The partition count spreads the matching work; it never changes the result.
+    The partition count (default: the session's shuffle partitions) spreads
+    the matching work; it never changes the result.
     """
     cat = load_catalogue(spark, data_dir)
-    pubs = cat.publications().repartition(partitions, "kind", "line_no")
+    keys = ("kind", "line_no")
+    pubs = cat.publications()
+    pubs = pubs.repartition(partitions, *keys) if partitions else pubs.repartition(*keys)
     return mentions(cat.drugs, pubs, spread_texts=False)
 
 
@@ -58,9 +61,12 @@ def articles_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publications_from_csv(spark: SparkSession, articles_path: str, trials_path: str) -> DataFrame:
-    """Publication rows from CSV exports of articles and trials (declared schemas)."""
-    arts = csv_files.read_publication_csv(spark, articles_path, csv_files.ARTICLE_CSV)
-    trials = csv_files.read_publication_csv(spark, trials_path, csv_files.TRIAL_CSV)
+    """Publication rows from CSV exports of articles and trials (declared schemas).
+
+    Quoted fields may hold line breaks, so each file is read by one task.
+    """
+    arts = csv_files.read_publication_csv(spark, articles_path, csv_files.ARTICLE_CSV, multiline=True)
+    trials = csv_files.read_publication_csv(spark, trials_path, csv_files.TRIAL_CSV, multiline=True)
     return articles_as_publications(arts).unionByName(trials_as_publications(trials))
 
 

@@ -23,6 +23,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexicart.operators.sizing import broadcast_if_small
 from lexicart.plans.sales_jobs import (
     MAIN_TYPES,
     products,
@@ -41,7 +42,7 @@ def client_features(tx: DataFrame, dim: DataFrame) -> DataFrame:
     """Per client: revenue per main product type, other revenue, orders and lines."""
     lines = with_amount(typed(tx))
     joined = lines.join(
-        dim.select("product_id", "product_type").hint("broadcast"),
+        broadcast_if_small(dim.select("product_id", "product_type")),
         lines["prod_id"] == F.col("product_id"),
         "left",
     )

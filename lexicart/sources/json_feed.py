@@ -25,6 +25,11 @@ ARTICLE_OBJECT = T.StructType([
     T.StructField("journal", T.StringType()),
 ])
 FEED = T.ArrayType(ARTICLE_OBJECT)
+WRAPPED = T.StructType([
+    T.StructField("items", FEED),
+    T.StructField("end", T.IntegerType()),
+    T.StructField("corrupt", T.StringType()),
+])
 
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
@@ -37,9 +42,13 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
 def _parsed(files: DataFrame) -> DataFrame:
     cleaned = F.regexp_replace("body", TRAILING_COMMA, "$1")
     is_array = F.coalesce(F.col("body").rlike(r"^\s*\["), F.lit(False))
-    return files.select(
-        "path", F.when(is_array, F.from_json(cleaned, FEED, {"mode": "PERMISSIVE"})).alias("items")
-    )
+    # The parser stops after the first value, so the body is wrapped in an object
+    # whose last field is only reached when the body is one array and nothing else.
+    wrapped = F.concat(F.lit('{"items":'), cleaned, F.lit(',"end":1}'))
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
+    read = F.from_json(wrapped, WRAPPED, options)
+    whole = F.coalesce(is_array & (read["end"] == 1) & read["corrupt"].isNull(), F.lit(False))
+    return files.select("path", F.when(whole, read["items"]).alias("items"))
 
 
 def parse_feed(files: DataFrame) -> tuple[DataFrame, DataFrame]:

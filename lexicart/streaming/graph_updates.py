@@ -13,6 +13,8 @@ publication (line number) order for the lists to stay in that order.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -31,7 +33,9 @@ class GraphStore:
     def _commits(self) -> list[tuple[int, str]]:
         try:
             rows = self.spark.read.schema("version int, batch string").json(f"{self.root}/commits").collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted((r["version"], r["batch"]) for r in rows)
 
@@ -53,7 +57,8 @@ class GraphStore:
         if batch in {b for _, b in commits}:
             return self.current()
         version = (commits[-1][0] + 1) if commits else 1
-        work = f"{self.root}/work/{batch}/v={version:06d}"
+        # A folder of its own for every attempt, so a stopped batch can be applied again.
+        work = f"{self.root}/work/{batch}/v={version:06d}-{uuid.uuid4().hex}"
         batch_graph = mention_graph_from(self.spark, Catalogue(drugs, articles, trials), work)
         previous = self.current()
         merged = batch_graph if previous is None else G.merge(previous, batch_graph)
