@@ -122,5 +122,12 @@ def linked_groups(
     more = tables.save(confirm(rest))
     if more.isEmpty():
         return groups, links
-    links = links.unionByName(more)
-    return connected_components(spark, links), links
+    # The new links join whole groups, so only groups take part in the second search.
+    of_a = groups.select(F.col("node").alias("a"), F.col("component").alias("ga"))
+    of_b = groups.select(F.col("node").alias("b"), F.col("component").alias("gb"))
+    between = more.join(of_a, "a", "left").join(of_b, "b", "left")
+    between = between.select(F.coalesce("ga", "a").alias("a"), F.coalesce("gb", "b").alias("b"))
+    joined = connected_components(spark, between).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    fresh = more.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(groups, "node", "left_anti")
+    everyone = groups.unionByName(fresh.withColumn("component", F.col("node"))).join(joined, "component", "left")
+    return tables.save(everyone.select("node", F.coalesce("whole", "component").alias("component"))), links.unionByName(more)
