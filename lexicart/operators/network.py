@@ -11,11 +11,19 @@ join).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicart.session import RunTables
 
+# Edges that one task can link by itself, a few hundred bytes each.
+TASK_EDGES = 500_000
+
 
 def pagerank(
     spark: SparkSession,
@@ -110,19 +118,48 @@ def _closest(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
+def _components_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(node, component) of the edges (a, b) that one task holds."""
+    held = [batch for batch in batches if batch.num_rows]
+    if not held:
+        return
+    edges = pa.Table.from_batches(held)
+    ends = pa.chunked_array(edges.column("a").chunks + edges.column("b").chunks).combine_chunks()
+    nodes = pc.unique(ends)
+    nodes = nodes.take(pc.sort_indices(nodes))
+    at = pc.index_in(ends, nodes).to_numpy()
+    a, b = at[: len(edges)], at[len(edges) :]
+    # Nodes are numbered in order, so the least number of a component is its smallest node.
+    root = np.arange(len(nodes))
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+        a, b = root[a], root[b]
+        a, b = a[a != b], b[a != b]
+    yield pa.RecordBatch.from_arrays([nodes, nodes.take(pa.array(root))], ["node", "component"])
+
+
+def connected_components(spark: SparkSession, edges: DataFrame, *, task_edges: int = TASK_EDGES) -> DataFrame:
     """(node, component) for every node of an undirected edge table (a, b).
 
     The component is its smallest node.  Each round merges every node into a
     neighbour and keeps only the edges between merged nodes, so the rounds
-    grow with the logarithm of the node count, not with the diameter.
+    grow with the logarithm of the node count, not with the diameter.  Once
+    at most ``task_edges`` edges are left, one task links them.
     """
     tables = RunTables(spark, "components")
-    left = edges.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL")
-    everyone = left.select(F.col("a").alias("node")).union(left.select("b")).distinct()
-    left = current = tables.save(left.where("a <> b").distinct())
+    given = tables.save(edges.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL"))
+    kind = given.schema["a"].dataType.simpleString()
+
+    def in_one_task(few: DataFrame) -> DataFrame:
+        return tables.save(few.coalesce(1).mapInArrow(_components_of_task, f"node {kind}, component {kind}"))
+
+    if given.count() <= task_edges:
+        return in_one_task(given)
+    current = tables.save(given.where("a <> b").distinct())
     maps: list[DataFrame] = []
-    while not current.isEmpty():
+    while current.count() > task_edges:
         step = tables.save(_closest(current, len(maps)))
         jump = step.select(F.col("node").alias("rep"), F.col("rep").alias("next"))
         step = tables.save(step.join(jump, "rep").select("node", F.col("next").alias("rep")))
@@ -133,15 +170,14 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         current = tables.save(
             current.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         )
-    if not maps:
-        return everyone.select("node", F.col("node").alias("component"))
-    groups = maps.pop()
+    groups = in_one_task(current).withColumnRenamed("component", "rep")
     while maps:
         later = groups.select(F.col("node").alias("rep"), F.col("rep").alias("last"))
         groups = maps.pop().join(later, "rep", "left").select("node", F.coalesce("last", "rep").alias("rep"))
     groups = tables.save(groups)
     smallest = groups.groupBy("rep").agg(F.min("node").alias("component"))
     named = groups.join(smallest, "rep").select("node", "component")
+    everyone = given.select(F.col("a").alias("node")).union(given.select("b")).distinct()
     lone = everyone.join(named, "node", "left_anti").select("node", F.col("node").alias("component"))
     return tables.save(named.unionByName(lone))
 
