@@ -25,6 +25,7 @@ from lexicart.operators.network import connected_components
 from lexicart.session import RunTables
 
 BLOCK_ITEMS = 4096
+PAIRS_AT_ONCE = 1 << 17
 
 
 def _bytes(column: pa.Array) -> np.ndarray:
@@ -32,24 +33,21 @@ def _bytes(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
 
-def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """One table per run of equal ``keys`` in sorted batches."""
-    held: list[pa.RecordBatch] = []
-    last = None
+def _whole_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Sorted batches regrouped so that none splits a run of equal ``keys``, each with the starts of its runs."""
+    held = None
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        columns = np.stack([batch.column(k).to_numpy(zero_copy_only=False) for k in keys])
-        cuts = [0, *(np.flatnonzero((columns[:, 1:] != columns[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
-        for i, j in zip(cuts[:-1], cuts[1:]):
-            own = tuple(columns[:, i].tolist())
-            if held and own != last:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(i, j - i))
-            last = own
-    if held:
-        yield pa.Table.from_batches(held)
+        more = pa.Table.from_batches([batch])
+        held = more if held is None else pa.concat_tables([held, more])
+        columns = np.stack([held.column(k).to_numpy() for k in keys])
+        starts = np.flatnonzero(np.append(True, (columns[:, 1:] != columns[:, :-1]).any(axis=0)))
+        if len(starts) > 1:
+            yield held.slice(0, starts[-1]), starts[:-1]
+        held = held.slice(starts[-1])
+    if held is not None:
+        yield held, np.zeros(1, np.int64)
 
 
 def linked_groups(
@@ -75,20 +73,28 @@ def linked_groups(
                 yield batch.select(["x", "y"]).filter(pa.array(passed))
 
     def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in _runs(batches, ["key", "bx", "by"]):
-            ask = run.filter(run.column("asks")).combine_chunks()
-            met = run.filter(pa.compute.invert(run.column("asks"))).combine_chunks()
-            if not (ask.num_rows and met.num_rows):
-                continue
-            theirs, group, node = _bytes(met.column("profile")), met.column("grp").to_pylist(), met.column("node").to_pylist()
-            mine = _bytes(ask.column("profile"))
-            x, y = [], []
-            for i, (own, own_group) in enumerate(zip(ask.column("node").to_pylist(), ask.column("grp").to_pylist())):
-                for j in np.flatnonzero(near(mine[i : i + 1], theirs)).tolist():
-                    if group[j] != own_group:
-                        x.append(own)
-                        y.append(node[j])
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()), pa.array(y, pa.binary())], ["x", "y"])
+        for rows, starts in _whole_runs(batches, ["key", "bx", "by"]):
+            rows = rows.combine_chunks()
+            node, profile = rows.column("node").combine_chunks(), _bytes(rows.column("profile"))
+            group = rows.column("grp").combine_chunks().dictionary_encode().indices.to_numpy()
+            asks = rows.column("asks").to_numpy()
+            # In every run the rows asked come first, and each asking row meets all of them.
+            met = np.add.reduceat(~asks, starts, dtype=np.int64)
+            asking = np.flatnonzero(asks)
+            run = np.searchsorted(starts, asking, "right") - 1
+            upto = np.cumsum(met[run])
+            at = 0
+            while at < len(asking):
+                done = upto[at - 1] if at else 0
+                end = max(at + 1, int(np.searchsorted(upto, done + PAIRS_AT_ONCE, "right")))
+                sizes = met[run[at:end]]
+                x = np.repeat(asking[at:end], sizes)
+                y = np.arange(len(x)) + np.repeat(starts[run[at:end]] - (upto[at:end] - sizes - done), sizes)
+                apart = group[x] != group[y]
+                x, y = x[apart], y[apart]
+                close = near(profile[x], profile[y])
+                yield pa.RecordBatch.from_arrays([node.take(pa.array(x[close])), node.take(pa.array(y[close]))], ["x", "y"])
+                at = end
 
     def ordered(pairs: DataFrame) -> DataFrame:
         return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
@@ -117,7 +123,7 @@ def linked_groups(
     asking = mixed.where("grp <> main").withColumn("by", every).withColumn("bx", F.col("own")).withColumn("asks", F.lit(True))
     asked = mixed.withColumn("bx", every).withColumn("by", F.col("own")).withColumn("asks", F.lit(False))
     meeting = asking.select(columns).unionByName(asked.select(columns))
-    meeting = meeting.repartition("key", "bx", "by").sortWithinPartitions("key", "bx", "by")
+    meeting = meeting.repartition("key", "bx", "by").sortWithinPartitions("key", "bx", "by", "asks")
     rest = ordered(meeting.mapInArrow(across, pair)).join(star, ["a", "b"], "left_anti")
     more = tables.save(confirm(rest))
     if more.isEmpty():
