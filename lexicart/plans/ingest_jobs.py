@@ -86,8 +86,10 @@ def quarantine(drugs: DataFrame, pubs: DataFrame) -> DataFrame:
         F.when(F.col("journal").isNull(), F.lit("journal_missing")),
         F.when(F.col("id").isNull() | (F.col("id") == ""), F.lit("id_missing")),
     )
-    flagged = pubs.select("kind", "line_no", F.explode(F.filter(problems, lambda p: p.isNotNull())).alias("problem"))
-    mentioned = mentions(drugs, pubs).select("kind", "line_no").distinct().withColumn("mentioned", F.lit(True))
+    # Only rows with a problem are matched and joined.
+    bad = pubs.withColumn("problems", F.filter(problems, lambda p: p.isNotNull())).where(F.size("problems") > 0)
+    flagged = bad.select("kind", "line_no", F.explode("problems").alias("problem"))
+    mentioned = mentions(drugs, bad).select("kind", "line_no").distinct().withColumn("mentioned", F.lit(True))
     return flagged.join(mentioned, ["kind", "line_no"], "left").select(
         "kind", "line_no", "problem", F.coalesce("mentioned", F.lit(False)).alias("mentioned")
     )

@@ -21,6 +21,7 @@ from lexicart.operators import graph as G
 from lexicart.operators.matching import mentions_term
 from lexicart.operators.mentions import mentions
 from lexicart.operators.network import bipartite_components, pagerank
+from lexicart.operators.pairs import pairs_within
 from lexicart.operators.validation import require_empty, validate_catalogue
 from lexicart.sources import graph_files
 from lexicart.sources.json_feed import parse_feed
@@ -92,8 +93,10 @@ def most_diverse_journal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mention_graph_flat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mention graph unnested to one row per reference, with list positions."""
-    return G.flatten_graph(mention_graph(spark, data_dir))
+    """The mention graph as one row per reference, with list positions; never nested."""
+    cat = load_catalogue(spark, data_dir)
+    found = strict_mentions(spark, cat, session.run_folder(spark, "mention_graph_flat"))
+    return G.flat_references(graph_nodes(cat.drugs), found.withColumn("date", iso_date("date")))
 
 
 # ---------------------------------------------------------------- flat mentions
@@ -347,26 +350,11 @@ def most_diverse_journal_in_graph(spark: SparkSession, graph_path: str) -> DataF
 def comention_pairs(found: DataFrame) -> DataFrame:
     """(atccode_a, atccode_b, n_publications) over distinct codes per publication row.
 
-    Pairs are formed per publication from its (few) distinct codes; a title
-    is bounded text, so this never pairs up an unbounded group.
+    Pairs are formed per publication from its (few) distinct codes.
     """
     sets = found.groupBy("kind", "line_no").agg(F.array_sort(F.collect_set("atccode")).alias("c"))
-    pairs = sets.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "c",
-                    lambda a, i: F.transform(
-                        F.slice("c", i + 2, F.greatest(F.size("c") - i - 1, F.lit(0))),
-                        lambda b: F.struct(a.alias("atccode_a"), b.alias("atccode_b")),
-                    ),
-                )
-            )
-        ).alias("p")
-    )
-    return pairs.groupBy(
-        F.col("p.atccode_a").alias("atccode_a"), F.col("p.atccode_b").alias("atccode_b")
-    ).agg(F.count(F.lit(1)).alias("n_publications"))
+    pairs = pairs_within(sets, "c", "atccode_a", "atccode_b")
+    return pairs.groupBy("atccode_a", "atccode_b").agg(F.count(F.lit(1)).alias("n_publications"))
 
 
 def drug_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from lexicart import session
 from lexicart.functions.dates import day_label, month_label, sale_date, sale_year_text, year_range
 from lexicart.functions.money import line_amount, revenue, revenue_if
+from lexicart.operators.pairs import pairs_within
 from lexicart.operators.sizing import broadcast_if_small
+from lexicart.session import RunTables
+from lexicart.sources.csv_files import PRODUCTS_FILE, TRANSACTIONS_FILE, read_csv_table
 from lexicart.sources.tables import read_table
 
 MEUBLE = "MEUBLE"
@@ -377,29 +380,37 @@ def product_pairs_in_orders(spark: SparkSession, data_dir: str, min_orders: int
     products and counted with map-side combining.
     """
     lines = transactions(spark, data_dir).select("order_id", "prod_id").distinct()
+    lines = RunTables(spark, "product_pairs_in_orders").save(lines)
     support = lines.groupBy("prod_id").agg(F.count(F.lit(1)).alias("n"))
     frequent = support.where(F.col("n") >= min_orders).select("prod_id")
     kept = lines.join(frequent, "prod_id", "left_semi")
     baskets = kept.groupBy("order_id").agg(F.array_sort(F.collect_list("prod_id")).alias("p"))
-    pairs = baskets.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "p",
-                    lambda a, i: F.transform(
-                        F.slice("p", i + 2, F.greatest(F.size("p") - i - 1, F.lit(0))),
-                        lambda b: F.struct(a.alias("prod_a"), b.alias("prod_b")),
-                    ),
-                )
-            )
-        ).alias("pair")
-    )
-    counted = pairs.groupBy(F.col("pair.prod_a").alias("prod_a"), F.col("pair.prod_b").alias("prod_b")).agg(
+    counted = pairs_within(baskets, "p", "prod_a", "prod_b").groupBy("prod_a", "prod_b").agg(
         F.count(F.lit(1)).alias("n_orders")
     )
     return counted.where(F.col("n_orders") >= min_orders)
 
 
+# ---------------------------------------------------------------- CSV deliveries
+
+
+def sales_reports_from_csv(
+    spark: SparkSession, sales_path: str, products_path: str, day_year: int = 2019, client_year: int = 2020
+) -> DataFrame:
+    """The daily and the client category reports from CSV files of sales lines and products.
+
+    ``report`` names the report of a row; the columns of the other one are
+    null.  Product names may hold line breaks, so each file is read by one
+    task.
+    """
+    tx = read_csv_table(spark, sales_path, TRANSACTIONS_FILE, multiline=True)
+    dim = read_csv_table(spark, products_path, PRODUCTS_FILE, multiline=True)
+    days = daily_sales_report(tx, day_year).withColumn("report", F.lit("daily_sales"))
+    clients = client_category_report(tx, dim, client_year).withColumn("report", F.lit("client_category_sales"))
+    both = days.unionByName(clients, allowMissingColumns=True)
+    return both.select("report", "date", "client_id", "ventes", "ventes_meuble", "ventes_deco")
+
+
 # ---------------------------------------------------------------- duplicates
 
 

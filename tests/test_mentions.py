@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lexicart.errors import DataQualityError
+from lexicart.operators import graph as G
 from lexicart.operators.matching import find_mentions
 from lexicart.plans import mention_jobs as M
 from tests.fixtures import ARTICLES, DRUGS, TRIALS, write_tables
@@ -228,3 +229,17 @@ def test_hot_drug_lists_keep_line_order_across_ranges(spark):
     assert keys == sorted(keys)
     assert [a["article_name"] for a in graph["RARE"]["article_references"]] == ["t3", "t7", "t400"]
     assert graph["RARE"]["journal_references"] == [] and graph["NONE"]["article_references"] == []
+
+
+def test_flat_references_equal_the_unnested_graph(spark):
+    rows = [
+        (f"C{i % 3}", f"N{i % 3}", ("article", "clinical_trial")[i % 2], i * 7 % 40, f"title {i % 5}", f"2020-01-0{i % 4 + 1}",
+         ("Lancet", "BMJ", None)[i % 7 % 3])
+        for i in range(60)
+    ]
+    found = spark.createDataFrame(rows, "atccode string, drug string, kind string, line_no long, title string, date string, journal string")
+    nodes = spark.createDataFrame([(f"C{i}", f"N{i}") for i in range(4)], "atccode string, drug string")
+    flat = G.flat_references(nodes, found, bucket_lines=8)
+    want = G.flatten_graph(G.nest(nodes, found))
+    assert flat.columns == want.columns
+    assert sorted(map(tuple, flat.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)

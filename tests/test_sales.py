@@ -83,3 +83,20 @@ def test_approx_daily_distinct_clients_close_to_exact(spark, sf001):
     approx = {r["day"]: r["n_clients"] for r in S.approx_daily_distinct_clients(spark, sf001).collect()}
     assert set(approx) == set(exact)
     assert all(abs(approx[d] - exact[d]) <= max(1, 0.05 * exact[d]) for d in exact)
+
+
+def test_reports_from_csv_files(spark, tmp_path):
+    # Made-up deliveries: a line break in a name, a type with a trailing space, a repeated line.
+    (tmp_path / "sales.csv").write_text(
+        "date,order_id,client_id,prod_id,prod_price,prod_qty\n"
+        '"1/5/19",1,10,1,2.50,2\n"1/5/19",1,10,1,2.50,2\n"01/06/20",2,10,1,3.00,1\n"1/7/20",3,20,2,4.00,1\n"13/32/20",4,30,1,9.00,1\n'
+    )
+    (tmp_path / "products.csv").write_text(
+        'product_id,product_type,product_name\n1,"MEUBLE","Table ""ronde"",\nbois"\n2,"MEUBLE ","Lit"\n'
+    )
+    rows = S.sales_reports_from_csv(spark, str(tmp_path / "sales.csv"), str(tmp_path / "products.csv")).collect()
+    assert sorted(map(tuple, rows), key=str) == [
+        ("client_category_sales", None, 10, None, 3.0, None),
+        ("client_category_sales", None, 20, None, None, None),
+        ("daily_sales", "05-01-2019", None, 10.0, None, None),
+    ]
