@@ -30,7 +30,7 @@ def pagerank(
     edges: DataFrame,
     *,
     damping: float = 0.85,
-    tol: float = 1e-6,
+    tol: float = 1e-4,
     max_iter: int = 200,
     check_every: int = 3,
     broadcast_nodes: int = 2_000_000,
@@ -48,7 +48,7 @@ def pagerank(
     with the same one join-and-aggregate per step as plain power iteration.
     The edge table is saved once; every step's (node, score, previous score)
     table is saved, and every ``check_every`` steps the largest relative
-    change is compared with ``tol``.  Score tables of at most
+    change is compared with ``tol`` (the error left is about as large).  Score tables of at most
     ``broadcast_nodes`` rows are broadcast into the join.
     """
     tables = RunTables(spark, "pagerank")

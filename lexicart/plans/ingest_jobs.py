@@ -53,10 +53,10 @@ def repartition_input(spark: SparkSession, data_dir: str, partitions: int | None
     return mentions(cat.drugs, pubs, spread_texts=False)
 
 
-def articles_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def articles_json_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Flat article rows of the JSON feed files; unparsable files go to a rejected table."""
     articles, rejected = parse_feed(read_table(spark, data_dir, "article_files"))
-    rejected.write.parquet(f"{session.run_folder(spark, 'articles_json_ingest')}/rejected_files")
+    rejected.write.parquet(f"{folder or session.run_folder(spark, 'articles_json_ingest')}/rejected_files")
     return articles
 
 
@@ -95,10 +95,10 @@ def quarantine(drugs: DataFrame, pubs: DataFrame) -> DataFrame:
     )
 
 
-def publication_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def publication_quarantine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publication rows with missing or unreadable fields, written to their own table."""
     cat = load_catalogue(spark, data_dir)
-    path = f"{session.run_folder(spark, 'publication_quarantine')}/quarantine"
+    path = f"{folder or session.run_folder(spark, 'publication_quarantine')}/quarantine"
     quarantine(cat.drugs, cat.publications()).write.parquet(path)
     return spark.read.parquet(path)
 

@@ -6,6 +6,11 @@ date fits no form.  They check the dictionary and titles first, persist the
 flat mentions once under the run folder, check the mentioned dates on that
 table, and only then build and write their result, so a failing run writes
 no result.  Report jobs never fail on dates: unreadable dates are null.
+
+Titles need matching only once: every report takes the table that
+``drug_mentions`` wrote as ``saved``.  Jobs that write take the ``folder`` to
+write to and never overwrite a table there; without one they use a fresh
+folder under the checkpoint location.
 """
 
 from __future__ import annotations
@@ -79,23 +84,23 @@ def mention_graph_from(spark: SparkSession, cat: Catalogue, folder: str) -> Data
     return write_and_read_graph(spark, graph, f"{folder}/graph")
 
 
-def mention_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+def mention_graph(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """One nested record per dictionary drug with its article, trial and journal references."""
     cat = load_catalogue(spark, data_dir)
-    return mention_graph_from(spark, cat, session.run_folder(spark, "mention_graph"))
+    return mention_graph_from(spark, cat, folder or session.run_folder(spark, "mention_graph"))
 
 
-def most_diverse_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_diverse_journal(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The journal mentioning most distinct drugs (strict mention rules)."""
     cat = load_catalogue(spark, data_dir)
-    found = strict_mentions(spark, cat, session.run_folder(spark, "most_diverse_journal"))
+    found = strict_mentions(spark, cat, folder or session.run_folder(spark, "most_diverse_journal"))
     return G.top_journal(G.journal_diversity(drug_journals(found)))
 
 
-def mention_graph_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+def mention_graph_flat(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The mention graph as one row per reference, with list positions; never nested."""
     cat = load_catalogue(spark, data_dir)
-    found = strict_mentions(spark, cat, session.run_folder(spark, "mention_graph_flat"))
+    found = strict_mentions(spark, cat, folder or session.run_folder(spark, "mention_graph_flat"))
     return G.flat_references(graph_nodes(cat.drugs), found.withColumn("date", iso_date("date")))
 
 
@@ -107,10 +112,15 @@ def report_mentions(cat: Catalogue) -> DataFrame:
     return mentions(cat.drugs, cat.publications())
 
 
-def drug_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def known_mentions(spark: SparkSession, data_dir: str, saved: DataFrame | None) -> DataFrame:
+    """``saved``, the result of an earlier ``drug_mentions``, or else the mentions found anew."""
+    return report_mentions(load_catalogue(spark, data_dir)) if saved is None else saved
+
+
+def drug_mentions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """All drug mentions in articles and trials, written as a Parquet table."""
     cat = load_catalogue(spark, data_dir)
-    path = f"{session.run_folder(spark, 'drug_mentions')}/mentions"
+    path = f"{folder or session.run_folder(spark, 'drug_mentions')}/mentions"
     report_mentions(cat).write.parquet(path)
     return spark.read.parquet(path)
 
@@ -129,9 +139,9 @@ def trial_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return mentions(cat.drugs, pubs).drop("kind")
 
 
-def journal_ref_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def journal_ref_counts(spark: SparkSession, data_dir: str, saved: DataFrame | None = None) -> DataFrame:
     """Mentions per drug, journal and day (null day its own group)."""
-    counts = G.journal_counts(report_mentions(load_catalogue(spark, data_dir)))
+    counts = G.journal_counts(known_mentions(spark, data_dir, saved))
     return counts.select("atccode", "journal_name", "date", F.col("ref_count").cast("bigint"))
 
 
@@ -144,19 +154,19 @@ def drug_journals(found: DataFrame) -> DataFrame:
     )
 
 
-def distinct_drug_journals(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_drug_journals(spark: SparkSession, data_dir: str, saved: DataFrame | None = None) -> DataFrame:
     """Distinct (drug code, journal) pairs linked by at least one mention."""
-    return drug_journals(report_mentions(load_catalogue(spark, data_dir)))
+    return drug_journals(known_mentions(spark, data_dir, saved))
 
 
-def journal_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+def journal_diversity(spark: SparkSession, data_dir: str, saved: DataFrame | None = None) -> DataFrame:
     """Distinct drugs mentioned per journal; dates play no part."""
-    return G.journal_diversity(drug_journals(report_mentions(load_catalogue(spark, data_dir))))
+    return G.journal_diversity(drug_journals(known_mentions(spark, data_dir, saved)))
 
 
-def approx_journal_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_journal_diversity(spark: SparkSession, data_dir: str, saved: DataFrame | None = None) -> DataFrame:
     """Per-journal distinct drug estimate with a HyperLogLog++ sketch (2% standard error, a few KB per journal)."""
-    found = report_mentions(load_catalogue(spark, data_dir))
+    found = known_mentions(spark, data_dir, saved)
     return (
         found.where(F.col("journal").isNotNull())
         .groupBy(F.col("journal").alias("journal_name"))
@@ -164,26 +174,26 @@ def approx_journal_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_journals(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+def top_journals(spark: SparkSession, data_dir: str, n: int = 10, saved: DataFrame | None = None) -> DataFrame:
     """The ``n`` journals mentioning most distinct drugs, ranked 1..n."""
-    diversity = journal_diversity(spark, data_dir)
+    diversity = journal_diversity(spark, data_dir, saved)
     top = diversity.orderBy(F.desc("n_drugs"), F.asc("journal_name")).limit(n)
     # The window sees at most n rows, so its single partition stays small.
     w = Window.orderBy(F.desc("n_drugs"), F.asc("journal_name"))
     return top.select(F.row_number().over(w).alias("rank"), "journal_name", "n_drugs")
 
 
-def unmentioned_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmentioned_drugs(spark: SparkSession, data_dir: str, saved: DataFrame | None = None) -> DataFrame:
     """Dictionary (atccode, drug) pairs whose code no title mentions (a null name included)."""
     cat = load_catalogue(spark, data_dir)
-    mentioned = report_mentions(cat).select("atccode").distinct()
+    mentioned = known_mentions(spark, data_dir, saved).select("atccode").distinct()
     return cat.drugs.select("atccode", "drug").distinct().join(mentioned, "atccode", "left_anti")
 
 
-def drug_mention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def drug_mention_summary(spark: SparkSession, data_dir: str, saved: DataFrame | None = None) -> DataFrame:
     """Article, trial and journal counts per dictionary code; zero when unmentioned."""
     cat = load_catalogue(spark, data_dir)
-    stats = report_mentions(cat).groupBy("atccode").agg(
+    stats = known_mentions(spark, data_dir, saved).groupBy("atccode").agg(
         F.count(F.when(F.col("kind") == ARTICLE, 1)).alias("n_articles"),
         F.count(F.when(F.col("kind") == TRIAL, 1)).alias("n_trials"),
         F.count_distinct("journal").alias("n_journals"),
@@ -195,9 +205,9 @@ def drug_mention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def drug_top_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+def drug_top_journal(spark: SparkSession, data_dir: str, saved: DataFrame | None = None) -> DataFrame:
     """Per code, the journal with most mentions; ties to the smallest name."""
-    found = report_mentions(load_catalogue(spark, data_dir))
+    found = known_mentions(spark, data_dir, saved)
     counts = found.where(F.col("journal").isNotNull()).groupBy("atccode", "journal").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -212,9 +222,9 @@ def drug_top_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def drug_first_mention(spark: SparkSession, data_dir: str) -> DataFrame:
+def drug_first_mention(spark: SparkSession, data_dir: str, saved: DataFrame | None = None) -> DataFrame:
     """Per mentioned code: earliest and latest readable mention date and the mention count."""
-    found = report_mentions(load_catalogue(spark, data_dir))
+    found = known_mentions(spark, data_dir, saved)
     return found.groupBy("atccode").agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
@@ -222,9 +232,9 @@ def drug_first_mention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def drug_mentions_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def drug_mentions_by_year(spark: SparkSession, data_dir: str, saved: DataFrame | None = None) -> DataFrame:
     """Article and trial mentions per code and publication year (null year when unreadable)."""
-    found = report_mentions(load_catalogue(spark, data_dir))
+    found = known_mentions(spark, data_dir, saved)
     return found.groupBy("atccode", F.year("date").alias("year")).agg(
         F.count(F.when(F.col("kind") == ARTICLE, 1)).alias("n_articles"),
         F.count(F.when(F.col("kind") == TRIAL, 1)).alias("n_trials"),
@@ -258,16 +268,15 @@ def _ordered(pubs: DataFrame, src: int) -> DataFrame:
     )
 
 
-def mention_graph_with_json_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+def mention_graph_with_json_articles(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The strict mention graph over articles, trials and the JSON article feed.
 
     Feed articles follow all table articles in the reference lists, ordered
     by file path and position in the file.
     """
     cat = load_catalogue(spark, data_dir)
-    folder = session.run_folder(spark, "mention_graph_with_json_articles")
+    folder = folder or session.run_folder(spark, "mention_graph_with_json_articles")
     feed, rejected = feed_articles(spark, data_dir)
-    rejected.write.parquet(f"{folder}/rejected_files")
     table_pubs = _ordered(cat.publications(), 0)
     feed_pubs = feed.select(
         F.lit(ARTICLE).alias("kind"),
@@ -280,6 +289,7 @@ def mention_graph_with_json_articles(spark: SparkSession, data_dir: str) -> Data
     )
     pubs = table_pubs.select(*feed_pubs.columns).unionByName(feed_pubs)
     found = strict_mentions(spark, cat, folder, pubs=pubs, extra=("ord", "bucket"))
+    rejected.write.parquet(f"{folder}/rejected_files")
     graph = build_graph(graph_nodes(cat.drugs), found)
     return write_and_read_graph(spark, graph, f"{folder}/graph")
 
@@ -300,7 +310,7 @@ def lenient_dictionary(drugs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, aside
 
 
-def mention_graph_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+def mention_graph_lenient(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The mention graph without failing: dirty rows are set aside with a reason.
 
     Invalid or ambiguous dictionary rows are left out; null titles mention
@@ -308,7 +318,7 @@ def mention_graph_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     a null date and adds no journal entry.
     """
     cat = load_catalogue(spark, data_dir)
-    folder = session.run_folder(spark, "mention_graph_lenient")
+    folder = folder or session.run_folder(spark, "mention_graph_lenient")
     kept, aside = lenient_dictionary(cat.drugs)
     aside.write.parquet(f"{folder}/set_aside_dictionary")
     pubs = cat.publications()
@@ -357,14 +367,14 @@ def comention_pairs(found: DataFrame) -> DataFrame:
     return pairs.groupBy("atccode_a", "atccode_b").agg(F.count(F.lit(1)).alias("n_publications"))
 
 
-def drug_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+def drug_cooccurrence(spark: SparkSession, data_dir: str, saved: DataFrame | None = None) -> DataFrame:
     """Pairs of drug codes mentioned in the same publication row, with the row count."""
-    return comention_pairs(report_mentions(load_catalogue(spark, data_dir)))
+    return comention_pairs(known_mentions(spark, data_dir, saved))
 
 
-def drug_comention_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def drug_comention_rank(spark: SparkSession, data_dir: str, saved: DataFrame | None = None) -> DataFrame:
     """PageRank (damping 0.85) of drugs in the weighted co-mention network."""
-    pairs = drug_cooccurrence(spark, data_dir)
+    pairs = drug_cooccurrence(spark, data_dir, saved)
     edges = pairs.select(
         F.col("atccode_a").alias("src"), F.col("atccode_b").alias("dst"), F.col("n_publications").alias("w")
     )
@@ -372,23 +382,23 @@ def drug_comention_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranks.select(F.col("node").alias("atccode"), "score")
 
 
-def drug_journal_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def drug_journal_components(spark: SparkSession, data_dir: str, saved: DataFrame | None = None) -> DataFrame:
     """Connected clusters of drugs and journals linked by mentions.
 
     Each node is labelled with the smallest drug code of its component.
     """
-    pairs = drug_journals(report_mentions(load_catalogue(spark, data_dir)))
+    pairs = drug_journals(known_mentions(spark, data_dir, saved))
     return bipartite_components(spark, pairs, left="atccode", right="journal_name")
 
 
-def journal_drug_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def journal_drug_trends(spark: SparkSession, data_dir: str, saved: DataFrame | None = None) -> DataFrame:
     """Mentions per journal, drug and publication month ('yyyy-MM', null when unreadable).
 
     Follows how coverage of each drug moves between journals over time;
     counts combine map-side, so a very common drug or journal never lands in
     one task.
     """
-    found = report_mentions(load_catalogue(spark, data_dir)).where(F.col("journal").isNotNull())
+    found = known_mentions(spark, data_dir, saved).where(F.col("journal").isNotNull())
     return found.groupBy(
         F.col("journal").alias("journal_name"), "atccode", F.date_format("date", "yyyy-MM").alias("month")
     ).agg(F.count(F.lit(1)).alias("n_mentions"))

@@ -424,9 +424,9 @@ def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def transactions_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+def transactions_deduplicated(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Distinct sales lines, written as a Parquet table and read back."""
-    path = f"{session.run_folder(spark, 'transactions_deduplicated')}/lines"
+    path = f"{folder or session.run_folder(spark, 'transactions_deduplicated')}/lines"
     transactions(spark, data_dir).distinct().write.parquet(path)
     return spark.read.parquet(path)
 
