@@ -112,7 +112,7 @@ def report_mentions(cat: Catalogue) -> DataFrame:
     return mentions(cat.drugs, cat.publications())
 
 
-def known_mentions(spark: SparkSession, data_dir: str, saved: DataFrame | None) -> DataFrame:
+def known_mentions(spark: SparkSession, data_dir: str, saved: DataFrame | None = None) -> DataFrame:
     """``saved``, the result of an earlier ``drug_mentions``, or else the mentions found anew."""
     return report_mentions(load_catalogue(spark, data_dir)) if saved is None else saved
 
