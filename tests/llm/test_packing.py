@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from lexicart.llm.packing import WordIds, balanced_steps, pack_documents, pack_lengths
+from lexicart.llm.packing import balanced_steps, byte_level_encoding, pack_documents, pack_lengths
 
 
 @pytest.fixture(scope="module")
@@ -49,14 +49,12 @@ def test_steps_have_equal_size_and_near_equal_cost():
     assert balanced_steps([]) == []
 
 
-def test_pieces_carry_the_ids_of_whole_texts(spark, vocabulary, monkeypatch):
+def test_pieces_carry_the_ids_of_whole_texts(spark, vocabulary):
     rng = random.Random(1)
     signs = ["word", "Word", "it's", " ", "  ", "\n", "\t ", "é", "😀", "123", "...", " ", "\xa0", "<|endoftext|>", "\x1c", "a" * 30]
     texts = [None, "", " ", "   x", "x   "] + ["".join(rng.choice(signs) + rng.choice([" ", ""]) for _ in range(rng.randrange(1, 900))) for _ in range(60)]
     whole = Tokenizer.from_file(vocabulary)
     want = {i: np.array(whole.encode(t or "", add_special_tokens=False).ids + [0], "<u4") for i, t in enumerate(texts)}
-    monkeypatch.setattr("lexicart.llm.packing._SLICE_CHARS", 50)
-    assert all(WordIds(vocabulary).encode(t or "") == want[i][:-1].tobytes() for i, t in enumerate(texts))
     rows = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), vocabulary).collect()
     places = {}
     for r in rows:
@@ -70,5 +68,11 @@ def test_pieces_carry_the_ids_of_whole_texts(spark, vocabulary, monkeypatch):
         assert [o for o, _ in sorted(pieces)] == [0, *ends[:-1]] and ends[-1] <= 1024
 
 
+def test_very_long_runs_have_the_ids_of_the_tokenizer_file(vocabulary):
+    whole, fast = Tokenizer.from_file(vocabulary), byte_level_encoding(vocabulary)
+    for text in (" " * 300_000, "x" * 300_000, "\n \t y" * 30_000, "12 " * 50_000 + "\n" * 50_000 + " z"):
+        assert fast.encode_to_numpy(text, allowed_special="all").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table(spark, vocabulary):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), vocabulary).count() == 0
