@@ -6,7 +6,9 @@ ML's distributed implementations, so training data never leaves the cluster.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import math
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
@@ -31,6 +33,7 @@ from lexicart.plans.sales_jobs import (
     typed,
     with_amount,
 )
+from lexicart.session import RunTables
 
 
 def is_empty(df: DataFrame) -> bool:
@@ -67,7 +70,9 @@ def client_segments(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
     """K-means segments of clients by spending mix across product types and order frequency.
 
     Revenue per type enters as a share of the client's revenue (the mix),
-    alongside log total revenue and log order count, all standardised.
+    alongside log total revenue and log order count, all standardised.  Each
+    input is first held within the range of the middle 98% of clients, so that
+    no segment is spent on a single extreme client.
     """
     dim = products(spark, data_dir).groupBy("product_id").agg(F.min("product_type").alias("product_type"))
     feats = client_features(transactions(spark, data_dir), dim)
@@ -81,13 +86,18 @@ def client_segments(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
         F.log1p(F.greatest(F.col("revenue"), F.lit(0.0))).alias("log_revenue"),
         F.log1p(F.col("n_orders")).alias("log_orders"),
     )
+    # Saved once: fitting reads the clients many times, the sales only here.
+    prepared = RunTables(spark, "client-segments").save(prepared)
     inputs = [f"share_{c[4:]}" for c in share_cols] + ["log_revenue", "log_orders"]
     out_cols = ["client_id", "segment", "n_orders", "revenue", *[f"share_{t.lower()}" for t in MAIN_TYPES]]
     if is_empty(prepared):
         return prepared.withColumn("segment", F.lit(None).cast("int")).select(*out_cols)
+    ranges = prepared.agg(*[F.percentile_approx(c, [0.01, 0.99]).alias(c) for c in inputs]).first()
+    held = {f"in_{c}": F.greatest(F.least(c, F.lit(ranges[c][1])), F.lit(ranges[c][0])) for c in inputs}
+    prepared = prepared.withColumns(held)
     model = Pipeline(
         stages=[
-            VectorAssembler(inputCols=inputs, outputCol="raw"),
+            VectorAssembler(inputCols=list(held), outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment"),
         ]
@@ -120,7 +130,12 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str, horizon_days: int
 
 
 def forecast_days(days: DataFrame, horizon_days: int) -> DataFrame:
-    """(day, ventes_forecast) for the ``horizon_days`` after the last day of ``days`` (day, ventes)."""
+    """(day, ventes_forecast) for the ``horizon_days`` after the last day of ``days`` (day, ventes).
+
+    A lasso whose penalty is the largest correlation expected of features
+    that are mere noise: trend, weekday and month count where the history
+    shows them, and without any the forecast is the mean.
+    """
     history = days.where(F.col("ventes").isNotNull())
     last = days.agg(F.max("day").alias("last"))
     future = last.select(
@@ -132,22 +147,24 @@ def forecast_days(days: DataFrame, horizon_days: int) -> DataFrame:
             "dow", F.dayofweek("day").cast("double")
         ).withColumn("moy", F.month("day").cast("double"))
 
+    size = history.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop("ventes").alias("sd")).first()
+    if size["n"] == 0:
+        return future.select("day", F.lit(None).cast("double").alias("ventes_forecast"))
+    penalty = size["sd"] * math.sqrt(2 * math.log(1 + 7 + 12) / size["n"])
     pipeline = Pipeline(
         stages=[
             OneHotEncoder(inputCols=["dow", "moy"], outputCols=["dow_v", "moy_v"], handleInvalid="keep"),
             VectorAssembler(inputCols=["t", "dow_v", "moy_v"], outputCol="features"),
-            LinearRegression(featuresCol="features", labelCol="ventes", regParam=0.1),
+            LinearRegression(featuresCol="features", labelCol="ventes", regParam=penalty, elasticNetParam=1.0),
         ]
     )
-    if is_empty(history):
-        return future.select("day", F.lit(None).cast("double").alias("ventes_forecast"))
     model = pipeline.fit(features(history))
     predicted = model.transform(features(future))
     return predicted.select("day", F.col("prediction").alias("ventes_forecast"))
 
 
 def product_type_model(labelled: DataFrame):
-    """Fit a name -> product type classifier (word and character n-gram TF-IDF, softmax)."""
+    """Fit a name -> product type classifier (word TF-IDF, softmax)."""
     return Pipeline(
         stages=[
             StringIndexer(inputCol="product_type", outputCol="label"),
@@ -173,6 +190,7 @@ def product_type_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
         return named.select("product_id", "product_name", F.lit(None).cast("string").alias("predicted_type"))
     model = product_type_model(training)
     labels = model.stages[0].labelsArray[0]
-    scored = model.transform(named)
+    # Without the label indexer, which knows only the types it was fitted on.
+    scored = PipelineModel(model.stages[1:]).transform(named)
     to_type = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels)
     return to_type.transform(scored).select("product_id", "product_name", "predicted_type")
