@@ -156,10 +156,18 @@ class ToxicityChain:
 
 def fit_chain(labelled: DataFrame, categories: list[str], texts: int = SAMPLE_TEXTS, folds: int = FOLDS) -> ToxicityChain:
     """Fit the chain on ``labelled``: text and one 0/1 column per category, the toxic one last."""
-    known = labelled.where(" AND ".join(f"{c} IS NOT NULL" for c in [*categories, "text"]))
-    hashed = known.select(F.xxhash64("text").alias("h"), "text", *categories)
-    chosen = hashed.groupBy("h").agg(*[F.max(c).cast("double").alias(c) for c in categories]).orderBy("h").limit(texts)
-    rows = hashed.select("h", "text").join(F.broadcast(chosen), "h")
+    marks = labelled.where("text IS NOT NULL").select(F.xxhash64("text").alias("h"), *categories)
+    return fit_on_marks(labelled, marks, categories, texts, folds)
+
+
+def fit_on_marks(
+    docs: DataFrame, marks: DataFrame, categories: list[str], texts: int = SAMPLE_TEXTS, folds: int = FOLDS
+) -> ToxicityChain:
+    """Fit the chain on texts of ``docs`` whose xxhash64 is ``h`` in ``marks`` (h and the categories)."""
+    known = marks.where(" AND ".join(f"{c} IS NOT NULL" for c in categories))
+    chosen = known.groupBy("h").agg(*[F.max(c).cast("double").alias(c) for c in categories]).orderBy("h").limit(texts)
+    hashed = docs.where("text IS NOT NULL").select(F.xxhash64("text").alias("h"), "text")
+    rows = hashed.join(F.broadcast(chosen), "h")
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,14 +195,14 @@ def fit_chain(labelled: DataFrame, categories: list[str], texts: int = SAMPLE_TE
     return ToxicityChain(categories, models, threshold)
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with the two categories the labels tell apart: junk (low quality), then toxic."""
-    marks = labels.select("doc_id", (F.lit(1) - F.col("quality")).alias("junk"), "toxic")
-    return docs.select("doc_id", "text").join(marks, "doc_id").select("text", "junk", "toxic")
-
-
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityChain:
-    return fit_chain(labelled_documents(docs, labels), ["junk", "toxic"])
+    """The chain of the two categories the labels tell apart: junk (low quality), then toxic.
+
+    Documents meet their labels by the hash of their text, so no text is shuffled but those learned from.
+    """
+    marks = labels.select("doc_id", (F.lit(1) - F.col("quality")).alias("junk"), "toxic")
+    hashes = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("h"))
+    return fit_on_marks(docs, hashes.join(marks, "doc_id").drop("doc_id"), ["junk", "toxic"])
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
