@@ -80,12 +80,12 @@ def shingle_profile(items: np.ndarray) -> bytes:
     return np.uint32(len(items)).tobytes() + np.minimum(bins, 255).astype(np.uint8).tobytes()
 
 
-def profiles_near(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+def profiles_near(x: np.ndarray, y: np.ndarray, least: float = SIMILARITY) -> np.ndarray:
     """False where the bins already differ by more shingles than an accepted alignment leaves unmatched."""
     total = np.ascontiguousarray(x[:, :4]).view(np.uint32)[:, 0].astype(float) + np.ascontiguousarray(y[:, :4]).view(np.uint32)[:, 0]
     x, y = x[:, 4:], y[:, 4:]
     unmatched = (np.maximum(x, y) - np.minimum(x, y)).sum(axis=1, dtype=np.uint32)
-    return unmatched <= total * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6
+    return unmatched <= total * (1 - least) / (1 + least) + 1e-6
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
