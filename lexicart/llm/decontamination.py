@@ -8,7 +8,10 @@ so looking up each block among all values that near an item's block misses
 none.  Windows within the radius are verified, unless they hold too few
 shingles of any item: the weighted Jaccard
 similarity between the five-word shingles of item and passage must reach
-the threshold.  A shingle weighs one over the number of items that have it.
+the threshold.  A shingle weighs one over the number of items of the whole
+benchmark that have it.  What a passage has beyond the item weighs as little
+as the item's lightest shingle, so an edited copy of a repeated item is
+found like one of any other item.
 
 The benchmark is a stated query set; it is compared in parts of a bounded
 number of items, each against all documents.
@@ -30,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicart.llm.words import BitCounts, hash_words, shingles
+from lexicart.session import RunTables
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -55,16 +59,20 @@ def _slots(words: np.ndarray) -> np.ndarray:
 
 
 class BenchmarkIndex:
-    """Items by window length, with the block values that lie near each item's fingerprint."""
+    """Items by window length, with the block values that lie near each item's fingerprint.
 
-    def __init__(self, items: list[tuple[int, str]]) -> None:
+    ``spread`` has the number of holders of shingles that items elsewhere in the benchmark have too.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], spread: dict[int, int]) -> None:
         words, at = hash_words(pa.array([t for _, t in items], pa.string()))
         self.ids = [i for i, _ in items]
         self.words = [words[i:j] for i, j in zip(at[:-1], at[1:])]
         self.shingles = [Counter(shingles(w, SHINGLE_WORDS).tolist()) for w in self.words]
         holders = Counter(s for counts in self.shingles for s in counts)
-        self.weight = {s: 1 / n for s, n in holders.items()}
+        self.weight = {s: 1 / spread.get(s, n) for s, n in holders.items()}
         self.total = np.array([sum(n * self.weight[s] for s, n in c.items()) for c in self.shingles])
+        self.lightest = [min((self.weight[s] for s in c), default=1.0) for c in self.shingles]
         # The most a shingle of each slot can add to what a passage shares with an item.
         self.held = np.zeros(1 << 20)
         for w in self.words:
@@ -89,10 +97,9 @@ class BenchmarkIndex:
     def similarity(self, item: int, passage: np.ndarray) -> float:
         """Weighted Jaccard similarity of the shingles of an item and a passage."""
         mine, theirs = self.shingles[item], Counter(shingles(passage, SHINGLE_WORDS).tolist())
-        weigh = self.weight.get
-        shared = sum(min(n, theirs[s]) * weigh(s, 1.0) for s, n in mine.items() if s in theirs)
-        both = sum(n * weigh(s, 1.0) for s, n in mine.items()) + sum(n * weigh(s, 1.0) for s, n in theirs.items())
-        return shared / (both - shared)
+        both = {s: min(n, theirs[s]) for s, n in mine.items() if s in theirs}
+        shared = sum(n * self.weight[s] for s, n in both.items())
+        return shared / (self.total[item] + self.lightest[item] * (theirs.total() - sum(both.values())))
 
     def matches(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[float, int, int]]:
         """{(document, item): (similarity, -first word, words)} for the documents words[bounds[i]:bounds[i + 1]]."""
@@ -130,13 +137,28 @@ class BenchmarkIndex:
             best[doc, item] = max(best.get((doc, item), found), found)
 
 
+def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words, at = hash_words(batch.column("text"))
+        found = [np.unique(shingles(words[i:j], SHINGLE_WORDS)) for i, j in zip(at[:-1], at[1:])]
+        part = batch.column("part").take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
+        every = np.concatenate([np.zeros(0, np.uint64), *found])
+        yield pa.RecordBatch.from_arrays([part, pa.array(every.view(np.int64))], ["part", "shingle"])
+
+
 def _parts(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
     """Indexes over parts of the benchmark of about PART_ITEMS items each."""
     items = benchmark.where("text IS NOT NULL").select("item_id", "text").distinct()
     parts = -(-items.count() // PART_ITEMS)
+    items = items.withColumn("part", F.expr(f"pmod(xxhash64(item_id, text), {max(parts, 1)})"))
+    if parts > 1:
+        held = items.select("part", "text").mapInArrow(_item_shingles, "part long, shingle long")
+        held = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.collect_set("part").alias("parts"))
+        held = RunTables(benchmark.sparkSession, "decontamination").save(held.where("size(parts) > 1"))
     for part in range(parts):
-        rows = items.where(F.expr(f"pmod(xxhash64(item_id, text), {parts})") == part).orderBy("item_id", "text").collect()
-        yield BenchmarkIndex([(r["item_id"], r["text"]) for r in rows])
+        spread = held.where(F.array_contains("parts", F.lit(part).cast("long"))).collect() if parts > 1 else []
+        rows = items.where(F.col("part") == part).orderBy("item_id", "text").collect()
+        yield BenchmarkIndex([(r["item_id"], r["text"]) for r in rows], {r["shingle"] % 2**64: r["n"] for r in spread})
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

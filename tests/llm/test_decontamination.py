@@ -22,12 +22,13 @@ def brute(docs, items):
         words = (text or "").split()
         for i, item in items:
             mine = grams(item.split())
+            lightest = min(weight[g] for g in mine)
             best = 0
             for at in range(len(words)):
                 theirs = grams(words[at : at + len(item.split())])
                 every = mine | theirs
-                total = sum(n * weight.get(g, 1) for g, n in every.items())
-                best = max(best, sum(n * weight.get(g, 1) for g, n in (mine & theirs).items()) / total)
+                total = sum(n * weight[g] for g, n in mine.items()) + lightest * (every - mine).total()
+                best = max(best, sum(n * weight[g] for g, n in (mine & theirs).items()) / total)
             if best >= 0.8:
                 out[d, i] = round(best, 6)
     return out
@@ -52,9 +53,10 @@ def tables():
     return docs, items
 
 
-def test_matches_equal_sliding_every_item(spark, tables, monkeypatch):
+@pytest.mark.parametrize("part_items", [100, 3])
+def test_matches_equal_sliding_every_item(spark, tables, monkeypatch, part_items):
     docs, items = tables
-    monkeypatch.setattr(dc, "PART_ITEMS", 100)
+    monkeypatch.setattr(dc, "PART_ITEMS", part_items)
     d = spark.createDataFrame([*docs, (None, None), (99, "")], "doc_id long, text string")
     b = spark.createDataFrame([*items, (50, None), (51, " .. ")], "item_id long, text string")
     got = {(r["doc_id"], r["item_id"]): round(r["similarity"], 6) for r in dc.benchmark_matches(d, b).collect()}
@@ -64,6 +66,18 @@ def test_matches_equal_sliding_every_item(spark, tables, monkeypatch):
     assert kept == {None, 99, *[i for i, _ in docs]} - {i for i, _ in want}
 
 
+@pytest.mark.parametrize("part_items", [100, 4])
+def test_edited_copy_of_a_repeated_item_matches_all_its_ids(spark, monkeypatch, part_items):
+    monkeypatch.setattr(dc, "PART_ITEMS", part_items)
+    words = [f"w{i}" for i in range(100)]
+    items = spark.createDataFrame([(i, " ".join(words)) for i in range(10)], "item_id long, text string")
+    words[50] = "changed"
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, "a text of its own")], "doc_id long, text string")
+    got = {(r["doc_id"], r["item_id"]): round(r["similarity"], 6) for r in dc.benchmark_matches(docs, items).collect()}
+    assert got == {(1, i): round(91 / 101, 6) for i in range(10)}
+    assert [r["doc_id"] for r in dc.without_benchmark_items(docs, items).collect()] == [2]
+
+
 def test_empty_tables(spark, tables):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame(tables[1], "item_id long, text string")
