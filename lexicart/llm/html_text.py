@@ -1,43 +1,37 @@
-"""Main text of web pages, by wrapper induction over the pages of a host.
+"""Main text of web pages, by a template learned from all pages of a host.
 
-A few pages of each host are parsed into trees of block elements and
-aligned by simple tree matching.  Nodes whose text is the same on all
-aligned pages become the host's template; slots whose text varies hold
-content.  The wrapper of a host is the path of the element that holds most
-varying text outside boilerplate elements, and the constant texts of the
-template.  Every page of the host is then read through its wrapper.
+Every page is parsed into a tree of block elements.  A text that stands at
+the same place, the path of labels down to it, on at least nine in ten
+different pages of a host belongs to the host's template.  The main text of
+a page is all its text outside the template and outside boilerplate
+elements, whatever containers, lists or tables hold it.
 
 Boilerplate elements (menus, headers, footers, sidebars, notices, adverts,
 forms, scripts, comments) are known by their tag or by a word of their
 class, id or role.
 
 Defined results: a null page has an empty text; white space inside a block
-becomes one space, and blocks are joined by one; a page that lacks its
-host's main element is read whole, without boilerplate; constant texts count
-only where at least five different pages of the host could be aligned.
+becomes one space, and blocks are joined by one; copies of a page count once
+for the template; a host with fewer than five different pages has none.
 """
 
 from __future__ import annotations
 
-import json
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicart.operators.sizing import broadcast_if_small
 from lexicart.session import RunTables
 
-SAMPLE_PAGES = 8
 TEMPLATE_PAGES = 5
-MAX_ALIGNED = 200
-MAX_DEPTH = 100
+TEMPLATE_SHARE = 0.9
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*+)>|<[/!?a-zA-Z][^>]*>|[^<]+|<", re.DOTALL
@@ -69,8 +63,6 @@ _BOILERPLATE_WORDS = {
     "promotion", "recommended", "related", "respond", "search", "share", "sharing", "sidebar", "signup", "social",
     "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
-# Blocks that hold running text rather than other blocks.
-_LEAVES = {"blockquote", "dd", "dt", "h1", "h2", "h3", "h4", "h5", "h6", "li", "p", "pre", "td", "th"}
 # An open element of the first kind ends where one of the second kind starts.
 _ENDED_BY = {
     "p": _BLOCK, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
@@ -91,9 +83,6 @@ class Node:
         whole = tag in ("article", "main", "body", "html")
         self.boilerplate = hidden or tag in _BOILERPLATE_TAGS or (not whole and not words.isdisjoint(_BOILERPLATE_WORDS))
 
-    def blocks(self) -> list[Node]:
-        return [p for p in self.parts if isinstance(p, Node)]
-
 
 def parse(html: str) -> Node:
     """The tree of block elements of a page; unclosed and stray tags are tolerated."""
@@ -150,23 +139,9 @@ def parse(html: str) -> Node:
     return root
 
 
-def _runs(node: Node) -> Iterator[str]:
-    """The cleaned text runs directly inside a node."""
-    run = ""
-    for part in [*node.parts, None]:
-        if isinstance(part, str):
-            run += part
-        elif run:
-            text = " ".join(unescape(run).split())
-            if text:
-                yield text
-            run = ""
-
-
-def _text_of(node: Node, path: str, constant: set[tuple[str, str]]) -> list[str]:
-    """The text runs below a node in page order, without boilerplate and template texts."""
-    out: list[str] = []
-    todo: list[tuple[Node, int, str, str]] = [(node, 0, path, "")]
+def text_runs(root: Node) -> Iterator[tuple[str, str]]:
+    """(path, text) of every text run of a page in page order, without boilerplate."""
+    todo: list[tuple[Node, int, str, str]] = [(root, 0, "page", "")]
     while todo:
         node, i, path, run = todo.pop()
         parts = node.parts
@@ -174,99 +149,51 @@ def _text_of(node: Node, path: str, constant: set[tuple[str, str]]) -> list[str]
             run += parts[i]
             i += 1
         text = " ".join(unescape(run).split()) if run else ""
-        if text and (path, text) not in constant:
-            out.append(text)
+        if text:
+            yield path, text
         if i < len(parts):
             todo.append((node, i + 1, path, ""))
             if not parts[i].boilerplate and not (parts[i].tag == "header" and "article" not in path and "main" not in path):
                 todo.append((parts[i], 0, f"{path}/{parts[i].label}", ""))
-    return out
-
-
-def match_trees(a: Node, b: Node, depth: int = 0) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the most nodes that pair up in order under paired parents, and the pairs.
-
-    Nodes nested deeper than MAX_DEPTH are left unpaired.
-    """
-    if a.label != b.label or depth > MAX_DEPTH:
-        return 0, []
-    left, right = a.blocks(), b.blocks()
-    if len(left) * len(right) > MAX_ALIGNED**2:  # very long lists of blocks: the same places pair up
-        results = [match_trees(x, y, depth + 1) for x, y in zip(left, right)]
-        return 1 + sum(n for n, _ in results), [(a, b), *[p for _, pairs in results for p in pairs]]
-    best: list[list[tuple[int, list[tuple[Node, Node]]]]] = [[(0, [])] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, x in enumerate(left):
-        for j, y in enumerate(right):
-            size, pairs = match_trees(x, y, depth + 1)
-            before = best[i][j]
-            together = before[0] + size
-            if size and together > max(best[i][j + 1][0], best[i + 1][j][0]):
-                best[i + 1][j + 1] = (together, before[1] + pairs)
-            else:
-                best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], key=lambda r: r[0])
-    size, pairs = best[-1][-1]
-    return size + 1, [(a, b), *pairs]
-
-
-def _paths(node: Node, path: str = "page") -> Iterator[tuple[str, Node]]:
-    """Every node outside boilerplate with the labels down to it."""
-    todo = [(path, node)]
-    while todo:
-        path, node = todo.pop()
-        yield path, node
-        todo.extend((f"{path}/{c.label}", c) for c in node.blocks() if not c.boilerplate)
-
-
-def induce_wrapper(pages: list[str]) -> dict:
-    """{"main": path, "constant": [(path, text)]} learned from pages of one host."""
-    trees = [parse(h) for h in dict.fromkeys(pages)]
-    if not trees:
-        return {"main": "page", "constant": []}
-    first, others = trees[0], trees[1:]
-    same: Counter[int] = Counter()
-    for other in others:
-        for a, b in match_trees(first, other)[1]:
-            same[id(a)] += list(_runs(a)) == list(_runs(b))
-    is_constant = {i for i, n in same.items() if n == len(others) and len(trees) >= TEMPLATE_PAGES}
-    constant = [(path, text) for path, node in _paths(first) if id(node) in is_constant for text in _runs(node)]
-    known = set(constant)
-    # Varying text by path, then down from the top while one child path holds most of it.
-    weight: Counter[str] = Counter()
-    for tree in trees:
-        for path, node in _paths(tree):
-            size = sum(len(t) for t in _runs(node) if (path, t) not in known)
-            while size and path:
-                weight[path] += size
-                path = path.rpartition("/")[0]
-    main = "page"
-    while True:
-        below = [p for p in weight if p.rpartition("/")[0] == main]
-        top = max(below, key=lambda p: (weight[p], p), default=None)
-        if top is None or weight[top] < 0.8 * weight[main] or not _once(trees, top):
-            return {"main": main, "constant": constant}
-        main = top
-
-
-def _once(trees: list[Node], path: str) -> bool:
-    """A main element is a container that no page has twice."""
-    tag = path.rpartition("/")[2].partition(".")[0]
-    return tag not in _LEAVES and all(sum(p == path for p, _ in _paths(t)) <= 1 for t in trees)
+
+
+def _mark(path: str, text: str) -> str:
+    """A short name for a text at its place."""
+    return blake2b(f"{path}\n{text}".encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
 
 
 @lru_cache(maxsize=4096)
-def _read_wrapper(text: str) -> tuple[str, frozenset[tuple[str, str]]]:
-    wrapper = json.loads(text)
-    return wrapper["main"], frozenset(map(tuple, wrapper["constant"]))
+def _marks_of(template: str) -> frozenset[str]:
+    return frozenset(template.split())
 
 
-def main_text(html: str | None, wrapper: str) -> str:
-    """The main text of a page read through its host's wrapper."""
+def main_text(html: str | None, template: str = "") -> str:
+    """The text of a page without boilerplate and the texts whose marks are in ``template``."""
     if not html:
         return ""
-    main, constant = _read_wrapper(wrapper)
-    root = parse(html)
-    found = [(path, node) for path, node in _paths(root) if path == main] or [("page", root)]
-    return " ".join(t for path, node in found for t in _text_of(node, path, constant))
+    known = _marks_of(template)
+    return " ".join(text for path, text in text_runs(parse(html)) if not known or _mark(path, text) not in known)
+
+
+def _page_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        marks = [list({_mark(*run) for run in text_runs(parse(html))}) for html in batch.column("html").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("host"), batch.column("page"), pa.array(marks, pa.list_(pa.string()))], ["host", "page", "marks"]
+        )
+
+
+def host_templates(pages: DataFrame, tables: RunTables) -> DataFrame:
+    """(host, template) of every host of ``pages`` (host, html) that has a template."""
+    pages = pages.select("host", F.xxhash64("html").alias("page"), "html")
+    found = tables.save(pages.mapInArrow(_page_marks, "host string, page long, marks array<string>"))
+    # The same html has the same marks, so copies collapse before anything is counted.
+    different = found.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    different = different.where(F.col("pages") >= TEMPLATE_PAGES)
+    marks = found.select("host", "page", F.explode("marks").alias("mark")).distinct()
+    counted = marks.groupBy("host", "mark").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
+    constant = counted.join(different, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
+    return constant.groupBy("host").agg(F.concat_ws(" ", F.sort_array(F.collect_list("mark"))).alias("template"))
 
 
 def extract_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
@@ -274,24 +201,17 @@ def extract_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
     tables = RunTables(spark, "html-text")
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[^:/]*:?//([^/?#]+)", 1), F.lit("")))
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    # Spark keeps only a task's first few rows per host before the shuffle.
-    order = Window.partitionBy("host").orderBy(F.xxhash64("html"), "page_id")
-    sample = pages.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_PAGES).select("host", "n", "html")
-
-    def induce(group: pd.DataFrame) -> pd.DataFrame:
-        wrapper = json.dumps(induce_wrapper(group.sort_values("n")["html"].tolist()))
-        return pd.DataFrame({"host": group["host"].iloc[:1], "wrapper": [wrapper]})
-
-    wrappers = tables.save(sample.groupBy("host").applyInPandas(induce, "host string, wrapper string"))
+    templates = tables.save(host_templates(pages.where("html <> ''"), tables))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(batch.column("html").to_pylist(), batch.column("wrapper").to_pylist())
-            texts = pa.array([main_text(h, w) for h, w in pairs], pa.string())
+            pairs = zip(batch.column("html").to_pylist(), batch.column("template").to_pylist())
+            texts = pa.array([main_text(h, t) for h, t in pairs], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), texts], ["page_id", "url", "text"])
 
-    joined = pages.join(broadcast_if_small(wrappers, 200_000, 64 * 1024 * 1024), "host")
-    return joined.select("page_id", "url", "html", "wrapper").mapInArrow(extract, "page_id long, url string, text string")
+    joined = pages.join(broadcast_if_small(templates, 200_000, 64 * 1024 * 1024), "host", "left")
+    joined = joined.select("page_id", "url", "html", F.coalesce("template", F.lit("")).alias("template"))
+    return joined.mapInArrow(extract, "page_id long, url string, text string")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-import json
-
 from lexicart.llm import html_text as ht
 
-PLAIN = json.dumps({"main": "page", "constant": []})
+
+def texts(spark, pages):
+    rows = [(i, f"http://a.example.com/{i}", html) for i, html in enumerate(pages)]
+    out = ht.extract_pages(spark, spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r["text"] for r in out.orderBy("page_id").collect()]
 
 
 def page(i, body, extra=""):
@@ -20,23 +22,33 @@ def page(i, body, extra=""):
 
 def test_markup_references_and_white_space():
     html = "<p>a<b>b</b> &amp;&nbsp;\n c<br>d<p>e&lt;f<ul><li>one<li>two</ul>g <!-- x > y --><i title='>'>h</i><p hidden>no</p> 1 < 2"
-    assert ht.main_text(html, PLAIN) == "ab & c d e<f one two g h 1 < 2"
-    assert ht.main_text(None, PLAIN) == ht.main_text("", PLAIN) == ht.main_text("<nav>x", PLAIN) == ""
-    assert ht.main_text("<" * 20000 + "a" + "<a '" * 3000, PLAIN).startswith("<")
-    assert ht.main_text("<div>" * 20000 + "deep", PLAIN) == "deep"
+    assert ht.main_text(html) == "ab & c d e<f one two g h 1 < 2"
+    assert ht.main_text(None) == ht.main_text("") == ht.main_text("<nav>x") == ""
+    assert ht.main_text("<" * 20000 + "a" + "<a '" * 3000).startswith("<")
+    assert ht.main_text("<div>" * 20000 + "deep") == "deep"
 
 
-def test_constant_nodes_are_template_and_varying_slots_content():
+def test_constant_nodes_are_template_and_varying_slots_content(spark):
     pages = [page(i, f"<h1>Head {i}</h1><p>Text {i} of many words here<p>By our staff<p><b>More {i}</p>") for i in range(6)]
-    wrapper = ht.induce_wrapper(pages)
-    assert wrapper["main"].endswith("article")
-    assert ht.main_text(pages[2], json.dumps(wrapper)) == "Head 2 Text 2 of many words here More 2"
+    assert texts(spark, pages) == [f"Head {i} Text {i} of many words here More {i}" for i in range(6)]
+
+
+def test_text_beside_the_longest_container_stays(spark):
+    long = " ".join(["word"] * 200)
+    pages = [page(i, f"<h1>Head {i}</h1><div class=body><p>{long} {i}</div><section>End {i}</section>") for i in range(7)]
+    pages.append(page(7, "<h1>Head 7</h1><ul>" + "".join(f"<li>item {n} {long}" for n in range(50)) + "</ul><p>After the list"))
+    pages.append(page(8, "<p>Before a short list<ul><li>one</ul><table><tr><td>cell</table>"))
+    got = texts(spark, pages)
+    assert got[:7] == [f"Head {i} {long} {i} End {i}" for i in range(7)]
+    assert got[7] == "Head 7 " + " ".join(f"item {n} {long}" for n in range(50)) + " After the list"
+    assert got[8] == "Before a short list one cell"
 
 
-def test_tree_matching_pairs_nodes_in_order():
-    a, b = ht.parse("<ul><li>1</ul><p>x</p><div><p>y</p></div>"), ht.parse("<p>x</p><table></table><div><p>z</p></div>")
-    size, pairs = ht.match_trees(a, b)
-    assert size == 4 and [x.tag for x, _ in pairs] == ["page", "p", "div", "p"]
+def test_copies_of_pages_do_not_hide_the_template(spark):
+    pages = [page(i % 6, f"<p>Story {i % 6}<p>By our staff") for i in range(60)]
+    assert texts(spark, pages) == [f"Story {i % 6}" for i in range(60)]
+    # Copies of one page alone do not make its text a template.
+    assert texts(spark, [page(1, "<p>Story")] * 20 + [page(2, "<p>Other")]) == ["Daily Herald Story"] * 20 + ["Daily Herald Other"]
 
 
 def test_every_page_has_a_row(spark):
