@@ -194,7 +194,9 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """(doc_id, class_id, links) for every row of ``docs`` (doc_id, text).
 
     ``class_id`` is the smallest doc_id of the class; ``links`` counts the
-    confirmed links of the document's text to other texts.
+    confirmed links of the document's text to other texts that joined the
+    class.  Texts already in one class are not all compared, so a text may
+    be like more texts than it has links.
     """
     rows, texts = _classed_texts(spark, docs)
     return rows.join(texts.select("node", "class_id", "links"), "node").select("doc_id", "class_id", "links")
