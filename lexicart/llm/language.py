@@ -18,13 +18,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Labelled text learned per language: at most this many rows, cut at this many characters in all.
+# Labelled text learned per language: at most this many rows, which share this many characters.
 SAMPLE_ROWS = 200
 SAMPLE_CHARS = 40_000
 BLOCK_CHARS = 2048
@@ -147,6 +148,16 @@ def identify(texts: list[str | None], counter: PhraseCounter) -> tuple[list[str]
     return languages, scores
 
 
+def pieces(texts: list[str], chars: int) -> str:
+    """The start of every text, ``chars`` characters in all; only texts longer than an equal share are cut."""
+    left = chars
+    share = 0
+    for n, size in enumerate(sorted(len(t) + 1 for t in texts)):
+        share = max(share, left // (len(texts) - n))
+        left -= min(size, share)
+    return " ".join(t[: max(share - 1, 1)] for t in texts)[:chars].strip()
+
+
 def labelled_samples(labelled: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> dict[str, str]:
     """A bounded, repeatable sample of text per value of lang; copies of a text count once."""
     distinct = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select(
@@ -156,11 +167,8 @@ def labelled_samples(labelled: DataFrame, rows: int = SAMPLE_ROWS, chars: int =
     # dense_rank would keep every copy of a hot text; copies are dropped after the row limit instead.
     by_hash = distinct.select("lang", "h").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= rows)
     kept = distinct.join(F.broadcast(by_hash), ["lang", "h"]).groupBy("lang", "h").agg(F.first("text").alias("text"))
-    samples: dict[str, str] = {}
-    for row in kept.orderBy("lang", "h").toLocalIterator():
-        have = samples.setdefault(row["lang"], "")
-        if len(have) < chars:
-            samples[row["lang"]] = (have + " " + letters_only(row["text"])).strip()[:chars]
+    by_language = groupby(kept.orderBy("lang", "h").toLocalIterator(), key=lambda row: row["lang"])
+    samples = {lang: pieces([t for row in found if (t := letters_only(row["text"]))], chars) for lang, found in by_language}
     return {k: v for k, v in samples.items() if v}
 
 

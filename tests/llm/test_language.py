@@ -48,6 +48,14 @@ def test_held_out_texts_and_odd_rows(spark, tmp_path):
     assert all(0 <= r["score"] <= 1 for r in got)
 
 
+def test_long_texts_leave_room_for_all_others(spark):
+    rows = [("aa", f"{'long ' * 2000}{chr(97 + i)}") for i in range(6)] + [("aa", f"short {chr(97 + i) * 5}") for i in range(20)]
+    sample = lg.labelled_samples(spark.createDataFrame(rows, "lang string, text string"), chars=5000)["aa"]
+    assert 4900 < len(sample) <= 5000
+    assert all(text in sample for _, text in rows[6:])
+    assert lg.pieces(["ab", "cde"], 100) == "ab cde"
+
+
 def test_no_labelled_text(spark):
     docs = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     assert lg.labelled_samples(docs) == {}
