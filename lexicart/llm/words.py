@@ -8,6 +8,8 @@ hundreds per word.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -54,15 +56,15 @@ def _block_words(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.nda
     return first, mix((sums[end] - sums[first]) * _power(_INVERSE, len(data))[first])
 
 
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: pa.Array, lower: Callable = pc.utf8_lower) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, bounds): the words of text i are hashes[bounds[i]:bounds[i + 1]].
 
-    A null text has no words.  Work arrays cover one block of bytes at a
+    ``lower`` folds the case of all texts.  A null text has no words.  Work arrays cover one block of bytes at a
     time, whatever the length of the texts.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    lowered = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
+    lowered = lower(pc.fill_null(texts.cast(pa.large_string()), ""))
     offsets = np.frombuffer(lowered.buffers()[1], np.int64)[lowered.offset : lowered.offset + len(lowered) + 1]
     data = np.frombuffer(lowered.buffers()[2] or b"", np.uint8)
     at, stop = int(offsets[0]), int(offsets[-1])
