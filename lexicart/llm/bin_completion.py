@@ -5,9 +5,9 @@ first fill a sequence each.  The pieces left are dealt at random into groups
 of a few thousand, and every group is packed on its own.  The largest piece
 opens a sequence, and the search branches over the undominated fillings of
 its gap, those with the least waste first.  A branch ends when it has wasted
-more than a solution better than the best known one may waste.  The best
-known solution starts as the best fit of pieces in falling order, and it
-stays when the search runs out of steps.
+more than a solution better than the best known one may waste.  The best known
+solution starts as the best fit of pieces in falling order.  In large groups,
+each search packs a few hundred sequences anew, the emptiest among them.
 
 Token ids are never shuffled, only the lengths of the pieces.
 
@@ -18,6 +18,7 @@ repeated rows are documents of their own.
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections.abc import Iterator
 
@@ -35,8 +36,11 @@ SEQUENCE_TOKENS = 1024
 END_ID = 2
 # Pieces packed together.  A group leaves about one sequence part empty.
 GROUP_PIECES = 8192
-# Search steps for each piece of a group; every solution found is complete, whatever the number.
-PIECE_STEPS = 200
+# Searches for a sequence less in every group, the steps each may take, and how many sequences it may pack anew beside
+# the emptiest.  They bound the time only: a group's packing is complete after any number of them.
+SEARCHES = 20
+SEARCH_STEPS = 20_000
+OTHER_BINS = 300
 
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long"
 _PLACED = _PIECE + ", offset long"
@@ -161,15 +165,28 @@ class _Search:
         return done
 
 
-def complete_bins(counts: list[int], steps: int) -> list[list[int]]:
-    """Bins of item sizes for ``counts[n]`` items of size n, up to the capacity; as few as ``steps`` allow to find."""
+def complete_bins(counts: list[int], searches: int = SEARCHES, steps: int = SEARCH_STEPS) -> list[list[int]]:
+    """Bins of item sizes for ``counts[n]`` items of size n, up to the capacity; as few as the searches find.
+
+    Each search packs some bins of the best solution anew into one less: the
+    emptiest ones, which together waste a whole bin, and others at random.
+    """
+    capacity, chance = len(counts) - 1, random.Random(0)
     best = best_fit(counts)
     fewest = fewest_bins(np.array(counts, np.int64))
-    while len(best) > fewest:
-        found = _Search(counts, steps).bins(len(counts) - 1, len(best) - 1)
-        if found is None:
+    for _ in range(searches):
+        best.sort(key=sum)
+        emptiest = int(np.searchsorted(np.cumsum([capacity - sum(b) for b in best]), capacity)) + 1
+        if len(best) <= fewest or emptiest > len(best):
+            break
+        others = len(best) - emptiest
+        anew = {*range(emptiest), *(emptiest + i for i in chance.sample(range(others), min(OTHER_BINS, others)))}
+        sizes = np.bincount([size for i in anew for size in best[i]], minlength=capacity + 1)
+        found = _Search(sizes.tolist(), steps).bins(capacity, len(anew) - 1)
+        if found is not None:
+            best = found + [b for i, b in enumerate(best) if i not in anew]
+        elif len(anew) == len(best):
             break
-        best = found
     return best
 
 
@@ -179,7 +196,7 @@ def _pack_group(pieces: pa.Table) -> pa.Table:
     counts = np.bincount(lengths, minlength=SEQUENCE_TOKENS + 1)
     next_row = np.cumsum(counts) - counts
     order, sequence, offset = [], [], []
-    for number, sizes in enumerate(complete_bins(counts.tolist(), PIECE_STEPS * len(lengths))):
+    for number, sizes in enumerate(complete_bins(counts.tolist())):
         at = 0
         for size in sizes:
             order.append(next_row[size])

@@ -43,13 +43,13 @@ def test_small_sets_need_the_fewest_bins():
         capacity = rng.choice([10, 20, 33])
         sizes = [rng.randrange(1, capacity + 1) for _ in range(rng.randrange(0, 9))]
         counts = counted(sizes, capacity)
-        bins = complete_bins(counts, 100_000)
+        bins = complete_bins(counts)
         assert sorted(itertools.chain(*bins)) == sorted(sizes)
         assert all(sum(b) <= capacity for b in bins)
         assert fewest_bins(np.array(counts)) <= len(bins) == fewest_by_trying_all(sizes, capacity)
     # Best fit needs a third bin here.
     counts = counted([5, 4, 4, 3, 2, 2], 10)
-    assert len(best_fit(counts)) == 3 and len(complete_bins(counts, 1000)) == 2
+    assert len(best_fit(counts)) == 3 and len(complete_bins(counts)) == 2
 
 
 def test_thousands_of_pieces_fill_their_sequences():
@@ -61,7 +61,7 @@ def test_thousands_of_pieces_fill_their_sequences():
         [513] * 1000,
     ):
         counts = counted(sizes, 1024)
-        bins = complete_bins(counts, 200 * len(sizes))
+        bins = complete_bins(counts)
         assert sorted(itertools.chain(*bins)) == sorted(sizes)
         assert len(bins) <= len(best_fit(counts))
         assert len(bins) <= 1.002 * fewest_bins(np.array(counts)) + 1 or min(sizes) >= 200
