@@ -3,13 +3,15 @@
 Every member of a bucket is first compared with one hub, the member that
 meets most others over all buckets.  That joins a large family of copies
 with as many comparisons as it has members.  What stays outside a bucket's
-main group is then compared with every member of another group, in blocks
-of bounded size, so any two items that share a bucket end up in one group
-exactly when a chain of confirmed links joins them.
+main group then meets every member of another group, in blocks of bounded
+size.  A task confirms those pairs itself and passes over items that it has
+joined already, so it emits fewer links than it reads rows.  Any two items
+that share a bucket end up in one group exactly when a chain of confirmed
+links joins them.
 
 Items carry a short ``profile`` of bytes.  ``near`` compares profiles and
 may only reject pairs that cannot be alike; the pairs that pass are
-confirmed on the items themselves.
+confirmed on the items' bodies.
 """
 
 from __future__ import annotations
@@ -54,15 +56,16 @@ def linked_groups(
     spark: SparkSession,
     buckets: DataFrame,
     near: Callable[[np.ndarray, np.ndarray], np.ndarray],
-    confirm: Callable[[DataFrame], DataFrame],
+    bodies: Callable[[DataFrame], DataFrame],
+    alike: Callable[[bytes, bytes], bool],
     tables: RunTables,
 ) -> tuple[DataFrame, DataFrame]:
     """((node, component), links (a, b)) from ``buckets`` (key, node, profile).
 
     ``key`` is a long and ``node`` binary.  ``near`` takes two matrices of
-    profile bytes, row against row.  ``confirm`` takes candidate pairs
-    (a, b) and returns those that are alike.  Nodes without a link are in
-    neither result.
+    profile bytes, row against row.  ``bodies`` takes nodes and returns
+    (node, body), and ``alike`` decides on two bodies.  Nodes without a link
+    are in neither result.
     """
     pair = "x binary, y binary"
 
@@ -72,12 +75,19 @@ def linked_groups(
                 passed = near(_bytes(batch.column("profile")), _bytes(batch.column("hub_profile")))
                 yield batch.select(["x", "y"]).filter(pa.array(passed))
 
-    def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            passed = [alike(x, y) for x, y in zip(batch.column("bx").to_pylist(), batch.column("by").to_pylist())]
+            yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
+
+    def with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows that are near some row of another group in their run."""
         for rows, starts in _whole_runs(batches, ["key", "bx", "by"]):
             rows = rows.combine_chunks()
-            node, profile = rows.column("node").combine_chunks(), _bytes(rows.column("profile"))
+            profile = _bytes(rows.column("profile"))
             group = rows.column("grp").combine_chunks().dictionary_encode().indices.to_numpy()
             asks = rows.column("asks").to_numpy()
+            partner = np.zeros(len(asks), bool)
             # In every run the rows asked come first, and each asking row meets all of them.
             met = np.add.reduceat(~asks, starts, dtype=np.int64)
             asking = np.flatnonzero(asks)
@@ -93,8 +103,39 @@ def linked_groups(
                 apart = group[x] != group[y]
                 x, y = x[apart], y[apart]
                 close = near(profile[x], profile[y])
-                yield pa.RecordBatch.from_arrays([node.take(pa.array(x[close])), node.take(pa.array(y[close]))], ["x", "y"])
+                partner[x[close]] = partner[y[close]] = True
                 at = end
+            yield from rows.filter(pa.array(partner)).to_batches()
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links that join groups of a run, each found by comparing bodies."""
+        for rows, starts in _whole_runs(batches, ["key", "bx", "by"]):
+            rows = rows.combine_chunks()
+            profile, body = _bytes(rows.column("profile")), rows.column("body")
+            group = rows.column("grp").combine_chunks().dictionary_encode().indices.to_pylist()
+            asks = rows.column("asks").to_numpy()
+            root: dict[int, int] = {}
+
+            def group_of(i: int) -> int:
+                g = group[i]
+                while g in root:
+                    g = root[g]
+                group[i] = g
+                return g
+
+            found: list[tuple[int, int]] = []
+            for start, end in zip(starts, [*starts[1:], len(asks)]):
+                root.clear()
+                asked = start + int((~asks[start:end]).sum())
+                for x in range(asked, end):
+                    for y in start + np.flatnonzero(near(profile[x : x + 1], profile[start:asked])):
+                        gx, gy = group_of(x), group_of(y)
+                        if gx != gy and alike(body[x].as_py(), body[y].as_py()):
+                            root[gx] = gy
+                            found.append((x, y))
+            node = rows.column("node").combine_chunks()
+            sides = [node.take(pa.array([f[i] for f in found], pa.int64())) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays(sides, ["x", "y"])
 
     def ordered(pairs: DataFrame) -> DataFrame:
         return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
@@ -107,7 +148,10 @@ def linked_groups(
         F.col("node").alias("x"), "profile", F.col("hub.node").alias("y"), F.col("hub.profile").alias("hub_profile")
     )
     star = tables.save(ordered(star.where("x <> y").mapInArrow(with_hub, pair)))
-    links = tables.save(confirm(star))
+    known = tables.save(bodies(star.select(F.explode(F.array("a", "b")).alias("node")).distinct()))
+    sides = [known.select(F.col("node").alias(n), F.col("body").alias(f"b{side}")) for n, side in (("a", "x"), ("b", "y"))]
+    links = star.join(sides[0], "a").join(sides[1], "b").select("a", "b", "bx", "by")
+    links = tables.save(links.mapInArrow(confirmed, "a binary, b binary"))
     groups = connected_components(spark, links)
 
     # The only pair of a bucket of two has been compared.
@@ -122,18 +166,23 @@ def linked_groups(
     columns = ["key", "bx", "by", "asks", "node", "grp", "profile"]
     asking = mixed.where("grp <> main").withColumn("by", every).withColumn("bx", F.col("own")).withColumn("asks", F.lit(True))
     asked = mixed.withColumn("bx", every).withColumn("by", F.col("own")).withColumn("asks", F.lit(False))
-    meeting = asking.select(columns).unionByName(asked.select(columns))
-    meeting = meeting.repartition("key", "bx", "by").sortWithinPartitions("key", "bx", "by", "asks")
-    rest = ordered(meeting.mapInArrow(across, pair)).join(star, ["a", "b"], "left_anti")
-    more = tables.save(confirm(rest))
-    if more.isEmpty():
+
+    def in_runs(meeting: DataFrame) -> DataFrame:
+        return meeting.repartition("key", "bx", "by").sortWithinPartitions("key", "bx", "by", "asks")
+
+    meeting = in_runs(asking.select(columns).unionByName(asked.select(columns)))
+    kinds = "key long, bx int, by int, asks boolean, node binary, grp binary, profile binary"
+    meeting = tables.save(meeting.mapInArrow(with_partner, kinds))
+    if meeting.isEmpty():
         return groups, links
+    meeting = meeting.join(tables.save(bodies(meeting.select("node").distinct())), "node").select(*columns, "body")
+    more = tables.save(ordered(in_runs(meeting).mapInArrow(joined, pair)))
     # The new links join whole groups, so only groups take part in the second search.
     of_a = groups.select(F.col("node").alias("a"), F.col("component").alias("ga"))
     of_b = groups.select(F.col("node").alias("b"), F.col("component").alias("gb"))
     between = more.join(of_a, "a", "left").join(of_b, "b", "left")
     between = between.select(F.coalesce("ga", "a").alias("a"), F.coalesce("gb", "b").alias("b"))
-    joined = connected_components(spark, between).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    whole = connected_components(spark, between).select(F.col("node").alias("component"), F.col("component").alias("whole"))
     fresh = more.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(groups, "node", "left_anti")
-    everyone = groups.unionByName(fresh.withColumn("component", F.col("node"))).join(joined, "component", "left")
+    everyone = groups.unionByName(fresh.withColumn("component", F.col("node"))).join(whole, "component", "left")
     return tables.save(everyone.select("node", F.coalesce("whole", "component").alias("component"))), links.unionByName(more)

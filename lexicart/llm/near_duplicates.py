@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicart.llm.linking import linked_groups
@@ -132,26 +132,25 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        left, right = batch.column("ta").dictionary_encode(), batch.column("tb").dictionary_encode()
-        texts = []
-        for side in (left, right):
-            words, at = hash_words(side.dictionary)
-            texts.append([shingles(words[i:j], SHINGLE_WORDS) for i, j in zip(at[:-1], at[1:])])
-        pairs = zip(left.indices.to_pylist(), right.indices.to_pylist())
-        alike = [aligned_similarity(texts[0][i], texts[1][j]) >= SIMILARITY for i, j in pairs]
-        yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+        words, at = hash_words(batch.column("text"))
+        items = [shingles(words[i:j], SHINGLE_WORDS).tobytes() for i, j in zip(at[:-1], at[1:])]
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(items, pa.binary())], ["node", "body"])
+
 
+def _alike(a: bytes, b: bytes) -> bool:
+    return aligned_similarity(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) >= SIMILARITY
 
-def _with_node(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("_node", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
+
+def _text_node() -> Column:
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
 
 
 def _classed_texts(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(documents: doc_id, node), (texts: node, doc_id, copies, links, class_id, first)."""
     tables = RunTables(spark, "near-duplicates")
-    own = _with_node(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("_node").alias("node"))
+    own = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), _text_node().alias("node"))
     sketched = tables.save(own.mapInArrow(_sketch, "doc_id long, node binary, keys array<long>, profile binary"))
     # Copies collapse in two steps: repeated rows first, then all rows of a text.
     rows = sketched.groupBy("node", "doc_id").agg(
@@ -163,17 +162,12 @@ def _classed_texts(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, Dat
     )
     buckets = texts.select(F.explode("keys").alias("key"), "node", "profile")
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        pairs = tables.save(pairs)
-        asked = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        asked = asked.join(texts.select("node", "doc_id"), "node")
+    def bodies(nodes: DataFrame) -> DataFrame:
+        asked = nodes.join(texts.select("node", "doc_id"), "node")
         known = own.join(asked, (own["node"] == asked["node"]) & own["doc_id"].eqNullSafe(asked["doc_id"]), "left_semi")
-        known = tables.save(known.groupBy("node").agg(F.first("text").alias("text")))
-        a = known.select(F.col("node").alias("a"), F.col("text").alias("ta"))
-        b = known.select(F.col("node").alias("b"), F.col("text").alias("tb"))
-        return pairs.join(a, "a").join(b, "b").select("a", "b", "ta", "tb").mapInArrow(_confirm, "a binary, b binary")
+        return known.groupBy("node").agg(F.first("text").alias("text")).mapInArrow(_bodies, "node binary, body binary")
 
-    groups, links = linked_groups(spark, buckets, profiles_near, confirm, tables)
+    groups, links = linked_groups(spark, buckets, profiles_near, bodies, _alike, tables)
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
     named = (
         texts.drop("keys", "profile").join(groups, "node", "left").join(degree, "node", "left")
@@ -205,12 +199,12 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def one_of_each_class(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with only the smallest doc_id of every class left."""
     _, texts = _classed_texts(spark, docs)
-    keep = texts.where("first").select(
-        F.col("node").alias("_node"), F.col("doc_id").alias("_first"), (F.col("rows") > 1).alias("_repeated")
-    )
-    kept = _with_node(docs).join(keep, "_node").where(F.col("doc_id").eqNullSafe(F.col("_first")))
-    once = kept.where("NOT _repeated").select(docs.columns)
-    return once.unionByName(kept.where("_repeated").dropDuplicates(["_node"]).select(docs.columns))
+    keep = texts.where("first").select("node", F.col("doc_id").alias("kept"), (F.col("rows") > 1).alias("repeated"))
+    # The caller's columns travel in one struct, so none can clash with these.
+    rows = docs.select(F.struct("*").alias("row"), _text_node().alias("node"))
+    kept = rows.join(keep, "node").where(F.col("row.doc_id").eqNullSafe(F.col("kept")))
+    once = kept.where("NOT repeated").select("row.*")
+    return once.unionByName(kept.where("repeated").dropDuplicates(["node"]).select("row.*"))
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lexicart.llm import near_duplicates as nd
 from lexicart.llm.words import shingles
@@ -84,13 +85,14 @@ def expected(rows):
 
 
 def test_classes_equal_comparing_all_pairs(spark, rows):
-    docs = spark.createDataFrame(rows, "doc_id long, text string, node int")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, node int").withColumn("_node", F.lit(4))
     got = nd.near_duplicate_classes(spark, docs).collect()
     want = sorted(((r[0], c) for r, c in zip(rows, expected(rows))), key=str)
     assert sorted(((r["doc_id"], r["class_id"]) for r in got), key=str) == want
     kept = nd.one_of_each_class(spark, docs)
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(expected(rows)))
+    assert {(r["node"], r["_node"]) for r in kept.collect()} == {(7, 4)}
 
 
 def test_empty_table(spark):
