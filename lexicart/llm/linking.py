@@ -35,7 +35,7 @@ def _bytes(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
 
-def _whole_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+def whole_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Sorted batches regrouped so that none splits a run of equal ``keys``, each with the starts of its runs."""
     held = None
     for batch in batches:
@@ -82,7 +82,7 @@ def linked_groups(
 
     def with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rows that are near some row of another group in their run."""
-        for rows, starts in _whole_runs(batches, ["key", "bx", "by"]):
+        for rows, starts in whole_runs(batches, ["key", "bx", "by"]):
             rows = rows.combine_chunks()
             profile = _bytes(rows.column("profile"))
             group = rows.column("grp").combine_chunks().dictionary_encode().indices.to_numpy()
@@ -109,7 +109,7 @@ def linked_groups(
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links that join groups of a run, each found by comparing bodies."""
-        for rows, starts in _whole_runs(batches, ["key", "bx", "by"]):
+        for rows, starts in whole_runs(batches, ["key", "bx", "by"]):
             rows = rows.combine_chunks()
             profile, body = _bytes(rows.column("profile")), rows.column("body")
             group = rows.column("grp").combine_chunks().dictionary_encode().indices.to_pylist()
