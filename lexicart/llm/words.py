@@ -137,9 +137,10 @@ def simhash_runs(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.n
     at = 0
     while at < len(start):
         base = start[at]
-        upto = max(at + 1, int(np.searchsorted(end, base + 16384, "right")))
+        upto = max(at + 1, int(np.searchsorted(end, base + 4096, "right")))
         if end[upto - 1] - base < 1 << 16:
-            counts = BitCounts(hashes[base : end[upto - 1]], lane=16)
+            lane = 8 if (end[at:upto] - start[at:upto]).max() < 256 else 16
+            counts = BitCounts(hashes[base : end[upto - 1]], lane)
             out[at:upto] = counts.majority(start[at:upto] - base, end[at:upto] - base, end[at:upto] - start[at:upto])
         else:
             size = int(end[at] - base)
