@@ -21,14 +21,17 @@ from pyspark.sql import functions as F
 
 from lexicart import session
 from lexicart.functions.dates import iso_date
-from lexicart.functions.text import is_valid_term
+from lexicart.functions.text import fold_case, is_valid_term, word_tokens
 from lexicart.operators import graph as G
 from lexicart.operators.matching import mentions_term
 from lexicart.operators.mentions import mentions
 from lexicart.operators.network import bipartite_components, pagerank
 from lexicart.operators.pairs import pairs_within
+from lexicart.operators.sizing import broadcast_if_small
+from lexicart.operators.spelling import one_edit_apart
 from lexicart.operators.validation import require_empty, validate_catalogue
 from lexicart.sources import graph_files
+from lexicart.sources.graph_document import read_document, save_document
 from lexicart.sources.json_feed import parse_feed
 from lexicart.sources.tables import ARTICLE, TRIAL, Catalogue, load_catalogue, read_table
 
@@ -90,6 +93,16 @@ def mention_graph(spark: SparkSession, data_dir: str, folder: str | None = None)
     return mention_graph_from(spark, cat, folder or session.run_folder(spark, "mention_graph"))
 
 
+def mention_graph_json_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Save the mention graph as the current JSON document of ``folder`` and read it back.
+
+    A run that fails, or stops, leaves the document saved before in place.
+    """
+    graph = mention_graph(spark, data_dir)
+    path = save_document(spark, graph, folder or session.run_folder(spark, "mention_graph_json_export"))
+    return read_document(spark, path)
+
+
 def most_diverse_journal(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The journal mentioning most distinct drugs (strict mention rules)."""
     cat = load_catalogue(spark, data_dir)
@@ -145,6 +158,24 @@ def journal_ref_counts(spark: SparkSession, data_dir: str, saved: DataFrame | No
     return counts.select("atccode", "journal_name", "date", F.col("ref_count").cast("bigint"))
 
 
+def drug_spelling_variants(spark: SparkSession, data_dir: str, min_length: int = 6) -> DataFrame:
+    """Title words one character away from a dictionary name, likely misspellings that exact matching misses.
+
+    (word, drug, n_rows): the word in folded case, the name as stored, and the
+    number of article and trial rows whose title holds the word.  Names of
+    letters and digits with at least ``min_length`` characters take part;
+    words that are dictionary names themselves do not.
+    """
+    cat = load_catalogue(spark, data_dir)
+    words = cat.publications().select(F.explode(word_tokens(fold_case("title"))).alias("word"))
+    words = words.groupBy("word").agg(F.count(F.lit(1)).alias("n_rows"))
+    names = cat.drugs.where(F.col("drug").isNotNull()).select("drug", fold_case("drug").alias("term")).distinct()
+    unknown = words.join(broadcast_if_small(names.select(F.col("term").alias("word"))), "word", "left_anti")
+    terms = names.where(F.col("drug").rlike(r"^[A-Z0-9]+\z") & (F.length("drug") >= min_length))
+    found = one_edit_apart(unknown.select("word"), terms.select("term"))
+    return found.join(words, "word").join(broadcast_if_small(terms), "term").select("word", "drug", "n_rows")
+
+
 def drug_journals(found: DataFrame) -> DataFrame:
     """Distinct (atccode, journal_name) pairs of mentions with a journal."""
     return (

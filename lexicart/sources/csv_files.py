@@ -34,20 +34,34 @@ def read_publication_csv(
     """Read CSV files with a header under ``path``.
 
     ``multiline`` allows quoted line breaks, at the cost of reading each file
-    in one task.
+    in one task.  Lines of white space alone are skipped in both modes; any
+    other line that doesn't fit the schema fails the read.
     """
-    return (
-        spark.read.schema(schema)
+    reader = (
+        spark.read
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", multiline)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST")
         .option("enforceSchema", True)
+    )
+    if not multiline:
+        return reader.schema(schema).option("mode", "FAILFAST").csv(path)
+    # In this mode the parser takes a white-space line for a record of one field.
+    raw = "_unfitting_record"
+    rows = (
+        reader.schema(T.StructType([*schema.fields, T.StructField(raw, T.StringType())]))
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", raw)
+        .option("columnPruning", False)
         .csv(path)
     )
+    blank = F.col(raw).rlike(r"^\s*$") & F.coalesce(F.col(schema[0].name).cast("string").rlike(r"^\s*$"), F.lit(True))
+    fails = F.raise_error(F.concat(F.lit("a CSV record doesn't fit the schema: "), F.col(raw))).cast("boolean")
+    kept = F.when(F.col(raw).isNull(), F.lit(True)).when(blank, F.lit(False)).otherwise(fails)
+    return rows.where(kept).select(*schema.fieldNames())
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = False) -> DataFrame:

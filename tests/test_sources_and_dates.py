@@ -8,6 +8,7 @@ import pytest
 
 from lexicart.functions.dates import publication_date_parts, sale_date
 from lexicart.plans.ingest_jobs import publications_from_csv
+from lexicart.sources import csv_files
 from lexicart.sources.json_feed import parse_feed, read_feed_files
 
 D = datetime.date
@@ -190,3 +191,21 @@ def test_dates_do_not_depend_on_the_parser_policy(spark):
         spark.conf.set("spark.sql.legacy.timeParserPolicy", previous)
     assert results["CORRECTED"] == results["EXCEPTION"]
     assert [r["d"] for r in results["EXCEPTION"]] == [None, None, None, None, D(2021, 1, 9), None]
+
+
+def test_white_space_lines_are_skipped_in_both_modes(spark, tmp_path):
+    path = tmp_path / "articles.csv"
+    path.write_text('id,title,date,journal\n1,"a, ""b""\\",1/1/2020,J\n\n  \n2,c,,\n\t\t\n', encoding="utf-8")
+    want = [("1", 'a, "b"\\', "1/1/2020", "J"), ("2", "c", None, None)]
+    for multiline in (False, True):
+        rows = csv_files.read_publication_csv(spark, str(path), csv_files.ARTICLES_FILE, multiline)
+        assert sorted(map(tuple, rows.collect())) == want
+        assert rows.count() == 2 and [r["title"] for r in rows.select("title").orderBy("title").collect()] == [want[0][1], "c"]
+
+
+def test_other_unfitting_lines_fail_in_both_modes(spark, tmp_path):
+    path = tmp_path / "drugs.csv"
+    path.write_text("atccode,drug\nX01,A\nX02\n", encoding="utf-8")
+    for multiline in (False, True):
+        with pytest.raises(Exception, match="MALFORMED|fit the schema"):
+            csv_files.read_csv_table(spark, str(path), csv_files.DRUGS_FILE, multiline).collect()
