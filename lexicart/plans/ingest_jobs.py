@@ -147,6 +147,12 @@ def journal_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.where(F.size("variants") > 1)
 
 
+def title_terms(pubs: DataFrame) -> DataFrame:
+    """(term, n_rows): every lower-case word of the titles with the number of rows that hold it."""
+    words = F.array_distinct(F.transform(F.regexp_extract_all("title", F.lit(WORD_RUN), 0), F.lower))
+    return pubs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def frequent_title_terms(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
     """Lower-cased title words found in at least ``min_share`` of publication rows.
 
@@ -155,8 +161,6 @@ def frequent_title_terms(spark: SparkSession, data_dir: str, min_share: float =
     """
     pubs = load_catalogue(spark, data_dir).publications()
     n = pubs.count()
-    words = F.array_distinct(F.transform(F.regexp_extract_all("title", F.lit(WORD_RUN), 0), F.lower))
-    counts = pubs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_rows"))
-    return counts.where(F.col("n_rows") >= F.lit(min_share * n))
+    return title_terms(pubs).where(F.col("n_rows") >= F.lit(min_share * n))
 
 

@@ -223,13 +223,17 @@ def unmentioned_drugs(spark: SparkSession, data_dir: str, saved: DataFrame | Non
 
 def drug_mention_summary(spark: SparkSession, data_dir: str, saved: DataFrame | None = None) -> DataFrame:
     """Article, trial and journal counts per dictionary code; zero when unmentioned."""
-    cat = load_catalogue(spark, data_dir)
-    stats = known_mentions(spark, data_dir, saved).groupBy("atccode").agg(
+    return mention_summary(load_catalogue(spark, data_dir).drugs, known_mentions(spark, data_dir, saved))
+
+
+def mention_summary(drugs: DataFrame, found: DataFrame) -> DataFrame:
+    """``drug_mention_summary`` of a dictionary and its mentions."""
+    stats = found.groupBy("atccode").agg(
         F.count(F.when(F.col("kind") == ARTICLE, 1)).alias("n_articles"),
         F.count(F.when(F.col("kind") == TRIAL, 1)).alias("n_trials"),
         F.count_distinct("journal").alias("n_journals"),
     )
-    codes = cat.drugs.select("atccode").distinct()
+    codes = drugs.select("atccode").distinct()
     return codes.join(stats, "atccode", "left").select(
         "atccode",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_articles", "n_trials", "n_journals")],

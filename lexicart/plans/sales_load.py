@@ -22,7 +22,7 @@ from lexicart.sources.manifest import Manifest
 _LINE = (
     "date date, order_id long, client_id long, prod_id long, prod_price decimal(18,2), prod_qty int, ingested_at timestamp"
 )
-_PLACE = ", load string, load_day date"
+_PLACE = ", load_day date, load string"
 SCHEMAS = {
     "clean": _LINE + _PLACE,
     "rejected": _LINE.replace("date date", "date string") + _PLACE,
@@ -59,8 +59,9 @@ class SalesStore:
         run = self.manifest.new_run()
 
         def write(table: str, rows: DataFrame) -> None:
-            spread = rows.hint("rebalance", F.col("load_day"))
-            spread.write.partitionBy("load_day").parquet(f"{self.manifest.folder}/{table}/load={run}")
+            # Sorted by day, so that reading some days opens only the files and row groups that hold them.
+            by_day = rows.repartitionByRange("load_day").sortWithinPartitions("load_day")
+            by_day.write.parquet(f"{self.manifest.folder}/{table}/load={run}")
 
         loaded = F.col("sale_day").isNotNull()
         write("clean", distinct.where(loaded).withColumn("date", F.col("sale_day")).drop("copies", "sale_day"))
