@@ -7,8 +7,10 @@ a page is all its text outside the template and outside boilerplate
 elements, whatever containers, lists or tables hold it.
 
 Boilerplate elements (menus, headers, footers, sidebars, notices, adverts,
-forms, scripts, comments) are known by their tag or by a word of their
-class, id or role.
+forms, scripts, comments) are known by their tag or, for containers, by a word
+of their class, id or role.  A container that holds the page's article or main
+element is layout, whatever its class says, and so is one whose class only
+tells that it has such parts ("with-sidebar").
 
 Defined results: a null page has an empty text; white space inside a block
 becomes one space, and blocks are joined by one; copies of a page count once
@@ -63,6 +65,14 @@ _BOILERPLATE_WORDS = {
     "promotion", "recommended", "related", "respond", "search", "share", "sharing", "sidebar", "signup", "social",
     "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+# Blocks of text, which a word of their class never marks as boilerplate.
+_TEXT_BLOCKS = {
+    "article", "blockquote", "body", "caption", "dd", "dt", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6", "html", "main",
+    "p", "pre", "summary", "td", "th", "tr",
+}
+# Before a listed word, these say what an element has, not what it is.
+_QUALIFIERS = {"has", "no", "with", "without"}
+_PAGE_HEADERS = {"header", "page-header", "site-header", "top-header"}
 # An open element of the first kind ends where one of the second kind starts.
 _ENDED_BY = {
     "p": _BLOCK, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
@@ -73,15 +83,19 @@ _ENDED_BY = {
 class Node:
     """A block element: its label, child blocks, and the text runs between them."""
 
-    __slots__ = ("tag", "label", "parts", "boilerplate")
+    __slots__ = ("tag", "label", "parts", "boilerplate", "by_class", "header")
 
     def __init__(self, tag: str, marks: str = "", hidden: bool = False) -> None:
-        words = set(_WORDS.findall(marks.lower()))
+        names = marks.lower().split()
+        words = [set(_WORDS.findall(name)) for name in names]
         self.tag = tag
-        self.label = tag + ("." + ".".join(sorted(words)) if words else "")
+        self.label = tag + "".join("." + w for w in sorted(set().union(*words)))
         self.parts: list[Node | str] = []
-        whole = tag in ("article", "main", "body", "html")
-        self.boilerplate = hidden or tag in _BOILERPLATE_TAGS or (not whole and not words.isdisjoint(_BOILERPLATE_WORDS))
+        self.header = tag == "header" or (tag in _BLOCK and not _PAGE_HEADERS.isdisjoint(names))
+        self.by_class = tag in _BLOCK - _TEXT_BLOCKS and any(
+            not w.isdisjoint(_BOILERPLATE_WORDS) and w.isdisjoint(_QUALIFIERS) for w in words
+        )
+        self.boilerplate = hidden or tag in _BOILERPLATE_TAGS or self.by_class
 
 
 def parse(html: str) -> Node:
@@ -131,6 +145,10 @@ def parse(html: str) -> Node:
             end = re.compile(rf"</{tag}[^>]*>|\Z", re.IGNORECASE).search(html, at)
             at = end.end()
             continue
+        if tag == "main" or tag == "article" and _BOILERPLATE_WORDS.isdisjoint(_WORDS.findall(marks.lower())):
+            for _, around in open_nodes:
+                if around.by_class and around.tag not in _BOILERPLATE_TAGS:
+                    around.boilerplate = False
         if tag in _BLOCK or node.boilerplate:
             parent.parts.append(node)
             open_nodes.append((tag, node))
@@ -153,7 +171,8 @@ def text_runs(root: Node) -> Iterator[tuple[str, str]]:
             yield path, text
         if i < len(parts):
             todo.append((node, i + 1, path, ""))
-            if not parts[i].boilerplate and not (parts[i].tag == "header" and "article" not in path and "main" not in path):
+            in_main = "/article" in path or "/main" in path  # labels begin with the tag
+            if not parts[i].boilerplate and (in_main or not parts[i].header):
                 todo.append((parts[i], 0, f"{path}/{parts[i].label}", ""))
 
 

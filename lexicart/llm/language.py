@@ -30,7 +30,9 @@ SAMPLE_ROWS = 200
 SAMPLE_CHARS = 40_000
 BLOCK_CHARS = 2048
 _BATCH_CHARS = 4_000_000
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+# Word characters that are neither letters nor decimal digits, such as superscripts and fractions.
+_NUMBERS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+_NOT_LETTERS = re.compile(rf"[\W\d_{_NUMBERS}]+")
 UNKNOWN = "und"
 
 
@@ -173,7 +175,8 @@ def labelled_samples(labelled: DataFrame, rows: int = SAMPLE_ROWS, chars: int =
 
 
 def predict_languages(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
-    """``docs`` (with text) plus lang_pred and score."""
+    """``docs`` (with text) plus lang_pred and score, which replace columns of those names."""
+    docs = docs.drop("lang_pred", "score")
     schema = docs.drop("text").withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
     names = docs.drop("text").columns
 

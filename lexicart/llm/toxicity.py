@@ -134,8 +134,12 @@ class ToxicityChain:
         return out
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with a probability column p_<category> for each category and the flag ``is_toxic``."""
+        """``docs`` with a probability column p_<category> for each category and the flag ``is_toxic``.
+
+        They replace columns of the same names.
+        """
         new = {f"p_{c}": F.lit(0.0) for c in self.categories} | {"is_toxic": F.lit(True)}
+        docs = docs.drop(*new)
         schema = docs.withColumns(new).schema
         known = np.unique(np.concatenate([np.zeros(0, np.uint64), *[m.words for m in self.models if isinstance(m, LogisticModel)]]))
         flags = np.zeros(1 << 16, bool)

@@ -28,6 +28,19 @@ def test_markup_references_and_white_space():
     assert ht.main_text("<div>" * 20000 + "deep") == "deep"
 
 
+def test_layout_classes_do_not_hide_the_article():
+    for html in (
+        "<div class='content with-sidebar'><p>Text</p><div class=sidebar>no</div></div>",
+        "<div class='post has-comments'><p>Text</p><div id=comments><article class=comment>no</article></div></div>",
+        "<div class='page sidebar-right'><article><p>Text</p></article><div class='widget'>no</div></div>",
+        "<p class='share-price'>Text</p>", "<p><span class='search'>Text</span></p>",
+        "<div class='header'>no</div><p>Text", "<div class='main wrapper'><header>no</header><p>Text</div>",
+        "<main><header>Text</header></main><header>no</header>",
+        "<div class='social share'>no</div><p>Text", "<div class='comments'>no <p>no</div>Text",
+    ):
+        assert ht.main_text(html) == "Text", html
+
+
 def test_constant_nodes_are_template_and_varying_slots_content(spark):
     pages = [page(i, f"<h1>Head {i}</h1><p>Text {i} of many words here<p>By our staff<p><b>More {i}</p>") for i in range(6)]
     assert texts(spark, pages) == [f"Head {i} Text {i} of many words here More {i}" for i in range(6)]

@@ -37,7 +37,7 @@ def test_held_out_texts_and_odd_rows(spark, tmp_path):
     rng = random.Random(5)
     names = sorted(PARTS)
     rows = [(i, speak(rng, PARTS[names[i % 3]], rng.choice([12, 60, 900])), names[i % 3]) for i in range(300)]
-    rows += [(300, None, "aa"), (301, "12 .. 3", "aa"), (302, "", None), (None, rows[0][1], None)] + [rows[0]] * 20
+    rows += [(300, None, "aa"), (301, "12 .. 3 x² ½".replace("x", ""), "aa"), (302, "", None), (None, rows[0][1], None)] + [rows[0]] * 20
     spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
     got = lg.document_languages(spark, str(tmp_path)).collect()
     assert len(got) == len(rows)
@@ -59,4 +59,5 @@ def test_long_texts_leave_room_for_all_others(spark):
 def test_no_labelled_text(spark):
     docs = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     assert lg.labelled_samples(docs) == {}
-    assert lg.predict_languages(docs.select("doc_id", "text"), {}).collect()[0]["lang_pred"] == "und"
+    clashing = docs.selectExpr("doc_id", "text", "'x' AS lang_pred", "1 AS score")
+    assert [tuple(r) for r in lg.predict_languages(clashing, {}).collect()] == [(1, "und", 0.0)]

@@ -41,5 +41,5 @@ def test_held_out_texts(spark):
 def test_no_labels(spark):
     empty = spark.createDataFrame([], "text string, junk int, toxic int")
     chain = tx.fit_chain(empty, ["junk", "toxic"])
-    got = chain.score(spark.createDataFrame([(1, "a")], "doc_id long, text string")).collect()
+    got = chain.score(spark.createDataFrame([(1, "a", "x")], "doc_id long, text string, is_toxic string")).collect()
     assert [(r["p_toxic"], r["is_toxic"]) for r in got] == [(0.0, False)]
