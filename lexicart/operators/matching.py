@@ -10,6 +10,10 @@ the candidate pairs only.
 Terms with no word character are keyed by their first character instead
 (see ``find_mentions``).
 
+A dictionary too large to broadcast is joined by shuffling the tokens.  Only
+tokens that may start a term are shuffled, and each carries a digest of its
+text rather than the text; see ``sharing_a_key``.
+
 Each term row has one key and each text's tokens are distinct, so one
 (term row, text row) pair yields at most one output row however often the
 term occurs; repeated term rows and repeated text rows each count.
@@ -34,6 +38,11 @@ _FOLD = "_mfold"
 _PATTERN = "_mpattern"
 _SINGLE = "_msingle"
 _TEXT = "_mtext"
+_DIGEST = "_mdigest"
+_BITS = "_mbits"
+
+# Slots of the filter that tells which words start a term: one bit each, 16 MB in all.
+FILTER_SLOTS = 1 << 27
 
 
 def prepare_terms(terms: DataFrame, term_col: str) -> DataFrame:
@@ -48,6 +57,32 @@ def prepare_terms(terms: DataFrame, term_col: str) -> DataFrame:
     )
 
 
+def _that_may_match(keyed: DataFrame, terms: DataFrame) -> DataFrame:
+    """``keyed`` without most rows whose key no term has, by a bitmap of fixed size."""
+    slot = F.pmod(F.xxhash64(_KEY), F.lit(FILTER_SLOTS)) + 1
+    place, bucket = F.bitmap_bit_position(slot), F.bitmap_bucket_number(slot)
+    bitmaps = terms.groupBy(bucket.alias("_mbucket")).agg(F.bitmap_construct_agg(place).alias(_BITS))
+    byte = F.substring(F.col(_BITS), (F.floor(place / 8) + 1).cast("int"), F.lit(1))
+    is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (place % 8).cast("int")) == 1
+    return keyed.join(F.broadcast(bitmaps), bucket == F.col("_mbucket")).where(is_set).select(*keyed.columns)
+
+
+def sharing_a_key(texts: DataFrame, text_col: str, keys: Column, terms: DataFrame, key_col: str, small: bool) -> DataFrame:
+    """Rows of ``texts`` x ``terms`` where the term's key is among the text's distinct ``keys``.
+
+    ``keys`` must follow from ``text_col`` alone.  ``small`` terms are
+    broadcast.  Otherwise (key, text digest) rows meet the terms, and each text
+    is fetched once for the terms found, however many keys it has.
+    """
+    terms = terms.withColumnRenamed(key_col, _KEY)
+    if small or texts.isStreaming:
+        return texts.withColumn(_KEY, F.explode(keys)).join(F.broadcast(terms) if small else terms, _KEY)
+    marked = texts.withColumn(_DIGEST, F.unhex(F.md5(F.col(text_col).cast("binary"))))
+    keyed = _that_may_match(marked.select(_DIGEST, F.explode(keys).alias(_KEY)), terms)
+    # Texts that repeat share their digest: their keys count once, their rows all come back.
+    return marked.join(keyed.distinct().join(terms, _KEY), _DIGEST).drop(_DIGEST)
+
+
 def find_mentions(
     texts: DataFrame,
     terms: DataFrame,
@@ -75,12 +110,10 @@ def find_mentions(
     keyless = prepared.where(F.col(_KEY) == "")
     size = side_size(prepared, {"keyless": F.count(F.when(F.col(_KEY) == "", 1))})
     small = fits_broadcast(size, broadcast_rows, broadcast_bytes)
-    keyed_side = F.broadcast(keyed) if small else keyed
 
     present = texts.where(F.col(text_col).isNotNull())
     folded_texts = (spread(present) if spread_texts else present).withColumn(_TEXT, T.fold_case(text_col))
-    tokens = folded_texts.withColumn(_KEY, F.explode(T.word_tokens(F.col(_TEXT))))
-    candidates = tokens.join(keyed_side, _KEY)
+    candidates = sharing_a_key(folded_texts, _TEXT, T.word_tokens(F.col(_TEXT)), keyed, _KEY, small)
     verified = candidates.where(F.col(_SINGLE) | F.regexp_like(F.col(_TEXT), F.col(_PATTERN)))
     out = verified.select(*text_cols, *term_cols)
 
@@ -94,8 +127,7 @@ def find_mentions(
         chars = F.array_distinct(
             F.regexp_extract_all(F.regexp_replace(F.col(_TEXT), T.WORD_RUN, ""), F.lit("(?s)."), 0)
         )
-        text_chars = folded_texts.withColumn(_KEY, F.explode(chars))
-        extra = text_chars.join(F.broadcast(rare) if small else rare, _KEY).where(
+        extra = sharing_a_key(folded_texts, _TEXT, chars, rare, _KEY, small).where(
             F.regexp_like(F.col(_TEXT), F.col(_PATTERN))
         )
         out = out.unionByName(extra.select(*text_cols, *term_cols))

@@ -55,8 +55,9 @@ def repartition_input(spark: SparkSession, data_dir: str, partitions: int | None
 
 def articles_json_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Flat article rows of the JSON feed files; unparsable files go to a rejected table."""
-    articles, rejected = parse_feed(read_table(spark, data_dir, "article_files"))
-    rejected.write.parquet(f"{folder or session.run_folder(spark, 'articles_json_ingest')}/rejected_files")
+    folder = folder or session.run_folder(spark, "articles_json_ingest")
+    articles, rejected = parse_feed(read_table(spark, data_dir, "article_files"), folder)
+    rejected.write.parquet(f"{folder}/rejected_files")
     return articles
 
 

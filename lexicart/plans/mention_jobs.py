@@ -285,11 +285,6 @@ def whole_word_filter(spark: SparkSession, data_dir: str, term: str = "KORVEXALI
 # ---------------------------------------------------------------- graph variants
 
 
-def feed_articles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(articles, rejected files) of the article feed table of ``data_dir``."""
-    return parse_feed(read_table(spark, data_dir, "article_files"))
-
-
 def _ordered(pubs: DataFrame, src: int) -> DataFrame:
     """Add the list order and bucket of table publications (source ``src``)."""
     ord_type = "struct<src:int,line_no:bigint,path:string,pos:int>"
@@ -311,7 +306,7 @@ def mention_graph_with_json_articles(spark: SparkSession, data_dir: str, folder:
     """
     cat = load_catalogue(spark, data_dir)
     folder = folder or session.run_folder(spark, "mention_graph_with_json_articles")
-    feed, rejected = feed_articles(spark, data_dir)
+    feed, rejected = parse_feed(read_table(spark, data_dir, "article_files"), folder)
     table_pubs = _ordered(cat.publications(), 0)
     feed_pubs = feed.select(
         F.lit(ARTICLE).alias("kind"),

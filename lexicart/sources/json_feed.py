@@ -51,14 +51,20 @@ def _parsed(files: DataFrame) -> DataFrame:
     return files.select("path", F.when(whole, read["items"]).alias("items"))
 
 
-def parse_feed(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_feed(files: DataFrame, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(articles, rejected) from feed files (path, body).
 
+    With a ``folder``, each file is parsed once: the parsed files are written
+    there and both results read them.
+
     ``articles``: path, pos (0-based in its array), id as text (a JSON number
     becomes its digits), title, date, journal (null when missing).
     ``rejected``: path of every file that still fails to parse.
     """
     parsed = _parsed(files)
+    if folder:
+        parsed.write.parquet(f"{folder}/parsed_files")
+        parsed = files.sparkSession.read.schema(parsed.schema).parquet(f"{folder}/parsed_files")
     articles = parsed.where(F.col("items").isNotNull()).select(
         "path", F.posexplode("items").alias("pos", "item")
     ).select(
