@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 from lexicart.llm import html_text as ht
 
 
@@ -72,3 +75,48 @@ def test_every_page_has_a_row(spark):
     assert got == {(i, u): f"Story {i} goes on" if i < 12 else "no host" if i == 20 else "" for i, u, _ in rows}
     assert ht.extract_pages(spark, data).count() == len(rows)
     assert ht.extract_pages(spark, data.limit(0)).count() == 0
+
+
+def test_alignment_is_worth_what_trying_all_pairings_finds():
+    rng = random.Random(4)
+
+    def tree(depth):
+        element = ht.Element(rng.choice("aab"), rng.choice("xy"), Counter(rng.sample("123", rng.randrange(2))))
+        element.children = [tree(depth - 1) for _ in range(rng.randrange(4) if depth else 0)]
+        return element
+
+    def best(a, b):
+        return ht.likeness(a, b) and ht.likeness(a, b) + best_rows(a.children, b.children)
+
+    def best_rows(a, b):
+        if not a or not b:
+            return 0
+        return max(best_rows(a[1:], b), best_rows(a, b[1:]), best(a[0], b[0]) + best_rows(a[1:], b[1:]))
+
+    for _ in range(200):
+        a, b = tree(3), tree(3)
+        b.tag = a.tag
+        pairs = ht.align(a, b)
+        assert sum(ht.likeness(*pair) for pair in pairs) == best(a, b)
+        assert len({id(x) for x, _ in pairs}) == len({id(y) for _, y in pairs}) == len(pairs)
+
+
+def test_constant_texts_keep_their_slot_where_pages_differ_in_shape(spark):
+    rng = random.Random(1)
+    pages, want = [], []
+    for i in range(30):
+        before, after = ([f"{side} {i} {n}" for n in range(rng.randrange(1, 6))] for side in ("before", "after"))
+        part = "<div class='box'><p>Weather today</div>" if i % 2 else ""
+        body = "".join(f"<p>{t}" for t in [*before, "By our staff", *after])
+        pages.append(f"<div id='story-{'abcdefgh'[i % 8]}'>{part}<h1>Head {i}</h1>{body}</div><div>Printed in Oslo</div>")
+        # A text on half of the pages is no template.
+        want.append(" ".join([*(["Weather today"] if part else []), f"Head {i}", *before, *after]))
+    assert texts(spark, pages) == want
+
+
+def test_long_and_deep_pages_are_aligned(spark):
+    pages = [page(i, f"<p>Story {i}<p>By our staff") for i in range(40)]
+    pages += [page(40, "".join(f"<p>item {n}" for n in range(9000))), "<div>" * 5000 + "deep"]
+    got = texts(spark, pages)
+    assert got[:40] == [f"Story {i}" for i in range(40)] and got[41] == "deep"
+    assert got[40] == " ".join(f"item {n}" for n in range(9000))
