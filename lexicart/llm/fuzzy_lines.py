@@ -2,13 +2,11 @@
 
 A line is normalised to its lower-case words.  Equal lines collapse first.
 Every distinct line gets a 64-bit SimHash, the majority of its words' hashes.
-Lines are joined where one of the three rarest words of each is the same and
-one of eight SimHash blocks is equal; for a word whose lines fit in one task,
-the task compares whole SimHashes, which finds all that the blocks would and
-more.  Pairs that differ in at most ``MOST_BITS`` bits are candidates, and
-their edit similarity over words, twice the matched words over all words of
-both, decides.  Of every connected group one occurrence stays: the first by
-document and line.
+Lines meet where two of the four rarest words of each are the same, however
+many lines there are.  Of those that meet, pairs whose SimHashes differ in at
+most ``MOST_BITS`` bits are candidates, and their edit similarity over words,
+twice the matched words over all words of both, decides.  Of every connected
+group one occurrence stays: the first by document and line.
 
 Defined results: lines without a word stay; lines of one to four words
 collapse only with equal ones, since likeness between so few words is
@@ -17,18 +15,18 @@ document, so both keep the same lines; a document may end up with an empty
 text but never disappears.
 
 Measured on 70,796 distinct lines against a lossless search, candidates held
-97% of all pairs of edit similarity 0.8, and 89% of those with a line of five
-to seven words.
+97% of all pairs of edit similarity 0.8.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicart.llm.linking import linked_groups, whole_runs
@@ -41,14 +39,13 @@ MIN_WORDS = 5
 EDIT_SIMILARITY = 0.8
 # 2 m / (n + n') >= s and m / (n + n' - m) >= s / (2 - s) say the same of m matched words.
 _LEAST = EDIT_SIMILARITY / (2 - EDIT_SIMILARITY)
-RARE_WORDS = 3
-MOST_BITS = 14
-# Lines with a word that occurs no more often than this meet in one task.
+RARE_WORDS = 4
+MOST_BITS = 16
+# Up to so many lines that meet are compared at once; more are left to the linking, which finds the same pairs.
 TASK_LINES = 2048
-_BLOCKS = 8
-# Enough slots to tell rare words from common ones up to tens of gigabytes; beyond, more words count as common.
+# Enough slots to tell rare words from common ones up to tens of gigabytes.
 _SLOT_BITS = 21
-_LINE = "doc binary, doc_id long, line int, node binary, simhash binary, keys array<long>, block_keys array<long>"
+_LINE = "doc binary, doc_id long, line int, node binary, simhash binary, rare array<long>"
 
 
 def _slots(words: np.ndarray) -> np.ndarray:
@@ -72,7 +69,7 @@ def word_counts(texts: DataFrame) -> np.ndarray:
 
 
 class RareWords:
-    """Finds the rarest words of lines and tells whether the lines of a word fit in one task.
+    """Finds the rarest words of lines.
 
     Words are renamed so that rarer ones have smaller names: the rank of
     their slot, by count, and then the rest of the hash.
@@ -85,26 +82,35 @@ class RareWords:
         order = np.argsort(counts, kind="stable")
         self.rank = np.empty(len(counts), np.uint32)
         self.rank[order] = np.arange(len(counts), dtype=np.uint32)
-        # Ranks from which words occur more than once, and too often for one task.
-        self.again, self.common = np.searchsorted(counts[order], [2, TASK_LINES + 1])
+        # The rank from which words occur more than once.
+        self.again = np.searchsorted(counts[order], 2)
 
-    def find(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """A column of names for each of the rarest different words of every line, which begin at ``starts``.
+    def find(self, words: np.ndarray, starts: np.ndarray, most: int = 3) -> np.ndarray:
+        """Names of the ``most`` rarest different words of every line, a column for each; lines begin at ``starts``.
 
         A word that occurs once can't be in another line and is left out;
         names of words that a line lacks are the greatest there is.
         """
         names = (self.rank[_slots(words)].astype(np.uint64) << self._REST) | (words & np.uint64((1 << int(self._REST)) - 1))
         names[names < np.uint64(int(self.again) << int(self._REST))] = self.NONE
-        found = np.full((RARE_WORDS, len(starts)), self.NONE)
+        found = np.full((most, len(starts)), self.NONE)
         size = np.diff(np.append(starts, len(words)))
-        for i in range(RARE_WORDS if len(starts) else 0):
+        for i in range(most if len(starts) else 0):
             found[i] = np.minimum.reduceat(names, starts)
             names[names == np.repeat(found[i], size)] = self.NONE
         return found
 
-    def is_common(self, names: np.ndarray) -> np.ndarray:
-        return names >> self._REST >= self.common
+
+def meeting_keys(rare: Column) -> Column:
+    """The keys at which a line meets others: each two of its rarest words.
+
+    A line with fewer than ``RARE_WORDS`` of them, such as one word said over
+    and over, also has a key for each single one.
+    """
+    words = [F.get(rare, F.lit(i)) for i in range(RARE_WORDS)]
+    pairs = [F.when(b.isNotNull(), F.xxhash64(a, b)) for a, b in combinations(words, 2)]
+    single = [F.when(words[-1].isNull(), word) for word in words[:-1]]
+    return F.array_compact(F.array(*pairs, *single))
 
 
 def _near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -169,28 +175,21 @@ def _split_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return text[keep], number[keep], words, np.append(start, len(words)), node
 
 
-def _line_keys(counts: np.ndarray):
-    """A function that turns documents into their lines, with the keys at which those of five words or more meet."""
+def _lines(counts: np.ndarray):
+    """A function that turns documents into their lines, with the rarest words of those of five words or more."""
     rare_words = RareWords(counts)
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text, number, words, bounds, node = _split_lines(batch.column("text"))
             simhash = simhash_runs(words, bounds[:-1], bounds[1:])
-            rare = rare_words.find(words, bounds[:-1])
-            n = len(text)
+            rare = rare_words.find(words, bounds[:-1], RARE_WORDS)
             use = ((np.diff(bounds) >= MIN_WORDS) & (rare != rare_words.NONE)).T
-            line, rare = np.nonzero(use)[0], rare.T[use]
-            common = rare_words.is_common(rare)
-            block = np.tile(np.arange(_BLOCKS, dtype=np.uint64), int(common.sum()))
-            owner, word = np.repeat(line[common], _BLOCKS), np.repeat(rare[common], _BLOCKS)
-            value = (simhash[owner] >> (block * np.uint64(8))) & np.uint64(255)
-            with_block = mix(word + mix(block * np.uint64(256) + value + np.uint64(1)))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc").take(pa.array(text)), batch.column("doc_id").take(pa.array(text)),
                     pa.array(number.astype(np.int32)), _binary(node), _binary(simhash[:, None]),
-                    _lists(line[~common], rare[~common], n), _lists(owner, with_block, n),
+                    _lists(np.nonzero(use)[0], rare.T[use], len(text)),
                 ],
                 [c.split()[0] for c in _LINE.split(", ")],
             )
@@ -199,11 +198,21 @@ def _line_keys(counts: np.ndarray):
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Buckets of near lines from lines sorted by rare word."""
+    """Buckets of lines that may be near, from lines sorted by key."""
     for rows, starts in whole_runs(batches, ["key"]):
-        rows = rows.combine_chunks()
+        size = np.diff(np.append(starts, rows.num_rows))
+        # Most lines meet no other at most of their keys.
+        rows = rows.filter(pa.array(np.repeat(size > 1, size))).combine_chunks()
+        size = size[size > 1]
+        if not len(size):
+            continue
+        starts = np.cumsum(size) - size
         simhash = np.frombuffer(b"".join(rows.column("simhash").to_pylist()), np.uint64)
-        group = near_in_runs(starts, simhash)
+        few = size <= TASK_LINES
+        group = np.repeat(starts, size)
+        compared = np.flatnonzero(np.repeat(few, size))
+        found = near_in_runs(np.cumsum(size[few]) - size[few], simhash[compared])
+        group[compared] = np.where(found >= 0, compared[found], -1) if len(found) else found
         near = np.flatnonzero(group >= 0)
         first = group[near]
         key = mix(rows.column("key").to_numpy().view(np.uint64)[near] + simhash[first])
@@ -234,17 +243,15 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, count: str | No
     tables = RunTables(spark, "fuzzy-lines")
     doc_key = F.unhex(F.md5(F.concat_ws(" ", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), "text")))
     own = docs.select(doc_key.alias("doc"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    lines = tables.save(own.mapInArrow(_line_keys(word_counts(own.select("text"))), _LINE))
+    lines = tables.save(own.mapInArrow(_lines(word_counts(own.select("text"))), _LINE))
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "doc", "line")
     distinct = lines.groupBy("node").agg(
-        F.min(place).alias("at"), F.count(F.lit(1)).alias("n"), *(F.first(c).alias(c) for c in ("simhash", "keys", "block_keys"))
+        F.min(place).alias("at"), F.count(F.lit(1)).alias("n"), *(F.first(c).alias(c) for c in ("simhash", "rare"))
     )
     distinct = tables.save(distinct)
 
-    meeting = distinct.select(F.explode("keys").alias("key"), "node", "simhash").repartition("key").sortWithinPartitions("key")
-    buckets = meeting.mapInArrow(_meet, "key long, node binary, profile binary")
-    of_common = distinct.select(F.explode("block_keys").alias("key"), "node", F.col("simhash").alias("profile"))
-    buckets = tables.save(buckets.unionByName(of_common))
+    meeting = distinct.select(F.explode(meeting_keys(F.col("rare"))).alias("key"), "node", "simhash").repartition("key").sortWithinPartitions("key")
+    buckets = tables.save(meeting.mapInArrow(_meet, "key long, node binary, profile binary"))
 
     met = tables.save(buckets.select("node").distinct())
     known = own.select("text").mapInArrow(_bodies, "node binary, body binary").join(broadcast_if_small(met), "node", "left_semi")

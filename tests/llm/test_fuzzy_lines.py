@@ -33,7 +33,7 @@ def matched(a, b):
 def test_most_pairs_of_like_lines_are_candidates_at_every_length():
     rng = random.Random(5)
     found, alike = {}, {}
-    counts = np.random.default_rng(1).integers(2, 99, 1 << fl._SLOT_BITS)
+    rare_words = fl.RareWords(np.random.default_rng(1).integers(2, 99, 1 << fl._SLOT_BITS))
     for n in [*range(5, 41), 60, 90, 130, 200]:
         band = next(b for b in (10, 20, 40, 200) if n <= b)
         for _ in range(12):
@@ -42,7 +42,7 @@ def test_most_pairs_of_like_lines_are_candidates_at_every_length():
             if min(map(len, pair)) < 5 or 10 * matched(*pair) < 4 * sum(map(len, pair)):
                 continue
             words, at = hash_words(pa.array([" ".join(x) for x in pair]))
-            rare = fl.RareWords(counts).find(words, at[:-1])
+            rare = rare_words.find(words, at[:-1])
             simhash = simhash_runs(words, at[:-1], at[1:])
             near = set(rare[:, 0]) & set(rare[:, 1]) and fl.near_in_runs(np.zeros(1, int), simhash)[1] == 0
             alike[band] = alike.get(band, 0) + 1
@@ -58,7 +58,7 @@ def test_rarest_words_of_each_line():
     found = rare.find(np.append(words, words[[4, 4, 1]]), np.array([0, 5, 8]))
     named = rare.find(words, np.arange(8))[0]
     assert (found == np.array([[named[3], named[6], named[4]], [named[0], named[7], rare.NONE], [named[2], named[5], rare.NONE]])).all()
-    assert rare.is_common(named[[4, 5]]).tolist() == [True, False]
+    assert (rare.find(words, np.array([0]), 8)[:, 0] == [*named[[6, 7, 3, 0, 5, 2, 4]], rare.NONE]).all()
 
 
 def test_near_items_are_grouped_within_their_run_only():
@@ -102,6 +102,34 @@ def test_result_equals_comparing_all_lines(spark, monkeypatch, task_lines):
     assert {r["doc_id"] for r in out.collect() if r["lines_dropped"] == 0} == kept
 
 
+def pairs_without_an_equal_byte():
+    """(doc_id, line) of pairs of like lines whose SimHashes are near but differ in every byte."""
+    rng = random.Random(4)
+    rows = []
+    while len(rows) < 24:
+        line = [f"w{rng.randrange(400)}" for _ in range(12)]
+        pair = [line, [*line[:5], f"w{rng.randrange(400)}", *line[6:]]]
+        words, at = hash_words(pa.array([" ".join(x) for x in pair]))
+        a, b = simhash_runs(words, at[:-1], at[1:])
+        if (np.array([a ^ b]).view(np.uint8) != 0).all() and np.bitwise_count(a ^ b) <= 14:
+            rows += [(len(rows) + i, " ".join(x)) for i, x in enumerate(pair)]
+    return rows
+
+
+@pytest.mark.parametrize("task_lines", [2048, 0])
+def test_result_does_not_depend_on_how_common_words_are(spark, monkeypatch, task_lines):
+    monkeypatch.setattr(fl, "TASK_LINES", task_lines)
+    rows = pairs_without_an_equal_byte()
+    out = fl.without_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["lines_dropped"] for r in out} == {i: i % 2 for i, _ in rows}
+
+
+def test_lines_of_one_repeated_word_are_compared(spark):
+    rows = [(1, "ha ha ha ha ha ha"), (2, "ha ha ha ha ha ha ha"), (3, "no ha ha ha ha ha ha"), (4, "no no no no no")]
+    out = fl.without_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["lines_dropped"] for r in out} == {1: 0, 2: 1, 3: 1, 4: 0}
+
+
 def test_simhash_of_very_long_and_short_runs_agree_with_counting():
     words = np.random.default_rng(1).integers(0, 2**63, 90_000, dtype=np.uint64)
     ends = np.array([7, 40, 80_000, 90_000])
