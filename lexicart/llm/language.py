@@ -32,12 +32,15 @@ BLOCK_CHARS = 2048
 _BATCH_CHARS = 4_000_000
 # Word characters that are neither letters nor decimal digits, such as superscripts and fractions.
 _NUMBERS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+_NOT_WORDS = re.compile(r"[\W\d_]+")
 _NOT_LETTERS = re.compile(rf"[\W\d_{_NUMBERS}]+")
 UNKNOWN = "und"
 
 
 def letters_only(text: str | None) -> str:
-    return _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    words = _NOT_WORDS.sub(" ", (text or "").lower()).strip()
+    # The full pattern is ten times slower, and few texts hold a number that the short one leaves.
+    return words if words.replace(" ", "").isalpha() else _NOT_LETTERS.sub(" ", words).strip()
 
 
 def suffix_automaton(text: np.ndarray) -> list[dict[int, int]]:

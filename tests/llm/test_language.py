@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import timeit
 
 from lexicart.llm import language as lg
 
@@ -24,6 +25,17 @@ def speak(rng, parts, words):
 PARTS = {"aa": ["the", "ing", "er", "on"], "bb": ["que", "ou", "é", "on"], "cc": ["sch", "ung", "ö", "er"]}
 
 
+def test_letters_are_found_quickly_and_numbers_of_every_script_left_out():
+    rng = random.Random(6)
+    signs = ["a", "É", "ж", "漢", " ", "7", "_", "²", "½", "\u2460", "\U00010107", "\U0001d7ce", "-"]
+    for text in ("".join(rng.choices(signs, k=9)) for _ in range(3000)):
+        letters = "".join(c if c.isalpha() else " " for c in text.lower())
+        assert lg.letters_only(text) == " ".join(letters.split())
+    text = speak(rng, PARTS["bb"], 20_000)
+    took = [min(timeit.repeat(lambda: f(text), number=1, repeat=5)) for f in (lg.letters_only, lambda t: lg._NOT_LETTERS.sub(" ", t))]
+    assert took[0] < took[1] / 2
+
+
 def test_phrases_equal_a_plain_parse(monkeypatch):
     rng = random.Random(4)
     samples = {k: speak(rng, p, 60) for k, p in PARTS.items()}
