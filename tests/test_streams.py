@@ -8,6 +8,7 @@ import os
 import tempfile
 
 from lexicart import schemas
+from lexicart.operators.sizing import spread
 from lexicart.plans import mention_jobs as M
 from lexicart.sources.tables import Catalogue
 from lexicart.streaming import mention_streams, sales_streams
@@ -21,6 +22,16 @@ def append(spark, rows, schema, folder):
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
 
 
+def test_a_streamed_file_is_spread_over_all_cores(spark):
+    root = tempfile.mkdtemp(prefix="lexicart-stream-")
+    append(spark, [(i, f"title {i}") for i in range(200)], "line_no long, title string", os.path.join(root, "a"))
+    stream = spread(spark.readStream.schema("line_no long, title string").parquet(os.path.join(root, "a")), 4)
+    found = []
+    query = stream.writeStream.foreachBatch(lambda batch, _: found.append((batch.rdd.getNumPartitions(), batch.count())))
+    query.option("checkpointLocation", os.path.join(root, "ck")).trigger(availableNow=True).start().awaitTermination()
+    assert found == [(4, 200)]
+
+
 def test_mentions_stream_restarts_without_loss_or_repeats(spark):
     root = tempfile.mkdtemp(prefix="lexicart-stream-")
     drugs = spark.createDataFrame(DRUGS, schemas.DRUGS)
