@@ -8,6 +8,8 @@ import random
 import pytest
 
 import corpus_pipeline
+from lexicart.llm import fuzzy_lines
+from tests.llm.test_fuzzy_lines import pairs_without_an_equal_byte
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, is_toxic string"
 
@@ -45,3 +47,12 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write(spark, tmp_path, [], [], [])).count() == 0
+
+
+@pytest.mark.parametrize("task_lines", [2048, 0])
+def test_line_stage_does_not_depend_on_how_common_words_are(spark, monkeypatch, task_lines):
+    monkeypatch.setattr(fuzzy_lines, "TASK_LINES", task_lines)
+    rows = pairs_without_an_equal_byte()
+    docs = spark.createDataFrame([(i, text, "en", "web", len(text), None) for i, text in rows], DOCS)
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert {r["doc_id"]: r["text"] for r in kept.collect()} == {i: "" if i % 2 else text for i, text in rows}
