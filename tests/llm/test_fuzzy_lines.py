@@ -57,8 +57,44 @@ def test_rarest_words_of_each_line():
     rare = fl.RareWords(counts)
     found = rare.find(np.append(words, words[[4, 4, 1]]), np.array([0, 5, 8]))
     named = rare.find(words, np.arange(8))[0]
-    assert (found == np.array([[named[3], named[6], named[4]], [named[0], named[7], rare.NONE], [named[2], named[5], rare.NONE]])).all()
-    assert (rare.find(words, np.array([0]), 8)[:, 0] == [*named[[6, 7, 3, 0, 5, 2, 4]], rare.NONE]).all()
+    assert (found == np.array([[named[0], named[5], named[1]], [named[1], named[6], named[4]], [named[2], named[7], rare.NONE]])).all()
+    assert (rare.find(words, np.array([0]), 9)[:, 0] == [*named[[0, 1, 2, 3, 5, 6, 7, 4]], rare.NONE]).all()
+
+
+def test_common_words_are_taken_last():
+    words = np.arange(1, 5, dtype=np.uint64) << np.uint64(64 - fl._SLOT_BITS)
+    counts = np.zeros(1 << fl._SLOT_BITS, np.int64)
+    counts[1:5] = [5000, 200, 60, 50]
+    rare = fl.RareWords(counts)
+    assert (rare.find(words, np.array([0]), 4)[:, 0] == rare.find(words, np.arange(4))[0][::-1]).all()
+
+
+def test_rarest_words_do_not_depend_on_the_amount_of_text():
+    rng = np.random.default_rng(2)
+    words, starts = rng.integers(0, 2**64, 4000, dtype=np.uint64), np.arange(0, 4000, 20)
+    counts = (rng.pareto(1, 1 << fl._SLOT_BITS) * 10 + 1).astype(np.int64)
+    few = fl.RareWords(counts).find(words, starts, 4)
+    assert all((fl.RareWords(counts * n).find(words, starts, 4) == few).all() for n in (2, 60, 5000))
+
+
+def test_lines_that_stay_are_the_same_when_all_texts_come_again(spark):
+    rng = random.Random(6)
+    rows = []
+    while len(rows) < 40:
+        line = [f"w{rng.randrange(10**6)}" for _ in range(20)]
+        changed = [f"w{rng.randrange(10**6)}" if i in (3, 9, 15) else w for i, w in enumerate(line)]
+        words, at = hash_words(pa.array([" ".join(line), " ".join(changed)]))
+        a, b = simhash_runs(words, at[:-1], at[1:])
+        if np.bitwise_count(a ^ b) <= fl.MOST_BITS:
+            rows += [(len(rows), " ".join(line)), (len(rows) + 1, " ".join(changed))]
+
+    def dropped(rows):
+        out = fl.without_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+        return {r["doc_id"] for r in out.collect() if r["lines_dropped"]}
+
+    once = dropped(rows)
+    assert len(once) >= 17
+    assert dropped(rows + [(i + 100, text) for i, text in rows]) == once | {i + 100 for i, _ in rows}
 
 
 def test_near_items_are_grouped_within_their_run_only():
