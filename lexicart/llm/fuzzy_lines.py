@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from lexicart.llm.linking import linked_groups, whole_runs
 from lexicart.llm.near_duplicates import aligned_similarity
-from lexicart.llm.words import hash_words, mix, simhash_runs
+from lexicart.llm.words import hash_words, mix, simhash_runs, small_batches
 from lexicart.operators.sizing import broadcast_if_small
 from lexicart.session import RunTables
 
@@ -58,7 +58,7 @@ def _slots(words: np.ndarray) -> np.ndarray:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(1 << _SLOT_BITS, np.int64)
-    for batch in batches:
+    for batch in small_batches(batches):
         total += np.bincount(_slots(hash_words(batch.column("text"))[0]), minlength=len(total))
     slots = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(total[slots])], ["slot", "n"])
@@ -182,7 +182,7 @@ def _lines(counts: np.ndarray):
     rare_words = RareWords(counts)
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             text, number, words, bounds, node = _split_lines(batch.column("text"))
             simhash = simhash_runs(words, bounds[:-1], bounds[1:])
             rare = rare_words.find(words, bounds[:-1], RARE_WORDS)
@@ -223,7 +223,7 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         _, _, words, bounds, node = _split_lines(batch.column("text"))
         keep = np.flatnonzero(np.diff(bounds) >= MIN_WORDS)
         # Half of each hash is enough to tell the words of two lines apart.

@@ -27,6 +27,7 @@ from lexicart.operators.network import connected_components
 from lexicart.session import RunTables
 
 BLOCK_ITEMS = 4096
+BODIES_AT_ONCE = 256
 PAIRS_AT_ONCE = 1 << 17
 
 
@@ -77,7 +78,10 @@ def linked_groups(
 
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            passed = [alike(x, y) for x, y in zip(batch.column("bx").to_pylist(), batch.column("by").to_pylist())]
+            passed: list[bool] = []
+            for at in range(0, batch.num_rows, BODIES_AT_ONCE):
+                pairs = [batch.column(c).slice(at, BODIES_AT_ONCE).to_pylist() for c in ("bx", "by")]
+                passed += map(alike, *pairs)
             yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
 
     def with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicart.llm.linking import linked_groups
-from lexicart.llm.words import hash_words, mix, shingles
+from lexicart.llm.words import hash_words, mix, shingles, small_batches
 from lexicart.session import RunTables
 
 SHINGLE_WORDS = 5
@@ -36,6 +36,7 @@ SKETCHES = 16
 SKETCH_SHINGLES = 4
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 _WORK = 1 << 20
+_FEW_PAIRS = 1 << 14
 
 
 def _labelled(items: np.ndarray) -> np.ndarray:
@@ -88,13 +89,19 @@ def profiles_near(x: np.ndarray, y: np.ndarray, least: float = SIMILARITY) -> np
     return unmatched <= total * (1 - least) / (1 + least) + 1e-6
 
 
+def _in_both(a: np.ndarray, b: np.ndarray) -> int:
+    """How many items of ``a`` are in ``b``; comparing all pairs is ten times faster for short sequences."""
+    few = len(a) * len(b) <= _FEW_PAIRS
+    return np.count_nonzero((a[:, None] == b).any(axis=1) if few else np.isin(a, b))
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Matched shingles over all shingles of the best banded alignment; 0 if surely below ``least``."""
     total = len(a) + len(b)
     if total == 0:
         return 0.0
     need = least / (1 + least) * total
-    if min(len(a), len(b)) < need or np.isin(a, b).sum() < need:
+    if min(len(a), len(b)) < need or _in_both(a, b) < need:
         return 0.0
     band = int(total - 2 * need) + 1
     short = min(len(a), len(b))
@@ -122,7 +129,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         words, at = hash_words(batch.column("text"))
         keys = [order_minhash(words[i:j]) for i, j in zip(at[:-1], at[1:])]
         profiles = [shingle_profile(shingles(words[i:j], SHINGLE_WORDS)) for i, j in zip(at[:-1], at[1:])]
@@ -133,7 +140,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         words, at = hash_words(batch.column("text"))
         items = [shingles(words[i:j], SHINGLE_WORDS).tobytes() for i, j in zip(at[:-1], at[1:])]
         yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(items, pa.binary())], ["node", "body"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -97,6 +98,22 @@ def test_lines_that_stay_are_the_same_when_all_texts_come_again(spark):
     assert dropped(rows + [(i + 100, text) for i, text in rows]) == once | {i + 100 for i, _ in rows}
 
 
+@pytest.mark.parametrize("step", [fl._count_words, fl._lines(np.ones(1 << fl._SLOT_BITS, np.int64)), fl._bodies])
+def test_memory_does_not_grow_with_the_rows_of_a_batch(step):
+    def peak(rows):
+        columns = {"doc": [b"d"] * rows, "doc_id": list(range(rows)), "text": ["some words of a line\n" * 100] * rows}
+        batch = pa.RecordBatch.from_pydict(columns)
+        tracemalloc.start()
+        found = sum(out.num_rows for out in step(iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return found, most
+
+    (few, small), (many, large) = peak(1000), peak(4000)
+    assert few and large < 1.3 * small
+    assert step is fl._count_words or many == 4 * few
+
+
 def test_near_items_are_grouped_within_their_run_only():
     base = np.uint64(0x0123456789ABCDEF)
     simhashes = np.array([base, ~base, base ^ np.uint64(1), base ^ np.uint64(3), base, 7, base], np.uint64)
