@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicart.llm.words import BitCounts, hash_words, shingles
+from lexicart.llm.words import BitCounts, hash_words, shingles, small_batches
 from lexicart.session import RunTables
 
 SHINGLE_WORDS = 5
@@ -40,6 +40,7 @@ SIMILARITY = 0.8
 RADIUS = 11
 PART_ITEMS = 20_000
 _WORK_WORDS = 16384
+_WORK_PAIRS = 1 << 18
 _MATCH = "item_id long, similarity double, first_word long, n_words long"
 
 
@@ -58,6 +59,16 @@ def _slots(words: np.ndarray) -> np.ndarray:
     return (out >> np.uint64(44)).astype(np.int64)
 
 
+def _close(found: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all pairs within the radius, from comparing at most ``_WORK_PAIRS`` or one row at once."""
+    step = max(1, _WORK_PAIRS // len(prints))
+    pairs = [np.zeros(0, np.int64)]
+    for at in range(0, len(found), step):
+        near = np.bitwise_count(found[at : at + step, None] ^ prints[None, :]) <= RADIUS
+        pairs.append(np.flatnonzero(near) + at * len(prints))
+    return np.divmod(np.concatenate(pairs), len(prints))
+
+
 class BenchmarkIndex:
     """Items by window length, with the block values that lie near each item's fingerprint.
 
@@ -118,8 +129,7 @@ class BenchmarkIndex:
                 for block in range(1, 4):
                     hit |= near[block][(found >> np.uint64(16 * block)) & np.uint64(0xFFFF)]
                 some = np.flatnonzero(hit)
-                close = np.bitwise_count(found[some][:, None] ^ prints[None, :]) <= RADIUS
-                at, own = np.divmod(np.flatnonzero(close), len(prints))
+                at, own = _close(found[some], prints)
                 at, item = some[at], members[own]
                 length = self.lengths[item]
                 last = np.minimum(at + np.maximum(length - SHINGLE_WORDS + 1, 0), len(held) - 1)
@@ -168,7 +178,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for index in _parts(benchmark):
 
         def find(batches: Iterator[pa.RecordBatch], index: BenchmarkIndex = index) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 found = index.matches(*hash_words(batch.column("text")))
                 rows = [(index.ids[i], s, -at, n) for (_, i), (s, at, n) in found.items()]
                 columns = list(zip(*rows)) or [[]] * 4
@@ -185,7 +195,7 @@ def without_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for index in _parts(benchmark):
 
         def clean(batches: Iterator[pa.RecordBatch], index: BenchmarkIndex = index) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 hit = {doc for doc, _ in index.matches(*hash_words(batch.column("text")))}
                 yield batch.take(pa.array([i for i in range(batch.num_rows) if i not in hit], pa.int64()))
 

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicart.llm.words import hash_words
+from lexicart.llm.words import hash_words, small_batches
 
 # Labelled texts learned from, and words in a model, at most.
 SAMPLE_TEXTS = 10_000
@@ -146,7 +146,7 @@ class ToxicityChain:
         flags[(known & np.uint64(0xFFFF)).astype(np.int64)] = True
 
         def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 words, at = hash_words(batch.column("text"))
                 some = np.flatnonzero(flags[words & np.uint64(0xFFFF)])  # all others are in no model
                 ends = np.searchsorted(some, at)
@@ -174,7 +174,7 @@ def fit_on_marks(
     rows = hashed.join(F.broadcast(chosen), "h")
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             words, at = hash_words(batch.column("text"))
             packed = [np.unique(words[i:j]).tobytes() for i, j in zip(at[:-1], at[1:])]
             columns = [batch.column("h"), *[batch.column(c) for c in categories], pa.array(packed, pa.binary())]

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from lexicart.llm import decontamination as dc
@@ -78,6 +80,19 @@ def test_edited_copy_of_a_repeated_item_matches_all_its_ids(spark, monkeypatch,
     assert [r["doc_id"] for r in dc.without_benchmark_items(docs, items).collect()] == [2]
 
 
+def test_windows_meet_many_items_in_bounded_memory():
+    rng = random.Random(3)
+    index = dc.BenchmarkIndex([(i, " ".join(f"w{rng.randrange(10**6)}" for _ in range(9))) for i in range(3000)], {})
+    words = np.random.default_rng(3).integers(0, 2**64, 16000, dtype=np.uint64)
+    words[500:509], words[15000:15009] = index.words[7], index.words[2999]
+    tracemalloc.start()
+    found = index.matches(words, np.array([0, len(words)]))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == {(0, 7): (1.0, -500, 9), (0, 2999): (1.0, -15000, 9)}
+    assert most < 50e6
+
+
 def test_empty_tables(spark, tables):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame(tables[1], "item_id long, text string")
